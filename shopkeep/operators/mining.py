@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopkeep.functions.columns import status_key, uniform
+from shopkeep.functions.shipping import ship_package
 from shopkeep.operators.reports import order_totals
 from shopkeep.sources.snapshots import work_root
 
@@ -74,6 +75,7 @@ def heavy_hitter_products(order_lines: DataFrame, share: float = 0.01, error: fl
     (share - error) of the units."""
     spark = order_lines.sparkSession
     work_root(spark)
+    ship_package(spark)
     k = int(math.ceil(2.0 / error))
     summaries = (
         order_lines.filter(F.col("quantity") > 0)

@@ -15,6 +15,7 @@ from shopkeep.plans import jobs
 from shopkeep.sources import snapshots
 from shopkeep.sources.schema import TABLES
 from shopkeep.sources.tables import ShopTables, scan_table as _scan
+from shopkeep.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, tables_dir: str) -> ShopTables:
@@ -466,3 +467,77 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return modeling.category_demand_forecast(t.shop_orders, t.order_lines, t.products, _roots(t))
+
+
+# --------------------------------------------------------------------------- streams
+# Each run streams the table files of `tables_dir` into a fresh state folder (or `state_dir`,
+# to resume an earlier run) and returns the result after the arrived files are consumed.
+
+
+def _state(spark: SparkSession, job: str, state_dir: str | None) -> str:
+    return state_dir or snapshots.new_run_dir(spark, job)
+
+
+def stream_primary_address(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return streams.stream_primary_address(spark, tables_dir, _state(spark, "stream_primary_address", state_dir))
+
+
+def stream_price_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    products = _t(spark, tables_dir).products
+    return streams.stream_price_history(spark, tables_dir, products, _state(spark, "stream_price_history", state_dir))
+
+
+def stream_catalog_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    products = _t(spark, tables_dir).products
+    return streams.stream_catalog_upsert(spark, tables_dir, products, _state(spark, "stream_catalog_upsert", state_dir))
+
+
+def stream_order_intake(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return streams.stream_order_intake(
+        spark,
+        tables_dir,
+        t.customers,
+        t.products,
+        t.characteristics,
+        t.product_characteristics,
+        _state(spark, "stream_order_intake", state_dir),
+    )
+
+
+def stream_best_sellers(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    products = _t(spark, tables_dir).products
+    return streams.stream_best_sellers(spark, tables_dir, products, _state(spark, "stream_best_sellers", state_dir))
+
+
+def stream_hourly_requests(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return streams.stream_hourly_requests(spark, tables_dir, _state(spark, "stream_hourly_requests", state_dir))
+
+
+def stream_blocked_request_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    customers = _t(spark, tables_dir).customers
+    return streams.stream_blocked_request_alerts(
+        spark, tables_dir, customers, _state(spark, "stream_blocked_request_alerts", state_dir)
+    )
+
+
+def stream_active_customers(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    customers = _t(spark, tables_dir).customers
+    return streams.stream_active_customers(spark, tables_dir, customers, _state(spark, "stream_active_customers", state_dir))
+
+
+def stream_dedupe_baskets(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return streams.stream_dedupe_baskets(spark, tables_dir, _state(spark, "stream_dedupe_baskets", state_dir))
+
+
+def stream_request_sessions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return streams.stream_request_sessions(spark, tables_dir, _state(spark, "stream_request_sessions", state_dir))
+
+
+def stream_product_demand_windows(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return streams.stream_product_demand_windows(spark, tables_dir, _state(spark, "stream_product_demand_windows", state_dir))
+
+
+def stream_order_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    customers = _t(spark, tables_dir).customers
+    return streams.stream_order_ingest(spark, tables_dir, customers, _state(spark, "stream_order_ingest", state_dir))

@@ -96,6 +96,9 @@ class ShopTables:
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None):
     """A streaming read of one shop table: every Parquet file in `source_dir` whose name is
     `<name>.parquet` or `<name>-*.parquet`, under the declared schema."""
+    from shopkeep.functions.shipping import ship_package
+
+    ship_package(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option(
         "pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"
     )
