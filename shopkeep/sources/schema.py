@@ -100,6 +100,16 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Identity columns: the store assigns them on insert, so appended rows never give them.
+IDENTITY: dict[str, str] = {"customers": "customer_id", "products": "product_id"}
+
+# Declared column defaults, used when an insert omits the column. NOW stands for the
+# insert's timestamp, which the caller passes so that reruns agree.
+NOW = object()
+DEFAULTS: dict[str, dict[str, object]] = {
+    "customers": {"created_at": NOW, "is_blocked": False},
+}
+
 # Columns the shop declares NOT NULL, per table.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "customers": ("first_name", "last_name", "email"),

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopkeep.sources.schema import SCHEMAS
+from shopkeep.sources.schema import DEFAULTS, IDENTITY, NOW, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -68,6 +71,36 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
+def fill_defaults(
+    rows: DataFrame, name: str, now: datetime.datetime, carry: Iterable[str] = ()
+) -> DataFrame:
+    """Rows to append to table `name`, given by a partial column list, completed the way an
+    INSERT naming only some columns is: every omitted column takes its declared default (the
+    insert time `now` for time defaults) or NULL when it has none. A column that is given keeps
+    its value, NULL included, cast to the declared type. The identity column is left out, since
+    the store assigns it; `carry` columns (e.g. a source key) pass through in front.
+
+    A single projection: it runs inside the scan's stage and costs nothing beyond the read.
+    """
+    declared = SCHEMAS[name]
+    defaults = DEFAULTS.get(name, {})
+    given = set(rows.columns)
+    out = [F.col(c) for c in carry]
+    for field in declared.fields:
+        if field.name == IDENTITY.get(name):
+            continue
+        if field.name in given:
+            value = F.col(field.name)
+        elif field.name in defaults:
+            default = defaults[field.name]
+            # times go in as text so no session or machine time zone shifts them
+            value = F.lit(now.isoformat(sep=" ") if default is NOW else default)
+        else:
+            value = F.lit(None)
+        out.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*out)
+
+
 class ShopTables:
     """Lazy access to the raw shop tables of one folder: `tables.customers` and so on.
 
