@@ -219,15 +219,3 @@ def daily_rejection_summary(outcomes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.sum("line_count").cast("long").alias("lines")
     )
 
-
-def insert_rows(target_schema, rows: DataFrame, defaults: dict, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows given by a partial column list, completed to `target_schema`: an omitted column
-    takes its default from `defaults` (or NULL), a column given as NULL stays NULL. Columns in
-    `keep` are carried along in front."""
-    cols = [F.col(c) for c in keep]
-    for field in target_schema.fields:
-        if field.name in rows.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
-    return rows.select(*cols)

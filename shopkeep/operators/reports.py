@@ -331,12 +331,14 @@ def bought_together(products: DataFrame, order_lines: DataFrame, product_id: int
     others = products.select(
         F.col("product_id").alias("other_product_id"), F.col("product_name").alias("other_product_name")
     )
-    anchor = products.select("product_id", "product_name")
+    # the anchor is the catalogue row of one key: at most a row or two, so it is broadcast
+    # rather than sending every partner row, all with the same key, to one task
+    anchor = products.filter(F.col("product_id") == F.lit(product_id)).select("product_id", "product_name")
     named = partners.join(others, "other_product_id", "inner").withColumn(
         "product_id", F.lit(product_id).cast("long")
     )
     return (
-        named.join(anchor, "product_id", "left")
+        named.join(F.broadcast(anchor), "product_id", "left")
         .select("product_id", "product_name", "other_product_id", "other_product_name", "order_count")
         .orderBy(F.col("order_count").desc(), F.col("other_product_id").asc())
     )
