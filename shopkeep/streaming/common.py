@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,3 +72,59 @@ def sum_series(batches, columns: Sequence[str]) -> dict:
             totals[c] += int(pdf[c].fillna(0).sum())
     totals["_rows"] = rows
     return totals
+
+
+# Running totals keyed by (key, bucket): the bucket is a hash of a row identifier, so one hot
+# key's rows spread over this many state groups and tasks instead of one. The hash is
+# deterministic, so a retried task puts every row in the same bucket again.
+TOTAL_BUCKETS = 16
+
+
+def _add_to_totals(columns: Sequence[str]):
+    """State function: add this micro-batch's sums of `columns` to the group's running totals
+    and emit the new totals with an increasing version."""
+
+    def update(key, batches, state):
+        prev = state.get if state.exists else tuple([0] * (len(columns) + 1))
+        sums = [0] * len(columns)
+        for pdf in batches:
+            for i, c in enumerate(columns):
+                sums[i] += int(pdf[c].fillna(0).sum())
+        new = tuple(int(prev[i]) + sums[i] for i in range(len(columns))) + (int(prev[-1]) + 1,)
+        state.update(new)
+        row = {f"k{i}": [v] for i, v in enumerate(key)}
+        row.update({c: [new[i]] for i, c in enumerate(columns)})
+        row["version"] = [new[-1]]
+        yield pd.DataFrame(row)
+
+    return update
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, T.StructType]:
+    """A streaming DataFrame of versioned running sums of `columns` per `keys`, kept per
+    (keys, bucket of `spread_by`), and the schema of its rows for reading the sink back."""
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(TOTAL_BUCKETS)).cast("int")
+    grouped = rows.select(*keys, *columns, bucket.alias("_bucket"))
+    fields = [T.StructField(f"k{i}", types[k]) for i, k in enumerate(keys)]
+    fields.append(T.StructField(f"k{len(keys)}", T.IntegerType()))
+    fields += [T.StructField(c, T.LongType()) for c in columns] + [T.StructField("version", T.LongType())]
+    out = T.StructType(fields)
+    state = T.StructType([T.StructField(c, T.LongType()) for c in columns] + [T.StructField("version", T.LongType())])
+    totals = grouped.groupBy(*keys, "_bucket").applyInPandasWithState(
+        _add_to_totals(list(columns)), out, state, "append", NO_TIMEOUT
+    )
+    return totals, out
+
+
+def totals_view(
+    spark: SparkSession, sink_dir: str, schema: T.StructType, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Current totals per key: the latest version of every bucket, summed."""
+    slots = [f"k{i}" for i in range(len(keys) + 1)]
+    current = latest(read_sink(spark, sink_dir, schema), slots)
+    return current.groupBy(*[F.col(f"k{i}").alias(k) for i, k in enumerate(keys)]).agg(
+        *[F.sum(c).cast("long").alias(c) for c in columns]
+    )

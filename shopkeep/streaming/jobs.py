@@ -20,7 +20,7 @@ from shopkeep.operators import intake
 from shopkeep.sources.schema import MONEY, SCHEMAS
 from shopkeep.sources.snapshots import publish, read_published
 from shopkeep.sources.tables import read_stream
-from shopkeep.streaming.common import NO_TIMEOUT, latest, read_sink, run_to_end
+from shopkeep.streaming.common import NO_TIMEOUT, latest, read_sink, run_to_end, running_totals, totals_view
 
 SESSION_GAP_US = 30 * 60 * 1_000_000
 
@@ -64,26 +64,6 @@ def _units_of_lines():
     return F.aggregate("lines", F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x["quantity"].cast("long"), F.lit(0).cast("long")))
 
 
-def _running_totals(columns: list[str]):
-    """State function: add this micro-batch's sums of `columns` to the key's running totals and
-    emit the new totals with an increasing version."""
-
-    def update(key, batches, state):
-        prev = state.get if state.exists else tuple([0] * (len(columns) + 1))
-        sums = [0] * len(columns)
-        for pdf in batches:
-            for i, c in enumerate(columns):
-                sums[i] += int(pdf[c].fillna(0).sum())
-        new = tuple(int(prev[i]) + sums[i] for i in range(len(columns))) + (int(prev[-1]) + 1,)
-        state.update(new)
-        row = {f"k{i}": [v] for i, v in enumerate(key)}
-        row.update({c: [new[i]] for i, c in enumerate(columns)})
-        row["version"] = [new[-1]]
-        yield pd.DataFrame(row)
-
-    return update
-
-
 def stream_hourly_requests(spark: SparkSession, source_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Requests, basket lines and units per hour of request time. Late rows update hours
     already emitted: each change of an hour's totals is appended as a new version."""
@@ -91,6 +71,7 @@ def stream_hourly_requests(spark: SparkSession, source_dir: str, state_dir: str,
         read_stream(spark, source_dir, "baskets", max_files)
         .dropDuplicates(["request_id"])
         .select(
+            "request_id",
             F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("hour_start"),
             F.lit(1).cast("long").alias("requests"),
             F.size("lines").cast("long").alias("lines"),
@@ -98,15 +79,10 @@ def stream_hourly_requests(spark: SparkSession, source_dir: str, state_dir: str,
         )
     )
     cols = ["requests", "lines", "units"]
-    out = "k0 timestamp_ntz, requests long, lines long, units long, version long"
-    totals = rows.groupBy("hour_start").applyInPandasWithState(
-        _running_totals(cols), out, "requests long, lines long, units long, version long", "append", NO_TIMEOUT
-    )
+    totals, out = running_totals(rows, ["hour_start"], cols, spread_by=["request_id"])
     sink, ck = _paths(state_dir, "hourly")
     run_to_end(totals, sink, ck)
-    return latest(read_sink(spark, sink, _schema(out)), ["k0"]).select(
-        F.col("k0").alias("hour_start"), "requests", "lines", "units"
-    )
+    return totals_view(spark, sink, out, ["hour_start"], cols)
 
 
 def stream_product_demand_windows(
@@ -117,15 +93,17 @@ def stream_product_demand_windows(
     lines = (
         read_stream(spark, source_dir, "baskets", max_files)
         .dropDuplicates(["request_id"])
-        .select("requested_at", F.explode("lines").alias("line"))
+        .select("request_id", "requested_at", F.explode("lines").alias("line"))
         .filter(F.col("line.product_id").isNotNull() & F.col("line.quantity").isNotNull())
         .select(
+            "request_id",
             F.window("requested_at", "1 hour", "15 minutes").alias("w"),
             F.col("line.product_id").alias("product_id"),
             F.lit(1).cast("long").alias("lines"),
             F.col("line.quantity").cast("long").alias("units"),
         )
         .select(
+            "request_id",
             F.col("w.start").cast("timestamp_ntz").alias("window_start"),
             F.col("w.end").cast("timestamp_ntz").alias("window_end"),
             "product_id",
@@ -133,15 +111,11 @@ def stream_product_demand_windows(
             "units",
         )
     )
-    out = "k0 timestamp_ntz, k1 timestamp_ntz, k2 long, lines long, units long, version long"
-    totals = lines.groupBy("window_start", "window_end", "product_id").applyInPandasWithState(
-        _running_totals(["lines", "units"]), out, "lines long, units long, version long", "append", NO_TIMEOUT
-    )
+    keys, cols = ["window_start", "window_end", "product_id"], ["lines", "units"]
+    totals, out = running_totals(lines, keys, cols, spread_by=["request_id"])
     sink, ck = _paths(state_dir, "windows")
     run_to_end(totals, sink, ck)
-    return latest(read_sink(spark, sink, _schema(out)), ["k0", "k1", "k2"]).select(
-        F.col("k0").alias("window_start"), F.col("k1").alias("window_end"), F.col("k2").alias("product_id"), "lines", "units"
-    )
+    return totals_view(spark, sink, out, keys, cols)
 
 
 def _sessions(key, batches, state):
@@ -222,15 +196,18 @@ def stream_best_sellers(
     lines = (
         read_stream(spark, source_dir, "order_lines", max_files)
         .join(products.select("product_id"), "product_id", "left_semi")
-        .select("product_id", F.col("quantity").cast("long").alias("total_quantity"), F.lit(1).cast("long").alias("line_count"))
-    )
-    out = "k0 long, total_quantity long, line_count long, version long"
-    totals = lines.groupBy("product_id").applyInPandasWithState(
-        _running_totals(["total_quantity", "line_count"]), out, "total_quantity long, line_count long, version long", "append", NO_TIMEOUT
+        .select(
+            "order_id",
+            "product_id",
+            F.col("quantity").cast("long").alias("total_quantity"),
+            F.lit(1).cast("long").alias("line_count"),
+        )
     )
+    cols = ["total_quantity", "line_count"]
+    totals, out = running_totals(lines, ["product_id"], cols, spread_by=["order_id"])
     sink, ck = _paths(state_dir, "best_sellers")
     run_to_end(totals, sink, ck)
-    current = latest(read_sink(spark, sink, _schema(out)), ["k0"]).withColumnRenamed("k0", "product_id")
+    current = totals_view(spark, sink, out, ["product_id"], cols)
     return current.join(products.select("product_id", "product_name"), "product_id").select(
         "product_id", "product_name", "total_quantity", "line_count"
     )
@@ -244,15 +221,12 @@ def stream_active_customers(
     orders = (
         read_stream(spark, source_dir, "shop_orders", max_files)
         .join(unblocked, "customer_id", "left_semi")
-        .select("customer_id", F.lit(1).cast("long").alias("order_count"))
-    )
-    out = "k0 long, order_count long, version long"
-    counts = orders.groupBy("customer_id").applyInPandasWithState(
-        _running_totals(["order_count"]), out, "order_count long, version long", "append", NO_TIMEOUT
+        .select("order_id", "customer_id", F.lit(1).cast("long").alias("order_count"))
     )
+    counts, out = running_totals(orders, ["customer_id"], ["order_count"], spread_by=["order_id"])
     sink, ck = _paths(state_dir, "active_customers")
     run_to_end(counts, sink, ck)
-    current = latest(read_sink(spark, sink, _schema(out)), ["k0"]).withColumnRenamed("k0", "customer_id")
+    current = totals_view(spark, sink, out, ["customer_id"], ["order_count"])
     return customers.filter(F.col("is_blocked") == F.lit(False)).join(current, "customer_id").select(
         "customer_id", "first_name", "last_name", "email", "order_count"
     )
