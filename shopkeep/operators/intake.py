@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopkeep.functions.columns import uuid_text
-from shopkeep.functions.scans import dense_index
+from shopkeep.functions.scans import dense_index, running_latest
 
 REASONS = {
     1: "customer is blocked",
@@ -219,3 +219,33 @@ def daily_rejection_summary(outcomes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.sum("line_count").cast("long").alias("lines")
     )
 
+
+
+def request_sessions(requests: DataFrame, gap_us: int) -> DataFrame:
+    """Activity sessions per customer: requests (customer_id, request_id, t_us, units) less than
+    `gap_us` microseconds after the customer's previous request continue its session.
+
+    Two skew-safe running scans over day blocks (see `running_latest`): the previous request
+    time decides where sessions start, and the latest start at or before each request names
+    its session. A customer with a large share of all requests costs one day of its requests
+    per task, not all of them."""
+    day = F.floor(F.col("t_us") / F.lit(86_400_000_000)).cast("long")
+    order = ["t_us", "request_id"]
+    blocked = requests.withColumn("_day", day)
+    with_prev = running_latest(
+        blocked, ["customer_id"], order, "t_us", ["t_us"], "_day", before_prefix="prev_", through_prefix=None
+    )
+    starts = with_prev.withColumn(
+        "_start",
+        F.when(
+            F.col("prev_t_us").isNull() | (F.col("t_us") - F.col("prev_t_us") >= F.lit(gap_us)), F.col("t_us")
+        ),
+    )
+    named = running_latest(
+        starts, ["customer_id"], order, "t_us", ["_start"], "_day", before_prefix=None, through_prefix="session"
+    )
+    return named.groupBy("customer_id", F.col("session_start").alias("start_us")).agg(
+        F.max("t_us").alias("last_us"),
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("units").cast("long").alias("units"),
+    )

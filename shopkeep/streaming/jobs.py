@@ -7,7 +7,6 @@ resumes: rows already processed are neither lost nor counted twice.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 import pandas as pd
@@ -16,11 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopkeep.functions.columns import canonical_status, fits_money
-from shopkeep.operators import intake
-from shopkeep.sources.schema import MONEY, SCHEMAS
+from shopkeep.operators import changes, intake
+from shopkeep.sources.schema import FEED_MONEY, MONEY, SCHEMAS
 from shopkeep.sources.snapshots import publish, read_published
 from shopkeep.sources.tables import read_stream
-from shopkeep.streaming.common import NO_TIMEOUT, latest, read_sink, run_to_end, running_totals, totals_view
+from shopkeep.streaming.common import (
+    NO_TIMEOUT,
+    TOTAL_BUCKETS,
+    latest,
+    read_sink,
+    run_to_end,
+    running_totals,
+    totals_view,
+)
 
 SESSION_GAP_US = 30 * 60 * 1_000_000
 
@@ -118,64 +125,98 @@ def stream_product_demand_windows(
     return totals_view(spark, sink, out, keys, cols)
 
 
+SESSION_OUT = (
+    "kind string, customer_id long, request_id long, start_us long, last_us long, requests long, "
+    "units long, version long"
+)
+# Row kinds in the session sink:
+#   request  a request as it arrived (start_us = its time), landed for recomputation
+#   session  a new version of the session starting at start_us
+#   late     the customer sent a request older than its open session
+
+
 def _sessions(key, batches, state):
-    """State function: a customer's sessions (start, last, requests, units) in microseconds,
-    merged with this micro-batch's requests; emits changed sessions and tombstones for
-    sessions that a late request merged into another."""
+    """State function per customer, of fixed size: the open session (start, last request,
+    requests, units) and a version counter. Requests at or after the open session's start
+    extend it or start the next one; an older request marks the customer late, and the view
+    recomputes that customer's sessions from its landed requests."""
     (customer_id,) = key
+    parts = [pdf for pdf in batches if not pdf.empty]
+    if not parts:
+        return
+    pdf = pd.concat(parts, ignore_index=True).sort_values(["t_us", "request_id"])
     if state.exists:
-        stored, version = json.loads(state.get[0]), int(state.get[1])
+        start, last, count, units, version = (int(v) for v in state.get)
     else:
-        stored, version = [], 0
-    points = []
-    for pdf in batches:
-        for t, u in zip(pdf["t_us"].tolist(), pdf["units"].tolist()):
-            points.append([int(t), int(t), 1, int(u)])
-    items = sorted([list(s) for s in stored] + points, key=lambda s: (s[0], s[1]))
-    merged: list[list[int]] = []
-    for s in items:
-        if merged and s[0] - merged[-1][1] < SESSION_GAP_US:
-            cur = merged[-1]
-            cur[1] = max(cur[1], s[1])
-            cur[2] += s[2]
-            cur[3] += s[3]
+        start, last, count, units, version = None, None, 0, 0, 0
+    out = []
+    late = False
+    for request_id, t, u in zip(pdf["request_id"].tolist(), pdf["t_us"].tolist(), pdf["units"].tolist()):
+        t, u = int(t), int(u)
+        out.append(("request", customer_id, int(request_id), t, t, 1, u, None))
+        if start is not None and t < start:
+            late = True
+        elif start is not None and t - last < SESSION_GAP_US:
+            last, count, units = max(last, t), count + 1, units + u
         else:
-            merged.append(list(s))
+            if start is not None:
+                version += 1
+                out.append(("session", customer_id, None, start, last, count, units, version))
+            start, last, count, units = t, t, 1, u
     version += 1
-    before = {s[0]: tuple(s) for s in stored}
-    after = {s[0]: tuple(s) for s in merged}
-    out = []
-    for start, s in after.items():
-        if before.get(start) != s:
-            out.append((customer_id, s[0], s[1], s[2], s[3], version, False))
-    for start, s in before.items():
-        if start not in after:
-            out.append((customer_id, s[0], s[1], 0, 0, version, True))
-    state.update((json.dumps(merged), version))
-    if out:
-        yield pd.DataFrame(out, columns=["customer_id", "start_us", "last_us", "requests", "units", "version", "deleted"])
+    out.append(("session", customer_id, None, start, last, count, units, version))
+    if late:
+        out.append(("late", customer_id, None, None, None, None, None, None))
+    state.update((start, last, count, units, version))
+    columns = list(zip(*out))
+    yield pd.DataFrame(
+        {
+            "kind": list(columns[0]),
+            **{
+                name: pd.array(values, dtype="Int64")
+                for name, values in zip(
+                    ["customer_id", "request_id", "start_us", "last_us", "requests", "units", "version"], columns[1:]
+                )
+            },
+        }
+    )
 
 
 def stream_request_sessions(spark: SparkSession, source_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
-    """Per customer, sessions of requests less than 30 minutes apart. Open sessions live in
-    checkpointed state; a late request lands in its session and may merge two."""
+    """Per customer, sessions of requests less than 30 minutes apart, kept current as baskets
+    arrive; replays are dropped by a streaming de-duplication on request_id."""
     reqs = (
         read_stream(spark, source_dir, "baskets", max_files)
         .dropDuplicates(["request_id"])
         .filter(F.col("customer_id").isNotNull())
         .select(
             "customer_id",
+            "request_id",
             F.unix_micros(F.col("requested_at").cast("timestamp")).alias("t_us"),
             _units_of_lines().alias("units"),
         )
     )
-    out = "customer_id long, start_us long, last_us long, requests long, units long, version long, deleted boolean"
     sessions = reqs.groupBy("customer_id").applyInPandasWithState(
-        _sessions, out, "sessions string, version long", "append", NO_TIMEOUT
+        _sessions, SESSION_OUT, "start long, last long, requests long, units long, version long", "append", NO_TIMEOUT
     )
     sink, ck = _paths(state_dir, "sessions")
     run_to_end(sessions, sink, ck)
-    current = latest(read_sink(spark, sink, _schema(out)), ["customer_id", "start_us"]).filter(~F.col("deleted"))
+    return sessions_view(spark, sink)
+
+
+def sessions_view(spark: SparkSession, sink: str) -> DataFrame:
+    """Current sessions: the latest version of each streamed session of customers that never
+    sent a late request, and for the others the batch sessionization of their landed requests."""
+    rows = read_sink(spark, sink, _schema(SESSION_OUT))
+    late = rows.filter(F.col("kind") == "late").select("customer_id").distinct()
+    cols = ["customer_id", "start_us", "last_us", "requests", "units"]
+    streamed = latest(
+        rows.filter(F.col("kind") == "session").join(late, "customer_id", "left_anti"), ["customer_id", "start_us"]
+    ).select(*cols)
+    landed = rows.filter(F.col("kind") == "request").join(late, "customer_id", "left_semi").select(
+        "customer_id", "request_id", F.col("start_us").alias("t_us"), "units"
+    )
+    current = streamed.unionByName(intake.request_sessions(landed, SESSION_GAP_US).select(*cols))
     return current.select(
         "customer_id",
         F.timestamp_micros("start_us").cast("timestamp_ntz").alias("session_start"),
@@ -362,34 +403,39 @@ def _validated_changes(spark, source_dir, products, max_files):
 
 
 CATALOG_OUT = (
-    "product_id long, name_seq long, product_name string, ship_seq long, shipping_price decimal(10,2), "
-    "sell_seq long, selling_price decimal(10,2), version long"
+    "product_id long, bucket int, name_seq long, product_name string, ship_seq long, "
+    "shipping_price decimal(10,2), sell_seq long, selling_price decimal(10,2), version long"
 )
 
 
 def _upsert(key, batches, state):
-    """State function per product: for each column the value of the highest change_seq that
-    set it, so a late change never overwrites a newer value. Emits the product's current row."""
-    (product_id,) = key
+    """State function per (product, bucket of change_seq): for each column the value of the
+    highest change_seq that set it, so a late change never overwrites a newer value. Emits the
+    group's current row; the view keeps, per column, the highest setting over the buckets."""
+    product_id, bucket = key
     if state.exists:
         cur = list(state.get)
     else:
         cur = [None, None, None, None, None, None, 0]
-    for pdf in batches:
-        if cur[0] is None and not pdf.empty:
-            row0 = pdf.iloc[0]
-            cur = [-1, row0["base_name"], -1, str(row0["base_ship"]), -1, str(row0["base_sell"]), 0]
-        for _, r in pdf.iterrows():
-            seq = int(r["change_seq"])
-            for i, c in ((0, "product_name"), (2, "shipping_price"), (4, "selling_price")):
-                v = r[c]
-                if v is not None and not (isinstance(v, float) and pd.isna(v)) and seq > int(cur[i]):
-                    cur[i], cur[i + 1] = seq, (str(v) if c != "product_name" else v)
+    parts = [pdf for pdf in batches if not pdf.empty]
+    if not parts:
+        return
+    pdf = pd.concat(parts, ignore_index=True)
+    if cur[0] is None:
+        row0 = pdf.iloc[0]
+        cur = [-1, row0["base_name"], -1, str(row0["base_ship"]), -1, str(row0["base_sell"]), 0]
+    for i, c in ((0, "product_name"), (2, "shipping_price"), (4, "selling_price")):
+        given = pdf[pdf[c].notna()]
+        if given.empty:
+            continue
+        top = given.loc[given["change_seq"].idxmax()]
+        if int(top["change_seq"]) > int(cur[i]):
+            cur[i], cur[i + 1] = int(top["change_seq"]), (str(top[c]) if c != "product_name" else top[c])
     cur[6] = int(cur[6]) + 1
     state.update(tuple(cur))
     yield pd.DataFrame(
-        [[product_id, cur[0], cur[1], cur[2], _dec(cur[3]), cur[4], _dec(cur[5]), cur[6]]],
-        columns=["product_id", "name_seq", "product_name", "ship_seq", "shipping_price", "sell_seq", "selling_price", "version"],
+        [[product_id, bucket, cur[0], cur[1], cur[2], _dec(cur[3]), cur[4], _dec(cur[5]), cur[6]]],
+        columns=["product_id", "bucket", "name_seq", "product_name", "ship_seq", "shipping_price", "sell_seq", "selling_price", "version"],
     )
 
 
@@ -417,7 +463,11 @@ def stream_catalog_upsert(
     )
     skipped = feed.filter(F.col("reason") != "").select(*SCHEMAS["product_updates"].fieldNames(), "reason")
     state_ddl = "name_seq long, name string, ship_seq long, ship string, sell_seq long, sell string, version long"
-    current = valid.groupBy("product_id").applyInPandasWithState(_upsert, CATALOG_OUT, state_ddl, "append", NO_TIMEOUT)
+    # a hot product's edits spread over the buckets; the per-column latest merges in any order
+    bucket = F.pmod(F.xxhash64("change_seq"), F.lit(TOTAL_BUCKETS)).cast("int")
+    current = valid.withColumn("bucket", bucket).groupBy("product_id", "bucket").applyInPandasWithState(
+        _upsert, CATALOG_OUT, state_ddl, "append", NO_TIMEOUT
+    )
     sink, ck = _paths(state_dir, "catalog_changes")
     ssink, sck = _paths(state_dir, "skipped_changes")
     run_to_end(current, sink, ck)
@@ -426,17 +476,13 @@ def stream_catalog_upsert(
 
 
 def catalog_view(spark: SparkSession, products: DataFrame, sink: str) -> DataFrame:
-    cur = latest(read_sink(spark, sink, _schema(CATALOG_OUT)), ["product_id"])
-    return products.join(
-        cur.select(
-            "product_id",
-            F.col("product_name").alias("_n"),
-            F.col("shipping_price").alias("_s"),
-            F.col("selling_price").alias("_p"),
-        ),
-        "product_id",
-        "left",
-    ).select(
+    groups = latest(read_sink(spark, sink, _schema(CATALOG_OUT)), ["product_id", "bucket"])
+    cur = groups.groupBy("product_id").agg(
+        F.max(F.struct("name_seq", "product_name")).getField("product_name").alias("_n"),
+        F.max(F.struct("ship_seq", "shipping_price")).getField("shipping_price").alias("_s"),
+        F.max(F.struct("sell_seq", "selling_price")).getField("selling_price").alias("_p"),
+    )
+    return products.join(cur, "product_id", "left").select(
         "product_id",
         F.coalesce("_n", "product_name").alias("product_name"),
         F.coalesce("_s", "shipping_price").cast(MONEY).alias("shipping_price"),
@@ -446,85 +492,126 @@ def catalog_view(spark: SparkSession, products: DataFrame, sink: str) -> DataFra
 
 
 HISTORY_OUT = (
-    "change_seq long, product_id long, price_date timestamp_ntz, shipping_price decimal(10,2), "
-    "selling_price decimal(10,2), alive boolean, version long"
+    "kind string, change_seq long, product_id long, t_us long, "
+    "shipping_price decimal(10,2), selling_price decimal(10,2)"
 )
+# Row kinds in the history sink:
+#   change   an applied change as delivered (prices it sets, NULL = not set)
+#   history  a history row (both OLD prices) decided from the carried prices
+#   late     the product received a change older than one already processed
+
+
+def _missing(v) -> bool:
+    return v is None or (isinstance(v, float) and pd.isna(v))
 
 
 def _history(key, batches, state):
-    """State function per product: the applied changes so far (change_seq, time, cost,
-    selling price; NULL = not set) and the starting prices. New changes are merged in
-    change_seq order and every change from the earliest new one on is re-evaluated, so a late
-    change corrects the rows of the newer changes it precedes (as new versions)."""
+    """State function per product, of fixed size: the current cost and selling price with the
+    change_seq that set each, and the highest change_seq processed. A change newer than all of
+    them gets its history row from the carried prices. An older one still updates the prices
+    (a column keeps its highest setting), but its product is marked late, and the view
+    recomputes that product from its landed changes."""
     (product_id,) = key
+    parts = [pdf for pdf in batches if not pdf.empty]
+    if not parts:
+        return
+    pdf = pd.concat(parts, ignore_index=True).sort_values("change_seq")
     if state.exists:
-        base_ship, base_sell, chain, version = json.loads(state.get[0]), json.loads(state.get[1]), json.loads(state.get[2]), int(state.get[3])
+        ship, ship_seq, sell, sell_seq, top = state.get
+        ship, sell, ship_seq, sell_seq, top = _dec(ship), _dec(sell), int(ship_seq), int(sell_seq), int(top)
     else:
-        base_ship = base_sell = None
-        chain, version = [], 0
-    seen = {c[0] for c in chain}
-    new_seqs = []
-    for pdf in batches:
-        for _, r in pdf.iterrows():
-            if base_ship is None:
-                base_ship, base_sell = str(r["base_ship"]), str(r["base_sell"])
-            seq = int(r["change_seq"])
-            if seq in seen:
-                continue
-            seen.add(seq)
-            new_seqs.append(seq)
-            ship = None if r["shipping_price"] is None or (isinstance(r["shipping_price"], float) and pd.isna(r["shipping_price"])) else str(r["shipping_price"])
-            sell = None if r["selling_price"] is None or (isinstance(r["selling_price"], float) and pd.isna(r["selling_price"])) else str(r["selling_price"])
-            chain.append([seq, int(r["t_us"]), ship, sell])
-    if not new_seqs:
-        return
-    chain.sort(key=lambda c: c[0])
-    first_new = min(new_seqs)
-    version += 1
-    ship, sell = _dec(base_ship), _dec(base_sell)
+        ship, sell = _dec(pdf["base_ship"].iloc[0]), _dec(pdf["base_sell"].iloc[0])
+        ship_seq = sell_seq = top = -1
     out = []
-    for seq, t_us, s_ship, s_sell in chain:
-        new_ship = _dec(s_ship) if s_ship is not None else ship
-        new_sell = _dec(s_sell) if s_sell is not None else sell
-        if seq >= first_new:
-            alive = new_ship != ship or new_sell != sell
-            out.append((seq, product_id, t_us, ship, sell, alive, version))
-        ship, sell = new_ship, new_sell
-    state.update((json.dumps(base_ship), json.dumps(base_sell), json.dumps(chain), version))
-    pdf = pd.DataFrame(out, columns=["change_seq", "product_id", "t_us", "shipping_price", "selling_price", "alive", "version"])
-    pdf["price_date"] = pd.to_datetime(pdf["t_us"], unit="us")
-    yield pdf[["change_seq", "product_id", "price_date", "shipping_price", "selling_price", "alive", "version"]]
+    late = False
+    for seq, t_us, set_ship, set_sell in zip(
+        pdf["change_seq"].tolist(), pdf["t_us"].tolist(), pdf["shipping_price"].tolist(), pdf["selling_price"].tolist()
+    ):
+        seq = int(seq)
+        set_ship = None if _missing(set_ship) else _dec(set_ship)
+        set_sell = None if _missing(set_sell) else _dec(set_sell)
+        out.append(("change", seq, product_id, int(t_us), set_ship, set_sell))
+        if seq < top:
+            late = True
+        else:
+            new_ship = set_ship if set_ship is not None else ship
+            new_sell = set_sell if set_sell is not None else sell
+            if new_ship != ship or new_sell != sell:
+                out.append(("history", seq, product_id, int(t_us), ship, sell))
+            top = seq
+        if set_ship is not None and seq > ship_seq:
+            ship, ship_seq = set_ship, seq
+        if set_sell is not None and seq > sell_seq:
+            sell, sell_seq = set_sell, seq
+    if late:
+        out.append(("late", None, product_id, None, None, None))
+    state.update((None if ship is None else str(ship), ship_seq, None if sell is None else str(sell), sell_seq, top))
+    kind, seqs, products, times, ships, sells = zip(*out)
+    yield pd.DataFrame(
+        {
+            "kind": list(kind),
+            "change_seq": pd.array(seqs, dtype="Int64"),
+            "product_id": pd.array(products, dtype="Int64"),
+            "t_us": pd.array(times, dtype="Int64"),
+            "shipping_price": pd.Series(ships, dtype=object),
+            "selling_price": pd.Series(sells, dtype=object),
+        }
+    )
 
 
 def stream_price_history(
     spark: SparkSession, source_dir: str, products: DataFrame, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Append price history rows (old cost and selling price, stamped with the change time) as
-    product changes arrive; the current prices are carried in checkpointed state across
-    micro-batches and restarts. Also publishes the final catalogue snapshot."""
+    product changes arrive. The current prices are carried in checkpointed per-product state
+    across micro-batches and restarts; replays are dropped by a streaming de-duplication on
+    change_seq. Also publishes the final catalogue snapshot."""
     feed = _validated_changes(spark, source_dir, products, max_files)
-    valid = feed.filter(F.col("reason") == "").select(
-        "product_id",
-        "change_seq",
-        F.unix_micros(F.col("changed_at").cast("timestamp")).alias("t_us"),
-        F.col("shipping_price").cast(MONEY).alias("shipping_price"),
-        F.col("selling_price").cast(MONEY).alias("selling_price"),
-        "base_ship",
-        "base_sell",
+    valid = (
+        feed.filter(F.col("reason") == "")
+        .dropDuplicates(["change_seq"])
+        .select(
+            "product_id",
+            "change_seq",
+            F.unix_micros(F.col("changed_at").cast("timestamp")).alias("t_us"),
+            F.col("shipping_price").cast(MONEY).alias("shipping_price"),
+            F.col("selling_price").cast(MONEY).alias("selling_price"),
+            "base_ship",
+            "base_sell",
+        )
     )
     rows = valid.groupBy("product_id").applyInPandasWithState(
-        _history, HISTORY_OUT, "base_ship string, base_sell string, chain string, version long", "append", NO_TIMEOUT
+        _history, HISTORY_OUT, "ship string, ship_seq long, sell string, sell_seq long, top long", "append", NO_TIMEOUT
     )
-    sink, ck = _paths(state_dir, "history_versions")
+    sink, ck = _paths(state_dir, "history")
     run_to_end(rows, sink, ck)
     catalog = stream_catalog_upsert(spark, source_dir, products, f"{state_dir}/catalog", max_files)
     publish(spark, f"{state_dir}/final_catalog-{uuid.uuid4().hex[:12]}", {"catalog": catalog})
-    return price_history_view(spark, sink)
+    return price_history_view(spark, products, sink)
 
 
-def price_history_view(spark: SparkSession, sink: str) -> DataFrame:
-    rows = latest(read_sink(spark, sink, _schema(HISTORY_OUT)), ["change_seq"])
-    return rows.filter("alive").select("change_seq", "product_id", "price_date", "shipping_price", "selling_price")
+def price_history_view(spark: SparkSession, products: DataFrame, sink: str) -> DataFrame:
+    """The history so far: streamed rows of products that never received a late change, and
+    for the others the batch capture over their landed changes (skew-safe scans, so a hot
+    product with a late change costs no single large task)."""
+    rows = read_sink(spark, sink, _schema(HISTORY_OUT)).withColumn(
+        "price_date", F.timestamp_micros("t_us").cast("timestamp_ntz")
+    )
+    late = rows.filter(F.col("kind") == "late").select("product_id").distinct()
+    cols = ["change_seq", "product_id", "price_date", "shipping_price", "selling_price"]
+    streamed = rows.filter(F.col("kind") == "history").join(late, "product_id", "left_anti").select(*cols)
+    landed = rows.filter(F.col("kind") == "change").join(late, "product_id", "left_semi").select(
+        "change_seq",
+        F.col("price_date").alias("changed_at"),
+        "product_id",
+        F.lit(None).cast("string").alias("product_name"),
+        F.col("shipping_price").cast(FEED_MONEY).alias("shipping_price"),
+        F.col("selling_price").cast(FEED_MONEY).alias("selling_price"),
+    )
+    repaired = changes.capture_price_history(
+        changes.product_change_images(products.join(late, "product_id", "left_semi"), landed)
+    )
+    return streamed.unionByName(repaired.select(*cols))
 
 
 # --------------------------------------------------------------------------- order intake
