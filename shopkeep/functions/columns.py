@@ -66,10 +66,5 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(F.to_date(col(c)), "month")
 
 
-def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Seconds from start to end as a double; works on zone-less timestamps."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)).cast("double") / F.lit(1e6)
-
-
 def money_sum(c: Column) -> Column:
     return F.sum(c).cast("decimal(38,2)")

@@ -9,7 +9,7 @@ the join rather than a skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,6 @@ from shopkeep.functions.columns import (
     is_approved,
     money_sum,
     month_start,
-    seconds_between,
     status_key,
     text_key,
 )
@@ -203,6 +202,13 @@ def customer_spend_deciles(
     )
 
 
+DAY_US = 86_400_000_000.0
+
+
+def _micros_between(start: str, end: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+
+
 def customer_order_intervals(orders: DataFrame) -> DataFrame:
     """Per customer with two or more orders: the number of orders and the mean, shortest and
     longest time in days between consecutive orders.
@@ -214,7 +220,7 @@ def customer_order_intervals(orders: DataFrame) -> DataFrame:
     gaps_within = (
         o.withColumn("_prev", F.lag("order_date").over(in_day))
         .filter(F.col("_prev").isNotNull())
-        .select("customer_id", seconds_between("_prev", "order_date").alias("_gap"))
+        .select("customer_id", _micros_between("_prev", "order_date").alias("_gap"))
     )
     days = o.groupBy("customer_id", "_day").agg(
         F.min("order_date").alias("_first"), F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("_n")
@@ -223,7 +229,7 @@ def customer_order_intervals(orders: DataFrame) -> DataFrame:
     gaps_across = (
         days.withColumn("_prev_last", F.lag("_last").over(across))
         .filter(F.col("_prev_last").isNotNull())
-        .select("customer_id", seconds_between("_prev_last", "_first").alias("_gap"))
+        .select("customer_id", _micros_between("_prev_last", "_first").alias("_gap"))
     )
     gaps = (
         gaps_within.unionByName(gaps_across)
@@ -238,9 +244,9 @@ def customer_order_intervals(orders: DataFrame) -> DataFrame:
     return counts.join(gaps, "customer_id").select(
         "customer_id",
         F.col("order_count").cast("long"),
-        (seconds_between("_first", "_last") / (F.col("order_count") - 1) / 86400.0).alias("mean_gap_days"),
-        (F.col("_min") / 86400.0).alias("min_gap_days"),
-        (F.col("_max") / 86400.0).alias("max_gap_days"),
+        (_micros_between("_first", "_last") / (F.col("order_count") - 1) / DAY_US).alias("mean_gap_days"),
+        (F.col("_min") / DAY_US).alias("min_gap_days"),
+        (F.col("_max") / DAY_US).alias("max_gap_days"),
     )
 
 

@@ -19,7 +19,7 @@ def norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 2)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, datetime.date):
@@ -27,8 +27,26 @@ def norm(v):
     return v
 
 
+def _sort_key(row) -> str:
+    # floats enter the order rounded coarsely, so last-digit noise cannot reorder rows
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
 def canonical(rows) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in rows), key=_sort_key)
+
+
+def same(a, b) -> bool:
+    """Equal rows, with floats equal to nine significant digits."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    return len(got) == len(expected) and all(same(g, e) for g, e in zip(got, expected))
 
 
 def spark_rows(df, columns=None) -> list[tuple]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from compare import duck_rows, spark_rows
+from compare import duck_rows, same_rows, spark_rows
 from conftest import duck_over
 from shopkeep.plans import reference_sql
 from shopkeep.sources.tables import scan_table
@@ -68,7 +68,7 @@ def test_split_and_restart_give_the_batch_result(spark, tiny, workdir, case):
     con = duck_over(tiny)
     con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM read_parquet('{source}/{table}-*.parquet')")
     columns, expected = duck_rows(con, sql)
-    assert spark_rows(result, columns) == expected
+    assert same_rows(spark_rows(result, columns), expected)
 
     again = run(spark, source, tiny, state, 1)  # nothing new: nothing changes
-    assert spark_rows(again, columns) == expected
+    assert same_rows(spark_rows(again, columns), expected)
