@@ -74,57 +74,132 @@ def sum_series(batches, columns: Sequence[str]) -> dict:
     return totals
 
 
-# Running totals keyed by (key, bucket): the bucket is a hash of a row identifier, so one hot
-# key's rows spread over this many state groups and tasks instead of one. The hash is
-# deterministic, so a retried task puts every row in the same bucket again.
-TOTAL_BUCKETS = 16
+# Running totals as partial sums: every micro-batch partition sums its rows per key
+# (vectorized, map-side) and appends one row per key to the sink; the view adds the partial
+# rows up. Sums combine in any order, so no per-key state is needed, a hot key costs one row
+# per partition and batch, and the file sink's commit log keeps each batch's rows exactly once.
+# Compacting the sink (summing old partial rows into one snapshot) keeps reads short.
 
 
-def _add_to_totals(columns: Sequence[str]):
-    """State function: add this micro-batch's sums of `columns` to the group's running totals
-    and emit the new totals with an increasing version."""
+def _combine_sums(keys: Sequence[str], columns: Sequence[str]):
+    keys, columns = list(keys), list(columns)
 
-    def update(key, batches, state):
-        prev = state.get if state.exists else tuple([0] * (len(columns) + 1))
-        sums = [0] * len(columns)
+    def regroup(frames):
+        return pd.concat(frames, ignore_index=True).groupby(keys, dropna=False, sort=False, as_index=False)[columns].sum()
+
+    def combine(batches):
+        partial = []
+        for pdf in batches:
+            if len(pdf):
+                partial.append(regroup([pdf]))
+            if len(partial) >= 16:
+                partial = [regroup(partial)]
+        if partial:
+            yield regroup(partial)
+
+    return combine
+
+
+def partial_sums(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The rows of a stream summed per key within each partition of each micro-batch."""
+    picked = rows.select(*keys, *[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")).alias(c) for c in columns])
+    return picked.mapInPandas(_combine_sums(keys, columns), picked.schema)
+
+
+def sums_view(spark: SparkSession, sink_dir: str, schema: T.StructType, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Current totals per key: all partial rows added up."""
+    return read_sink(spark, sink_dir, schema).groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+
+
+def _combine_latest(key: str, seq: str, values: Sequence[str]):
+    """Per key and value column, the setting with the highest seq among rows that set it."""
+    values = list(values)
+
+    def tidy(out: pd.DataFrame) -> pd.DataFrame:
+        # missing settings must reach Arrow as None (not NaN); sequence numbers stay exact
+        for v in values:
+            out[v] = out[v].astype(object).where(out[v].notna(), None)
+            out[f"{v}_seq"] = out[f"{v}_seq"].astype("Int64")
+        return out
+
+    def latest_settings(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.assign(**{seq: pdf[seq].astype("Int64")})
+        out = pd.DataFrame({key: pd.unique(pdf[key])})
+        for v in values:
+            given = pdf[pdf[v].notna()]
+            top = given.loc[given.groupby(key, sort=False)[seq].idxmax(), [key, seq, v]] if len(given) else given[[key, seq, v]]
+            out = out.merge(top.rename(columns={seq: f"{v}_seq"}), on=key, how="left")
+        return tidy(out)
+
+    def merge(frames):
+        both = pd.concat(frames, ignore_index=True)
+        out = pd.DataFrame({key: pd.unique(both[key])})
+        for v in values:
+            given = both[both[f"{v}_seq"].notna()]
+            top = given.loc[given.groupby(key, sort=False)[f"{v}_seq"].idxmax(), [key, f"{v}_seq", v]] if len(given) else given[[key, f"{v}_seq", v]]
+            out = out.merge(top, on=key, how="left")
+        return tidy(out)
+
+    def combine(batches):
+        partial = []
         for pdf in batches:
-            for i, c in enumerate(columns):
-                sums[i] += int(pdf[c].fillna(0).sum())
-        new = tuple(int(prev[i]) + sums[i] for i in range(len(columns))) + (int(prev[-1]) + 1,)
-        state.update(new)
-        row = {f"k{i}": [v] for i, v in enumerate(key)}
-        row.update({c: [new[i]] for i, c in enumerate(columns)})
-        row["version"] = [new[-1]]
-        yield pd.DataFrame(row)
-
-    return update
-
-
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], spread_by: Sequence[str]
-) -> tuple[DataFrame, T.StructType]:
-    """A streaming DataFrame of versioned running sums of `columns` per `keys`, kept per
-    (keys, bucket of `spread_by`), and the schema of its rows for reading the sink back."""
+            if len(pdf):
+                partial.append(latest_settings(pdf))
+            if len(partial) >= 16:
+                partial = [merge(partial)]
+        if partial:
+            yield merge(partial)
+
+    return combine
+
+
+def partial_latest(rows: DataFrame, key: str, seq: str, values: Sequence[str]) -> tuple[DataFrame, T.StructType]:
+    """Per key and value column, the highest-seq setting within each partition of each
+    micro-batch (columns `<v>_seq` and `<v>`), and the schema of those rows."""
     types = {f.name: f.dataType for f in rows.schema.fields}
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(TOTAL_BUCKETS)).cast("int")
-    grouped = rows.select(*keys, *columns, bucket.alias("_bucket"))
-    fields = [T.StructField(f"k{i}", types[k]) for i, k in enumerate(keys)]
-    fields.append(T.StructField(f"k{len(keys)}", T.IntegerType()))
-    fields += [T.StructField(c, T.LongType()) for c in columns] + [T.StructField("version", T.LongType())]
-    out = T.StructType(fields)
-    state = T.StructType([T.StructField(c, T.LongType()) for c in columns] + [T.StructField("version", T.LongType())])
-    totals = grouped.groupBy(*keys, "_bucket").applyInPandasWithState(
-        _add_to_totals(list(columns)), out, state, "append", NO_TIMEOUT
+    fields = [T.StructField(key, types[key])]
+    for v in values:
+        fields += [T.StructField(v, types[v]), T.StructField(f"{v}_seq", T.LongType())]
+    schema = T.StructType(fields)
+    picked = rows.select(key, seq, *values)
+    combined = picked.mapInPandas(_combine_latest(key, seq, values), schema)
+    return combined, schema
+
+
+def latest_view(spark: SparkSession, sink_dir: str, schema: T.StructType, key: str, values: Sequence[str]) -> DataFrame:
+    """Per key and value column, the highest-seq setting over all partial rows (NULL with
+    NULL `<v>_seq` when no row set it)."""
+    rows = read_sink(spark, sink_dir, schema)
+    picks = [
+        F.max(F.when(F.col(f"{v}_seq").isNotNull(), F.struct(F.col(f"{v}_seq").alias("s"), F.col(v).alias("v")))).alias(v)
+        for v in values
+    ]
+    merged = rows.groupBy(key).agg(*picks)
+    return merged.select(
+        key, *[c for v in values for c in (F.col(v).getField("v").alias(v), F.col(v).getField("s").alias(f"{v}_seq"))]
     )
-    return totals, out
 
 
-def totals_view(
-    spark: SparkSession, sink_dir: str, schema: T.StructType, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Current totals per key: the latest version of every bucket, summed."""
-    slots = [f"k{i}" for i in range(len(keys) + 1)]
-    current = latest(read_sink(spark, sink_dir, schema), slots)
-    return current.groupBy(*[F.col(f"k{i}").alias(k) for i, k in enumerate(keys)]).agg(
-        *[F.sum(c).cast("long").alias(c) for c in columns]
-    )
+def _combine_latest_rows(keys: Sequence[str], seq: str):
+    keys = list(keys)
+
+    def top(frame: pd.DataFrame) -> pd.DataFrame:
+        return frame.loc[frame.groupby(keys, sort=False, dropna=False)[seq].idxmax()]
+
+    def combine(batches):
+        partial = []
+        for pdf in batches:
+            if len(pdf):
+                partial.append(top(pdf))
+            if len(partial) >= 16:
+                partial = [top(pd.concat(partial, ignore_index=True))]
+        if partial:
+            yield top(pd.concat(partial, ignore_index=True))
+
+    return combine
+
+
+def partial_latest_rows(rows: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
+    """Per key, the row with the highest seq within each partition of each micro-batch; the
+    view keeps the highest over all of them (`latest(..., version=seq)`)."""
+    return rows.mapInPandas(_combine_latest_rows(keys, seq), rows.schema)

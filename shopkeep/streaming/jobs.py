@@ -21,12 +21,14 @@ from shopkeep.sources.snapshots import publish, read_published
 from shopkeep.sources.tables import read_stream
 from shopkeep.streaming.common import (
     NO_TIMEOUT,
-    TOTAL_BUCKETS,
     latest,
+    latest_view,
+    partial_latest,
+    partial_latest_rows,
+    partial_sums,
     read_sink,
     run_to_end,
-    running_totals,
-    totals_view,
+    sums_view,
 )
 
 SESSION_GAP_US = 30 * 60 * 1_000_000
@@ -86,10 +88,10 @@ def stream_hourly_requests(spark: SparkSession, source_dir: str, state_dir: str,
         )
     )
     cols = ["requests", "lines", "units"]
-    totals, out = running_totals(rows, ["hour_start"], cols, spread_by=["request_id"])
+    totals = partial_sums(rows, ["hour_start"], cols)
     sink, ck = _paths(state_dir, "hourly")
     run_to_end(totals, sink, ck)
-    return totals_view(spark, sink, out, ["hour_start"], cols)
+    return sums_view(spark, sink, totals.schema, ["hour_start"], cols)
 
 
 def stream_product_demand_windows(
@@ -119,10 +121,10 @@ def stream_product_demand_windows(
         )
     )
     keys, cols = ["window_start", "window_end", "product_id"], ["lines", "units"]
-    totals, out = running_totals(lines, keys, cols, spread_by=["request_id"])
+    totals = partial_sums(lines, keys, cols)
     sink, ck = _paths(state_dir, "windows")
     run_to_end(totals, sink, ck)
-    return totals_view(spark, sink, out, keys, cols)
+    return sums_view(spark, sink, totals.schema, keys, cols)
 
 
 SESSION_OUT = (
@@ -245,10 +247,10 @@ def stream_best_sellers(
         )
     )
     cols = ["total_quantity", "line_count"]
-    totals, out = running_totals(lines, ["product_id"], cols, spread_by=["order_id"])
+    totals = partial_sums(lines, ["product_id"], cols)
     sink, ck = _paths(state_dir, "best_sellers")
     run_to_end(totals, sink, ck)
-    current = totals_view(spark, sink, out, ["product_id"], cols)
+    current = sums_view(spark, sink, totals.schema, ["product_id"], cols)
     return current.join(products.select("product_id", "product_name"), "product_id").select(
         "product_id", "product_name", "total_quantity", "line_count"
     )
@@ -264,10 +266,10 @@ def stream_active_customers(
         .join(unblocked, "customer_id", "left_semi")
         .select("order_id", "customer_id", F.lit(1).cast("long").alias("order_count"))
     )
-    counts, out = running_totals(orders, ["customer_id"], ["order_count"], spread_by=["order_id"])
+    counts = partial_sums(orders, ["customer_id"], ["order_count"])
     sink, ck = _paths(state_dir, "active_customers")
     run_to_end(counts, sink, ck)
-    current = totals_view(spark, sink, out, ["customer_id"], ["order_count"])
+    current = sums_view(spark, sink, counts.schema, ["customer_id"], ["order_count"])
     return customers.filter(F.col("is_blocked") == F.lit(False)).join(current, "customer_id").select(
         "customer_id", "first_name", "last_name", "email", "order_count"
     )
@@ -318,41 +320,17 @@ ADDRESS_OUT = (
 )
 
 
-def _address_latest(key, batches, state):
-    """State function keyed by ('a', address_id) or ('c', customer_id): keep the highest
-    change_seq seen (the address's latest change, or the customer's latest promotion) and
-    emit it when it changes. Replays and late changes carry a lower or equal change_seq and
-    change nothing."""
-    kind, key_id = key
-    best_seq = int(state.get[0]) if state.exists else None
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.loc[pdf["change_seq"].idxmax()]
-        if best is None or int(top["change_seq"]) > int(best["change_seq"]):
-            best = top
-    if best is not None and (best_seq is None or int(best["change_seq"]) > best_seq):
-        state.update((int(best["change_seq"]),))
-        row = best.to_dict()
-        row["kind"], row["key_id"] = kind, key_id
-        yield pd.DataFrame([row])[
-            ["kind", "key_id", "change_seq", "customer_id", "line1", "line2", "city", "country", "zipcode", "is_primary"]
-        ]
-
-
 def stream_primary_address(spark: SparkSession, source_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
-    """Keep the address book current: each address's latest change and each customer's latest
-    promotion are kept in checkpointed state, both in one query so every micro-batch commits
-    them together; the book joins the two, so it holds at most one primary per customer after
-    every micro-batch."""
+    """Keep the address book current: each micro-batch appends, per partition, each address's
+    latest change and each customer's latest promotion (one query, so both commit together);
+    the view keeps the highest change_seq of each and joins the two, so the book holds at most
+    one primary per customer after every micro-batch. Latest-by-seq merges in any order, so
+    late and replayed changes need no state."""
     changes = read_stream(spark, source_dir, "address_changes", max_files)
     cols = ["change_seq", "customer_id", "line1", "line2", "city", "country", "zipcode", "is_primary"]
     by_address = changes.select(F.lit("a").alias("kind"), F.col("address_id").alias("key_id"), *cols)
     by_customer = changes.filter(F.col("is_primary")).select(F.lit("c").alias("kind"), F.col("customer_id").alias("key_id"), *cols)
-    latest_rows = by_address.unionByName(by_customer).groupBy("kind", "key_id").applyInPandasWithState(
-        _address_latest, ADDRESS_OUT, "change_seq long", "append", NO_TIMEOUT
-    )
+    latest_rows = partial_latest_rows(by_address.unionByName(by_customer), ["kind", "key_id"], "change_seq")
     sink, ck = _paths(state_dir, "address_state")
     run_to_end(latest_rows, sink, ck)
     return address_book_view(spark, sink)
@@ -402,54 +380,17 @@ def _validated_changes(spark, source_dir, products, max_files):
     return feed.withColumn("reason", reason)
 
 
-CATALOG_OUT = (
-    "product_id long, bucket int, name_seq long, product_name string, ship_seq long, "
-    "shipping_price decimal(10,2), sell_seq long, selling_price decimal(10,2), version long"
-)
-
-
-def _upsert(key, batches, state):
-    """State function per (product, bucket of change_seq): for each column the value of the
-    highest change_seq that set it, so a late change never overwrites a newer value. Emits the
-    group's current row; the view keeps, per column, the highest setting over the buckets."""
-    product_id, bucket = key
-    if state.exists:
-        cur = list(state.get)
-    else:
-        cur = [None, None, None, None, None, None, 0]
-    parts = [pdf for pdf in batches if not pdf.empty]
-    if not parts:
-        return
-    pdf = pd.concat(parts, ignore_index=True)
-    if cur[0] is None:
-        row0 = pdf.iloc[0]
-        cur = [-1, row0["base_name"], -1, str(row0["base_ship"]), -1, str(row0["base_sell"]), 0]
-    for i, c in ((0, "product_name"), (2, "shipping_price"), (4, "selling_price")):
-        given = pdf[pdf[c].notna()]
-        if given.empty:
-            continue
-        top = given.loc[given["change_seq"].idxmax()]
-        if int(top["change_seq"]) > int(cur[i]):
-            cur[i], cur[i + 1] = int(top["change_seq"]), (str(top[c]) if c != "product_name" else top[c])
-    cur[6] = int(cur[6]) + 1
-    state.update(tuple(cur))
-    yield pd.DataFrame(
-        [[product_id, bucket, cur[0], cur[1], cur[2], _dec(cur[3]), cur[4], _dec(cur[5]), cur[6]]],
-        columns=["product_id", "bucket", "name_seq", "product_name", "ship_seq", "shipping_price", "sell_seq", "selling_price", "version"],
-    )
-
-
-def _dec(v):
-    from decimal import Decimal
-
-    return None if v is None else Decimal(str(v)).quantize(Decimal("0.01"))
+CATALOG_VALUES = ["product_name", "shipping_price", "selling_price"]
 
 
 def stream_catalog_upsert(
     spark: SparkSession, source_dir: str, products: DataFrame, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
-    """Merge the product change feed into the catalogue as it arrives. Skipped changes (unknown
-    product, over-long name, price outside decimal(10,2)) are written aside with the reason."""
+    """Merge the product change feed into the catalogue as it arrives: each micro-batch
+    appends, per partition, each product's highest-change_seq setting of every column, and the
+    view keeps the highest over all of them, so a late change never overwrites a newer value
+    and replays change nothing. Skipped changes (unknown product, over-long name, price outside
+    decimal(10,2)) are written aside with the reason."""
     feed = _validated_changes(spark, source_dir, products, max_files)
     valid = feed.filter(F.col("reason") == "").select(
         "product_id",
@@ -457,40 +398,35 @@ def stream_catalog_upsert(
         "product_name",
         F.col("shipping_price").cast(MONEY).alias("shipping_price"),
         F.col("selling_price").cast(MONEY).alias("selling_price"),
-        "base_name",
-        "base_ship",
-        "base_sell",
     )
     skipped = feed.filter(F.col("reason") != "").select(*SCHEMAS["product_updates"].fieldNames(), "reason")
-    state_ddl = "name_seq long, name string, ship_seq long, ship string, sell_seq long, sell string, version long"
-    # a hot product's edits spread over the buckets; the per-column latest merges in any order
-    bucket = F.pmod(F.xxhash64("change_seq"), F.lit(TOTAL_BUCKETS)).cast("int")
-    current = valid.withColumn("bucket", bucket).groupBy("product_id", "bucket").applyInPandasWithState(
-        _upsert, CATALOG_OUT, state_ddl, "append", NO_TIMEOUT
-    )
-    sink, ck = _paths(state_dir, "catalog_changes")
+    settings, schema = partial_latest(valid, "product_id", "change_seq", CATALOG_VALUES)
+    sink, ck = _paths(state_dir, "catalog_settings")
     ssink, sck = _paths(state_dir, "skipped_changes")
-    run_to_end(current, sink, ck)
+    run_to_end(settings, sink, ck)
     run_to_end(skipped, ssink, sck)
-    return catalog_view(spark, products, sink)
+    return catalog_view(spark, products, sink, schema)
 
 
-def catalog_view(spark: SparkSession, products: DataFrame, sink: str) -> DataFrame:
-    groups = latest(read_sink(spark, sink, _schema(CATALOG_OUT)), ["product_id", "bucket"])
-    cur = groups.groupBy("product_id").agg(
-        F.max(F.struct("name_seq", "product_name")).getField("product_name").alias("_n"),
-        F.max(F.struct("ship_seq", "shipping_price")).getField("shipping_price").alias("_s"),
-        F.max(F.struct("sell_seq", "selling_price")).getField("selling_price").alias("_p"),
+def catalog_view(spark: SparkSession, products: DataFrame, sink: str, schema: T.StructType) -> DataFrame:
+    cur = latest_view(spark, sink, schema, "product_id", CATALOG_VALUES).select(
+        "product_id", *[F.col(v).alias(f"_{v}") for v in CATALOG_VALUES]
     )
     return products.join(cur, "product_id", "left").select(
         "product_id",
-        F.coalesce("_n", "product_name").alias("product_name"),
-        F.coalesce("_s", "shipping_price").cast(MONEY).alias("shipping_price"),
-        F.coalesce("_p", "selling_price").cast(MONEY).alias("selling_price"),
+        F.coalesce("_product_name", "product_name").alias("product_name"),
+        F.coalesce("_shipping_price", "shipping_price").cast(MONEY).alias("shipping_price"),
+        F.coalesce("_selling_price", "selling_price").cast(MONEY).alias("selling_price"),
         "category_id",
     )
 
 
+def _dec(v):
+    from decimal import Decimal
+
+    return None if v is None else Decimal(str(v)).quantize(Decimal("0.01"))
+
+
 HISTORY_OUT = (
     "kind string, change_seq long, product_id long, t_us long, "
     "shipping_price decimal(10,2), selling_price decimal(10,2)"
