@@ -94,37 +94,45 @@ def stream_hourly_requests(spark: SparkSession, source_dir: str, state_dir: str,
     return sums_view(spark, sink, totals.schema, ["hour_start"], cols)
 
 
+SLOT_MINUTES = 15
+WINDOW_SLOTS = 4  # one-hour windows sliding every 15 minutes span four slots
+
+
 def stream_product_demand_windows(
     spark: SparkSession, source_dir: str, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
-    """Lines and units per product in one-hour windows sliding every 15 minutes; late rows
-    update their windows."""
+    """Lines and units per product in one-hour windows sliding every 15 minutes. The stream
+    sums per 15-minute slot (every line lands in exactly one slot); a window is the sum of its
+    four slots, formed when the result is read, so late rows update every window they touch."""
     lines = (
         read_stream(spark, source_dir, "baskets", max_files)
         .dropDuplicates(["request_id"])
-        .select("request_id", "requested_at", F.explode("lines").alias("line"))
+        .select("requested_at", F.explode("lines").alias("line"))
         .filter(F.col("line.product_id").isNotNull() & F.col("line.quantity").isNotNull())
         .select(
-            "request_id",
-            F.window("requested_at", "1 hour", "15 minutes").alias("w"),
+            F.window("requested_at", f"{SLOT_MINUTES} minutes").getField("start").cast("timestamp_ntz").alias("slot_start"),
             F.col("line.product_id").alias("product_id"),
             F.lit(1).cast("long").alias("lines"),
             F.col("line.quantity").cast("long").alias("units"),
         )
-        .select(
-            "request_id",
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-            "product_id",
-            "lines",
-            "units",
-        )
     )
-    keys, cols = ["window_start", "window_end", "product_id"], ["lines", "units"]
+    keys, cols = ["slot_start", "product_id"], ["lines", "units"]
     totals = partial_sums(lines, keys, cols)
-    sink, ck = _paths(state_dir, "windows")
+    sink, ck = _paths(state_dir, "slots")
     run_to_end(totals, sink, ck)
-    return sums_view(spark, sink, totals.schema, keys, cols)
+    slots = sums_view(spark, sink, totals.schema, keys, cols)
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(SLOT_MINUTES))
+    windows = slots.select(
+        F.explode(F.sequence(F.lit(0), F.lit(WINDOW_SLOTS - 1))).alias("back"), "slot_start", "product_id", *cols
+    ).withColumn("window_start", F.col("slot_start") - step * F.col("back"))
+    return windows.groupBy("window_start", "product_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in cols]
+    ).select(
+        "window_start",
+        (F.col("window_start") + step * F.lit(WINDOW_SLOTS)).alias("window_end"),
+        "product_id",
+        *cols,
+    )
 
 
 SESSION_OUT = (
@@ -561,45 +569,73 @@ INTAKE_OUT = (
 INTAKE_COLUMNS = [part.strip().split(" ")[0] for part in INTAKE_OUT.split(",")]
 
 
-def _intake(key, batches, state):
-    """State function per request: decide the outcome once (replays find the request in state
-    and write nothing) and emit the request row plus, when accepted, its order lines."""
-    (request_id,) = key
-    if state.exists:
+def _decide_requests(batches):
+    """Per partition of a micro-batch (all rows of a request share one partition): the outcome
+    of every request and, when accepted, its order lines, decided with vectorized pandas."""
+    frames = [pdf for pdf in batches if len(pdf)]
+    if not frames:
         return
-    parts = [pdf for pdf in batches if not pdf.empty]
-    if not parts:
-        return
-    pdf = pd.concat(parts, ignore_index=True)
-    head = pdf.iloc[0]
-    lines = pdf[pdf["line_no"].notna()].drop_duplicates(subset=["line_no"]).sort_values("line_no")
-    codes = []
-    if bool(head["blocked"]):
-        codes.append(1)
-    if pd.isna(head["customer_id"]) or not bool(head["known_customer"]):
-        codes.append(2)
-    if len(lines):
-        if (lines["product_id"].isna() | lines["quantity"].isna() | lines["characteristic_id"].isna()).any():
-            codes.append(3)
-        if (lines["product_id"].notna() & ~lines["known_product"].astype(bool)).any():
-            codes.append(4)
-        if (lines["characteristic_id"].notna() & ~lines["known_characteristic"].astype(bool)).any():
-            codes.append(5)
-    code = min(codes) if codes else None
-    accepted = code is None
-    order_id = head["order_id"] if accepted else None
-    reason = intake.REASONS.get(code) if code else None
-    state.update((True,))
-    cust = None if pd.isna(head["customer_id"]) else int(head["customer_id"])
-    rows = [["request", request_id, cust, head["requested_at"], accepted, code, reason, int(head["line_count"]), order_id, None, None, None, None]]
-    if accepted:
-        for _, ln in lines.iterrows():
-            rows.append(["line", request_id, cust, head["requested_at"], True, None, None, int(head["line_count"]), order_id,
-                         int(ln["line_no"]), int(ln["product_id"]), int(ln["quantity"]), int(ln["characteristic_id"])])
-    out = pd.DataFrame(rows, columns=INTAKE_COLUMNS)
-    for c in ("customer_id", "reason_code", "line_no", "product_id", "quantity", "characteristic_id"):
-        out[c] = out[c].astype("Int64")
-    yield out
+    rows = pd.concat(frames, ignore_index=True)
+    has_line = rows["line_no"].notna()
+    rows["_null_field"] = has_line & (rows["product_id"].isna() | rows["quantity"].isna() | rows["characteristic_id"].isna())
+    rows["_unknown_product"] = has_line & rows["product_id"].notna() & ~rows["known_product"].astype(bool)
+    rows["_unknown_char"] = has_line & rows["characteristic_id"].notna() & ~rows["known_characteristic"].astype(bool)
+    req = rows.groupby("request_id", sort=False).agg(
+        customer_id=("customer_id", "first"),
+        requested_at=("requested_at", "first"),
+        line_count=("line_count", "first"),
+        order_id=("order_id", "first"),
+        blocked=("blocked", "any"),
+        known_customer=("known_customer", "any"),
+        null_field=("_null_field", "any"),
+        unknown_product=("_unknown_product", "any"),
+        unknown_char=("_unknown_char", "any"),
+    ).reset_index()
+    code = pd.Series(pd.NA, index=req.index, dtype="Int64")
+    for value, hit in reversed(
+        [
+            (1, req["blocked"]),
+            (2, req["customer_id"].isna() | ~req["known_customer"]),
+            (3, req["null_field"]),
+            (4, req["unknown_product"]),
+            (5, req["unknown_char"]),
+        ]
+    ):
+        code = code.mask(hit.astype(bool), value)
+    accepted = code.isna()
+    out_requests = pd.DataFrame(
+        {
+            "kind": "request",
+            "request_id": req["request_id"].astype("int64"),
+            "customer_id": req["customer_id"].astype("Int64"),
+            "requested_at": req["requested_at"],
+            "accepted": accepted,
+            "reason_code": code.astype("Int32"),
+            "reason": code.map(lambda c: None if pd.isna(c) else intake.REASONS[int(c)]).astype(object),
+            "line_count": req["line_count"].astype("Int32"),
+            "order_id": req["order_id"].where(accepted, None),
+        }
+    )
+    taken = set(req.loc[accepted, "request_id"].tolist())
+    lines = rows[has_line & rows["request_id"].isin(taken)]
+    out_lines = pd.DataFrame(
+        {
+            "kind": "line",
+            "request_id": lines["request_id"].astype("int64"),
+            "customer_id": lines["customer_id"].astype("Int64"),
+            "requested_at": lines["requested_at"],
+            "accepted": True,
+            "reason_code": pd.array([pd.NA] * len(lines), dtype="Int32"),
+            "reason": pd.Series([None] * len(lines), dtype=object, index=lines.index),
+            "line_count": lines["line_count"].astype("Int32"),
+            "order_id": lines["order_id"],
+            "line_no": lines["line_no"].astype("Int32"),
+            "product_id": lines["product_id"].astype("Int64"),
+            "quantity": lines["quantity"].astype("Int32"),
+            "characteristic_id": lines["characteristic_id"].astype("Int64"),
+        }
+    )
+    yield pd.concat([out_requests, out_lines], ignore_index=True)[INTAKE_COLUMNS]
 
 
 def stream_order_intake(
@@ -613,13 +649,16 @@ def stream_order_intake(
     max_files: int | None = None,
 ) -> DataFrame:
     """Order intake as baskets arrive: outcomes, orders and their lines of each micro-batch go
-    to one sink, so they commit together or not at all; processed request ids live in
-    checkpointed state, so a replay never creates a second order. Returns the outcomes."""
+    to one sink, so they commit together or not at all. Seen request ids live in the state of
+    a streaming de-duplication, so a replay never creates a second order; the decision itself
+    needs no state and runs vectorized per partition after a shuffle by request_id. Returns
+    the outcomes."""
     cust = customers.select("customer_id", F.col("is_blocked").alias("blocked"), F.lit(True).alias("known_customer"))
     prod = products.select("product_id", F.lit(True).alias("known_product"))
     chars = characteristics.select("characteristic_id", F.lit(True).alias("known_characteristic"))
     exploded = (
         read_stream(spark, source_dir, "baskets", max_files)
+        .dropDuplicates(["request_id"])
         .select(
             "request_id",
             "customer_id",
@@ -651,7 +690,7 @@ def stream_order_intake(
             F.coalesce("known_characteristic", F.lit(False)).alias("known_characteristic"),
         )
     )
-    rows = exploded.groupBy("request_id").applyInPandasWithState(_intake, INTAKE_OUT, "done boolean", "append", NO_TIMEOUT)
+    rows = exploded.repartition("request_id").mapInPandas(_decide_requests, _schema(INTAKE_OUT))
     sink, ck = _paths(state_dir, "intake")
     run_to_end(rows, sink, ck)
     return intake_outcomes_view(spark, sink)
