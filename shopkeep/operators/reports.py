@@ -325,13 +325,17 @@ def product_self_pair_count(products: DataFrame, order_lines: DataFrame, product
 
 def bought_together(products: DataFrame, order_lines: DataFrame, product_id: int) -> DataFrame:
     """Other catalogue products sharing orders with the given one, by distinct shared orders."""
-    anchor_orders = order_lines.filter(F.col("product_id") == F.lit(product_id)).select("order_id").distinct()
+    anchor_orders = (
+        order_lines.filter(F.col("product_id") == F.lit(product_id))
+        .select("order_id", F.col("product_id").alias("anchor_id"))
+        .distinct()
+    )
     partners = (
         order_lines.filter(F.col("product_id") != F.lit(product_id))
-        .join(anchor_orders, "order_id", "left_semi")
-        .select("order_id", "product_id")
+        .select("order_id", F.col("product_id").alias("other_product_id"))
         .distinct()
-        .groupBy(F.col("product_id").alias("other_product_id"))
+        .join(anchor_orders, "order_id")
+        .groupBy("anchor_id", "other_product_id")
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
     others = products.select(
@@ -339,13 +343,19 @@ def bought_together(products: DataFrame, order_lines: DataFrame, product_id: int
     )
     # the anchor is the catalogue row of one key: at most a row or two, so it is broadcast
     # rather than sending every partner row, all with the same key, to one task
-    anchor = products.filter(F.col("product_id") == F.lit(product_id)).select("product_id", "product_name")
-    named = partners.join(others, "other_product_id", "inner").withColumn(
-        "product_id", F.lit(product_id).cast("long")
+    anchor = products.filter(F.col("product_id") == F.lit(product_id)).select(
+        F.col("product_id").alias("anchor_id"), "product_name"
     )
     return (
-        named.join(F.broadcast(anchor), "product_id", "left")
-        .select("product_id", "product_name", "other_product_id", "other_product_name", "order_count")
+        partners.join(others, "other_product_id", "inner")
+        .join(F.broadcast(anchor), "anchor_id", "left")
+        .select(
+            F.col("anchor_id").alias("product_id"),
+            "product_name",
+            "other_product_id",
+            "other_product_name",
+            "order_count",
+        )
         .orderBy(F.col("order_count").desc(), F.col("other_product_id").asc())
     )
 
