@@ -21,6 +21,9 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
+    if "shopkeep" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
+        _shipped.add(sc.applicationId)  # already shipped with --py-files
+        return
     import shopkeep
 
     root = os.path.dirname(os.path.abspath(shopkeep.__file__))
