@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.functions.shipping import ship_package
-from shopkeep.sources.snapshots import work_root
+from shopkeep.sources.snapshots import new_run_dir
 
 WINDOW = 50
+ANCHOR_SHARE = 5  # an anchor is a fifth of a window
 BASE = np.uint64(0x9E3779B97F4A7C15)
 KNOWN_WORDS = 500_000
 
@@ -78,7 +79,8 @@ def anchors(runs: np.ndarray, reach: int) -> np.ndarray:
 
 
 def _blocks(window: int):
-    half = window // 2
+    anchor = max(1, window // ANCHOR_SHARE)
+    side = window - anchor
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row per anchor: its hash, a hash of all words in its reach, document and place."""
@@ -88,10 +90,10 @@ def _blocks(window: int):
                 words = word_hashes(text)
                 if len(words) < window:
                     continue
-                runs = run_hashes(words, half)
-                at = anchors(runs, window - half + 1)
-                before = np.concatenate([np.zeros(window - half, np.uint64), words, np.zeros(window - half, np.uint64)])
-                around = run_hashes(before, 2 * window - half)[at]
+                runs = run_hashes(words, anchor)
+                at = anchors(runs, side + 1)
+                beyond = np.zeros(side, np.uint64)
+                around = run_hashes(np.concatenate([beyond, words, beyond]), side + window)[at]
                 out.append(np.stack([runs[at].view(np.int64), around.view(np.int64), np.full(len(at), doc), at]))
             yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["anchor", "around", "id", "at"])
 
@@ -99,7 +101,8 @@ def _blocks(window: int):
 
 
 def _windows(window: int):
-    half = window // 2
+    anchor = max(1, window // ANCHOR_SHARE)
+    side = window - anchor
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The windows over the given anchors of each document."""
@@ -107,7 +110,7 @@ def _windows(window: int):
             out = [np.empty((3, 0), np.int64)]
             for doc, text, ats in zip(b["id"], b["text"], b["ends"]):
                 hashes = run_hashes(word_hashes(text), window)
-                starts = np.unique(np.asarray(ats)[:, None] - np.arange(window - half + 1))
+                starts = np.unique(np.asarray(ats)[:, None] - np.arange(side + 1))
                 starts = starts[(starts >= 0) & (starts < len(hashes))]
                 out.append(np.stack([hashes[starts].view(np.int64), np.full(len(starts), doc), starts]))
             yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["hash", "id", "first"])
@@ -116,7 +119,8 @@ def _windows(window: int):
 
 
 def _cut(window: int):
-    half = window // 2
+    anchor = max(1, window // ANCHOR_SHARE)
+    side = window - anchor
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -124,7 +128,7 @@ def _cut(window: int):
             for doc, text, whole, single in zip(b["id"], b["text"], b["blocks"], b["singles"]):
                 words = (text or b"").split()
                 depth = np.zeros(len(words) + 1, np.int64)
-                for starts, reach in ((whole, (half - window, window)), (single, (0, window))):
+                for starts, reach in ((whole, (-side, window)), (single, (0, window))):
                     if starts is not None and len(words) >= window:
                         starts = np.asarray(starts, np.int64)
                         np.add.at(depth, np.maximum(starts + reach[0], 0), 1)
@@ -149,26 +153,33 @@ def remove_repeated_passages(
     Equality is that of 64-bit hashes."""
     spark = docs.sparkSession
     ship_package(spark)
-    work_root(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    blocks = texts.where("id IS NOT NULL").mapInPandas(_blocks(window), "anchor long, around long, id long, at long").checkpoint()
+    blocks = texts.where("id IS NOT NULL").mapInPandas(_blocks(window), "anchor long, around long, id long, at int")
+    folder = new_run_dir(spark, "passages")  # columns of numbers, a third of what a checkpoint takes
+    blocks.write.parquet(folder)
+    blocks = spark.read.parquet(folder)
     index = (
         blocks.groupBy("anchor")
         .agg(F.min("id").alias("source"), F.max("id").alias("last"), (F.min("around") == F.max("around")).alias("alike"))
         .where("source < last")
         .drop("last")
+        .checkpoint()  # so that the join with it can split a passage that very many documents have
     )
     shared = blocks.drop("around").join(index, "anchor").where("NOT alike OR id > source")
     factors = shared.groupBy("id").agg(
         F.collect_list(F.when(F.col("alike"), F.col("at"))).alias("blocks"),
         F.collect_list(F.when(~F.col("alike"), F.col("at"))).alias("ends"),
     ).checkpoint()
+    # both joins of the texts by id share one shuffle of them
+    known = texts.where("id IS NOT NULL")
     open_ends = factors.where(F.size("ends") > 0).select("id", "ends")
-    windows = texts.join(open_ends, "id").mapInPandas(_windows(window), "hash long, id long, first long").checkpoint()
+    windows = known.join(open_ends, "id").mapInPandas(_windows(window), "hash long, id long, first int")
     sources = windows.groupBy("hash").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
     singles = windows.join(sources.drop("last"), "hash").where("id > source").groupBy("id").agg(F.collect_list("first").alias("singles"))
     found = factors.select("id", "blocks").join(singles, "id", "left")
-    return texts.join(found, "id", "left").mapInPandas(
+    nothing = F.lit(None).cast("array<int>")
+    unknown = texts.where("id IS NULL").select("*", nothing.alias("blocks"), nothing.alias("singles"))
+    return known.join(found, "id", "left").unionByName(unknown).mapInPandas(
         _cut(window), "id long, n_words long, n_removed long, kept string"
     ).withColumnRenamed("id", id_col)
 
