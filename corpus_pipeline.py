@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.llm.bpe import decode_ids, encode_texts
+from shopkeep.llm.columns import unused
 from shopkeep.llm.line_dedup import remove_repeated_lines
 from shopkeep.llm.mixing import mix_sources
 from shopkeep.llm.quality import THRESHOLD, score_quality, train_quality
@@ -22,7 +23,8 @@ from shopkeep.sources.snapshots import new_run_dir
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text scores as well as labelled good ones."""
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, score_col="_score").where(F.col("_score") >= THRESHOLD).select(*docs.columns)
+    score = unused(docs, "score")
+    return score_quality(docs, model, score_col=score).where(F.col(score) >= THRESHOLD).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +42,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix takes it."""
-    mixed = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
-    repeated = docs.join(mixed, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*docs.columns)
+    copies, copy = unused(docs, "copies"), unused(docs, "copy")
+    mixed = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias(copies)).where(F.col(copies) > 0)
+    return docs.join(mixed, "doc_id").withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), new_run_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        out = stage(spark, docs, sf_dir)
+        out.write.parquet(path)
+        docs = spark.read.schema(out.schema).parquet(path)
     return docs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,3 +20,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The words of a text, cut at ASCII white space; none for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until `df` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -157,7 +157,7 @@ def remove_repeated_passages(
     blocks = texts.where("id IS NOT NULL").mapInPandas(_blocks(window), "anchor long, around long, id long, at int")
     folder = new_run_dir(spark, "passages")  # columns of numbers, a third of what a checkpoint takes
     blocks.write.parquet(folder)
-    blocks = spark.read.parquet(folder)
+    blocks = spark.read.schema(blocks.schema).parquet(folder)
     index = (
         blocks.groupBy("anchor")
         .agg(F.min("id").alias("source"), F.max("id").alias("last"), (F.min("around") == F.max("around")).alias("alike"))
