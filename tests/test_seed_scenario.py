@@ -1,6 +1,7 @@
-"""A small shop worked through by hand: three customers (one blocked), four addresses, a
-two-level category tree, ten products, two baskets and three catalogue edits. Every name and
-id here is made up for the test."""
+"""A small bicycle shop worked through by hand. Every name, price and id is made up for the test.
+
+It has a customer without orders, a blocked one, a basket with an unknown product, two products of
+the same name, a product below cost, a replayed edit and an edit that changes nothing."""
 
 from __future__ import annotations
 
@@ -12,106 +13,90 @@ import pytest
 from shopkeep.operators import addresses, changes, intake, reports, tree
 from shopkeep.sources.schema import SCHEMAS
 
-T0 = dt.datetime(2024, 5, 1, 9, 0, 0)
-
-
-def frame(spark, table, rows):
-    return spark.createDataFrame(rows, SCHEMAS[table])
+MORNING = dt.datetime(2023, 11, 20, 7, 45)
+NOON, EVENING = MORNING.replace(hour=12), MORNING.replace(hour=19)
+
+
+def line(product_id, quantity, characteristic_id):
+    return dict(product_id=product_id, quantity=quantity, characteristic_id=characteristic_id)
+
+
+TABLES = {
+    "customers": [
+        (11, MORNING, "Ida", "Quill", "ida@bikes.test", False), (12, None, "Omar", None, "omar@bikes.test", None),
+        (13, NOON, "Wren", "Pike", "wren@bikes.test", False), (14, NOON, "Lux", "Moor", "lux@bikes.test", True),
+    ],
+    # Ida's second address takes over, is delivered twice, and her first one is edited later.
+    "address_changes": [
+        (70, MORNING, 101, 11, "Canal 8", None, "Delfport", "Arkland", "A1", True),
+        (71, NOON, 102, 11, "Mill 3", "rear", "Delfport", "Arkland", "A2", True),
+        (71, NOON, 102, 11, "Mill 3", "rear", "Delfport", "Arkland", "A2", True),
+        (72, EVENING, 103, 13, "Quay 40", None, "Ostmouth", "Arkland", "B7", False),
+    ],
+    "categories": [(500, "Cycling", None), (510, "Parts", 500), (511, "Bells", 510), (512, "Brass bells", 511), (520, "Lights", 500)],
+    "characteristics": [(31, "Finish", "Matt"), (32, "Finish", "Polished")],
+    "products": [
+        (72, "Bell", D("2.10"), D("4.99"), 512), (73, "Lamp", D("11.00"), D("10.50"), 520),
+        (74, "Bell", D("2.60"), D("5.49"), 511), (75, "Pump", D("7.25"), D("12.40"), 510),
+    ],
+    "baskets": [
+        (901, 11, NOON, [line(72, 3, 31), line(74, 1, 32), line(73, 2, 31)]),
+        (902, 13, NOON, [line(74, 5, 32), line(72, 1, 31)]),
+        (903, 14, NOON, [line(75, 1, 31)]),  # blocked customer
+        (905, 11, EVENING, [line(75, 1, 31), line(99, 1, 31)]),  # unknown product
+    ],
+    "product_updates": [
+        (5, MORNING, 73, None, None, D("13.00")), (5, MORNING, 73, None, None, D("13.00")), (6, NOON, 73, "Head lamp", None, None),
+        (7, EVENING, 73, None, D("9.50"), D("13.00")), (8, EVENING, 72, None, None, D("4.99")),
+    ],
+}
 
 
 @pytest.fixture(scope="module")
 def shop(spark):
-    customers = frame(
-        spark,
-        "customers",
-        [
-            (1, T0, "Ann", "Test", "ann@example.test", False),
-            (2, T0, "Bob", "Test", "bob@example.test", False),
-            (3, T0, "Cy", "Test", "cy@example.test", True),
-        ],
-    )
-    address_changes = frame(
-        spark,
-        "address_changes",
-        [
-            (1, T0, 1, 1, "1 First St", None, "Lakeside", "Nowhere", "0001", True),
-            (2, T0, 2, 1, "2 Second St", None, "Lakeside", "Nowhere", "0002", True),
-            (3, T0, 3, 2, "3 Third St", None, "Hillview", "Nowhere", "0003", False),
-            (4, T0, 4, 3, "4 Fourth St", None, "Hillview", "Nowhere", "0004", True),
-        ],
-    )
-    parents = {1: None, 2: 1, 3: 1, 4: 1, 5: None, 6: 5, 7: 5, 8: 5, 9: None, 10: 9, 11: 9}
-    categories = frame(spark, "categories", [(c, f"Category {c}", p) for c, p in parents.items()])
-    characteristics = frame(spark, "characteristics", [(i, "Color", f"Shade {i}") for i in range(1, 6)])
-    costs = [10, 5, 8, 12, 15, 20, 30, 35, 40, 50]
-    products = frame(
-        spark,
-        "products",
-        [(i, f"Product {i}", D(c), D(c + 10), [1, 2, 3][(i - 1) % 3]) for i, c in enumerate(costs, start=1)],
-    )
-    baskets = frame(
-        spark,
-        "baskets",
-        [
-            (1, 1, T0, [dict(product_id=1, quantity=2, characteristic_id=1)]),
-            (2, 2, T0, [dict(product_id=1, quantity=2, characteristic_id=2), dict(product_id=2, quantity=1, characteristic_id=3)]),
-        ],
-    )
-    outcomes = intake.request_outcomes(baskets, customers, products, characteristics)
-    orders = intake.place_orders(outcomes).select("order_id", "customer_id", "order_date", "order_status")
-    lines = intake.placed_order_lines(outcomes).select("order_id", "product_id", "quantity")
-    t = [T0 + dt.timedelta(hours=h) for h in (1, 2, 3)]
-    updates = frame(
-        spark,
-        "product_updates",
-        [
-            (1, t[0], 1, None, None, D("500.00")),
-            (2, t[1], 1, None, D("200.00"), None),
-            (3, t[2], 1, "Renamed Product", None, None),
-        ],
-    )
-    return dict(
-        customers=customers, address_changes=address_changes, categories=categories, products=products,
-        characteristics=characteristics, outcomes=outcomes, orders=orders, lines=lines, updates=updates, t=t,
-    )
-
-
-def test_primary_addresses(shop):
-    book = addresses.address_book(shop["address_changes"]).filter("is_primary").collect()
-    assert sorted(r.address_id for r in book) == [2, 4]
-
-
-def test_orders_lines_and_variants(spark, shop):
-    assert sorted(r.reason_code is None for r in shop["outcomes"].collect()) == [True, True]
-    orders = shop["orders"].collect()
-    assert len(orders) == 2 and {r.order_status for r in orders} == {"Received"}
-    assert shop["lines"].count() == 3
-    empty = spark.createDataFrame([], SCHEMAS["product_characteristics"])
-    pairs = sorted(tuple(r) for r in intake.register_characteristics(shop["outcomes"], empty).collect())
-    assert pairs == [(1, 1), (1, 2), (2, 3)]
-
-
-def test_catalogue_and_price_history(shop):
-    catalog = changes.apply_product_updates(shop["products"], shop["updates"]).filter("product_id = 1").first()
-    assert (catalog.shipping_price, catalog.selling_price, catalog.product_name) == (D("200.00"), D("500.00"), "Renamed Product")
-    images = changes.product_change_images(shop["products"], shop["updates"])
-    history = sorted(tuple(r) for r in changes.capture_price_history(images).select("product_id", "price_date", "shipping_price", "selling_price").collect())
-    t = shop["t"]
-    assert history == [(1, t[0], D("10.00"), D("20.00")), (1, t[1], D("10.00"), D("500.00"))]
-
-
-def test_sales_reports(shop):
+    shop = {name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in TABLES.items()}
+    outcomes = intake.request_outcomes(shop["baskets"], shop["customers"], shop["products"], shop["characteristics"])
+    shop["outcomes"] = outcomes
+    shop["orders"] = intake.place_orders(outcomes).select("order_id", "customer_id", "order_date", "order_status")
+    shop["lines"] = intake.placed_order_lines(outcomes).select("order_id", "product_id", "quantity")
+    return shop
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_the_last_primary_address_holds(shop):
+    book = addresses.address_book(shop["address_changes"])
+    assert [r.address_id for r in book.filter("is_primary").collect()] == [102]
+    assert book.count() == 3
+
+
+def test_baskets_are_taken_whole_or_not_at_all(spark, shop):
+    assert rows(shop["outcomes"].filter("reason_code IS NULL").select("request_id")) == [(901,), (902,)]
+    assert rows(shop["orders"].select("customer_id", "order_status")) == [(11, "Received"), (13, "Received")]
+    assert rows(shop["lines"].select("product_id", "quantity")) == [(72, 1), (72, 3), (73, 2), (74, 1), (74, 5)]
+    known = spark.createDataFrame([(74, 32)], SCHEMAS["product_characteristics"])
+    assert rows(intake.register_characteristics(shop["outcomes"], known)) == [(72, 31), (73, 31)]
+
+
+def test_only_changed_prices_enter_the_history(shop):
+    lamp = changes.apply_product_updates(shop["products"], shop["product_updates"]).filter("product_id = 73").first()
+    assert (lamp.product_name, lamp.shipping_price, lamp.selling_price) == ("Head lamp", D("9.50"), D("13.00"))
+    images = changes.product_change_images(shop["products"], shop["product_updates"])
+    history = changes.capture_price_history(images).select("product_id", "price_date", "shipping_price", "selling_price")
+    assert rows(history) == [(73, MORNING, D("11.00"), D("10.50")), (73, EVENING, D("11.00"), D("13.00"))]
+
+
+def test_reports(shop):
     products, lines = shop["products"], shop["lines"]
-    assert [tuple(r) for r in reports.best_sellers(products, lines).collect()] == [("Product 1", 4), ("Product 2", 1)]
-    assert sorted(tuple(r) for r in reports.product_line_counts(lines).collect()) == [(1, 2), (2, 1)]
-    assert [tuple(r) for r in reports.product_self_pair_count(products, lines, 1).collect()] == [("Product 1", "Product 1", 2)]
-    together = [tuple(r) for r in reports.bought_together(products, lines, 1).collect()]
-    assert together == [(1, "Product 1", 2, "Product 2", 1)]
-    active = sorted(r.customer_id for r in reports.active_customers(shop["customers"], shop["orders"]).collect())
-    assert active == [1, 2]
+    assert [tuple(r) for r in reports.best_sellers(products, lines).collect()] == [("Bell", 10), ("Lamp", 2)]
+    assert rows(reports.product_line_counts(lines)) == [(72, 2), (73, 1), (74, 2)]
+    assert rows(reports.product_self_pair_count(products, lines, 72)) == [("Bell", "Bell", 2)]
+    assert rows(reports.bought_together(products, lines, 72)) == [(72, "Bell", 73, "Lamp", 1), (72, "Bell", 74, "Bell", 2)]
+    assert rows(reports.active_customers(shop["customers"], shop["orders"]).select("customer_id")) == [(11,), (13,)]
 
 
 def test_category_closure(shop):
-    closure = tree.category_closure(shop["categories"]).collect()
-    assert len(closure) == 19
-    assert sorted(r.depth for r in closure).count(0) == 11
+    depths = sorted(r.depth for r in tree.category_closure(shop["categories"]).collect())
+    assert depths == [0] * 5 + [1] * 4 + [2] * 2 + [3]
