@@ -127,14 +127,12 @@ class ShopTables:
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None):
-    """A streaming read of one shop table: every Parquet file in `source_dir` whose name is
-    `<name>.parquet` or `<name>-*.parquet`, under the declared schema."""
+    """A streaming read of one shop table under the declared schema: everything in `source_dir`
+    named `<name>.parquet` or `<name>-*.parquet`, be it a file or a folder of part files."""
     from shopkeep.functions.shipping import ship_package
 
     ship_package(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
