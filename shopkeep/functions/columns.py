@@ -68,3 +68,10 @@ def month_start(c: str | Column) -> Column:
 
 def money_sum(c: Column) -> Column:
     return F.sum(c).cast("decimal(38,2)")
+
+
+def in_years(time: str, first: int, last: int | None = None) -> Column:
+    """Whether a time without zone lies in the years `first` to `last` (default: the same), as a
+    range that scans can use to skip data."""
+    start, end = (F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz") for year in (first, (last or first) + 1))
+    return (F.col(time) >= start) & (F.col(time) < end)

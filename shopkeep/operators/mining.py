@@ -172,18 +172,13 @@ def association_rules(
     """Rules 'orders holding A also hold B' for single products A != B with at least
     max(floor, relative x N) shared orders and confidence n_ab / n_a >= min_confidence."""
     model, n, threshold = _fp_growth(order_lines, relative, floor, min_confidence)
-    singles = model.freqItemsets.filter(F.size("items") == 1).select(
-        F.col("items")[0].alias("product_id"), F.col("freq").alias("n")
-    )
-    pairs = model.freqItemsets.filter(F.size("items") == 2).select(
-        F.array_sort("items").alias("_pair"), F.col("freq").alias("pair_orders")
-    )
-    rules = model.associationRules.filter((F.size("antecedent") == 1) & (F.size("consequent") == 1)).select(
-        F.col("antecedent")[0].alias("antecedent"), F.col("consequent")[0].alias("consequent")
-    )
+    work_root(order_lines.sparkSession)
+    found = model.freqItemsets.filter(F.size("items") <= 2).checkpoint()  # mined once, read three times
+    singles = found.filter(F.size("items") == 1).select(F.col("items")[0].alias("product_id"), F.col("freq").alias("n"))
+    both = F.array(F.struct(F.col("items")[0].alias("a"), F.col("items")[1].alias("b")), F.struct(F.col("items")[1].alias("a"), F.col("items")[0].alias("b")))
+    pairs = found.filter(F.size("items") == 2).select(F.explode(both).alias("p"), F.col("freq").alias("pair_orders"))
     joined = (
-        rules.withColumn("_pair", F.array_sort(F.array("antecedent", "consequent")))
-        .join(pairs, "_pair")
+        pairs.select(F.col("p.a").alias("antecedent"), F.col("p.b").alias("consequent"), "pair_orders")
         .join(singles.withColumnRenamed("product_id", "antecedent").withColumnRenamed("n", "n_a"), "antecedent")
         .join(singles.withColumnRenamed("product_id", "consequent").withColumnRenamed("n", "n_b"), "consequent")
         .filter(F.col("pair_orders") >= threshold)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopkeep.functions.columns import (
+    in_years,
     is_approved,
     money_sum,
     month_start,
@@ -534,7 +535,7 @@ def cumulative_daily_revenue(
     """Revenue per calendar day of `year` (every day, 0 when none) and its running total.
 
     The running total is a window over the year's days only (at most 366 rows)."""
-    in_year = orders.filter(F.year("order_date") == F.lit(year)).select("order_id", F.to_date("order_date").alias("day"))
+    in_year = orders.filter(in_years("order_date", year)).select("order_id", F.to_date("order_date").alias("day"))
     daily = (
         priced_lines(order_lines, products)
         .join(in_year, "order_id")
@@ -594,7 +595,7 @@ def monthly_units_pivot(
     orders: DataFrame, order_lines: DataFrame, products: DataFrame, category_roots: DataFrame, year: int = 2024
 ) -> DataFrame:
     """Units per root category, one column per month of `year` (m01 ... m12)."""
-    dated = orders.filter(F.year("order_date") == F.lit(year)).select(
+    dated = orders.filter(in_years("order_date", year)).select(
         "order_id", F.month("order_date").alias("m")
     )
     per_product = order_lines.join(dated, "order_id").groupBy("product_id", "m").agg(F.sum("quantity").alias("units"))

@@ -182,10 +182,10 @@ def products_below_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_profit_asof(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
     from pyspark.sql import functions as F
 
-    from shopkeep.functions.columns import is_approved, money_sum, month_start
+    from shopkeep.functions.columns import in_years, is_approved, money_sum, month_start
 
     t = _t(spark, tables_dir)
-    approved = t.shop_orders.filter(is_approved() & (F.year("order_date") == F.lit(year))).select(
+    approved = t.shop_orders.filter(is_approved() & in_years("order_date", year)).select(
         "order_id", "order_date"
     )
     counted = (

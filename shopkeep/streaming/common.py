@@ -62,18 +62,6 @@ def latest(df: DataFrame, keys: Sequence[str], version: str = "version") -> Data
     return df.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("_r")).select(*keys, "_r.*")
 
 
-def sum_series(batches, columns: Sequence[str]) -> dict:
-    """Sums of some integer columns over an iterator of pandas batches."""
-    totals = {c: 0 for c in columns}
-    rows = 0
-    for pdf in batches:
-        rows += len(pdf)
-        for c in columns:
-            totals[c] += int(pdf[c].fillna(0).sum())
-    totals["_rows"] = rows
-    return totals
-
-
 # Running totals as partial sums: every micro-batch partition sums its rows per key
 # (vectorized, map-side) and appends one row per key to the sink; the view adds the partial
 # rows up. Sums combine in any order, so no per-key state is needed, a hot key costs one row
