@@ -75,3 +75,18 @@ def in_years(time: str, first: int, last: int | None = None) -> Column:
     range that scans can use to skip data."""
     start, end = (F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz") for year in (first, (last or first) + 1))
     return (F.col(time) >= start) & (F.col(time) < end)
+
+
+def wall_micros(time: str | Column) -> Column:
+    """Microseconds from 1970 to a time without zone, as its clock shows it. Casts and
+    `timestampdiff` would go through the session's time zone, which skips an hour in spring."""
+    t = col(time)
+    minutes = F.hour(t).cast("long") * 60 + F.minute(t)
+    seconds = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return F.unix_date(F.to_date(t)).cast("long") * 86_400_000_000 + minutes * 60_000_000 + seconds
+
+
+def wall_time(micros: str | Column) -> Column:
+    """The time without zone that `wall_micros` gives `micros` for."""
+    seconds = (col(micros).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -22,6 +22,7 @@ from shopkeep.sources.schema import MONEY
 VALUE_COLUMNS = ("product_name", "shipping_price", "selling_price")
 PRICE_COLUMNS = ("shipping_price", "selling_price")
 NAME_WIDTH = 50
+CATALOGUE_SEQ = -(2**63)  # sorts the catalogue's own values before every change
 
 
 def dedupe_changes(updates: DataFrame, key: str = "change_seq") -> DataFrame:
@@ -54,51 +55,39 @@ def detect_late_changes(updates: DataFrame, key: str = "product_id") -> DataFram
     )
 
 
-def _with_base(products: DataFrame, changes: DataFrame) -> DataFrame:
-    base = products.select(
-        "product_id",
-        F.col("product_name").alias("base_name"),
-        F.col("shipping_price").alias("base_shipping_price"),
-        F.col("selling_price").alias("base_selling_price"),
-        F.lit(True).alias("_known"),
-    )
-    return changes.join(base, "product_id", "left")
-
-
-def _skip_reason(known: Column) -> Column:
-    reasons = F.array(
-        F.when(known.isNull(), F.lit("unknown product")),
+def _value_problems() -> list[Column]:
+    return [
         F.when(F.length("product_name") > NAME_WIDTH, F.lit("product_name longer than 50")),
         F.when(~fits_money("shipping_price"), F.lit("shipping_price outside decimal(10,2)")),
         F.when(~fits_money("selling_price"), F.lit("selling_price outside decimal(10,2)")),
-    )
-    return F.array_join(F.filter(reasons, lambda r: r.isNotNull()), "; ")
+    ]
 
 
-def classify_changes(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """Deduplicated changes with the product's current row (`base_*`) and `skip_reason`
-    (empty for a change that applies)."""
-    changes = dedupe_changes(updates)
-    return _with_base(products, changes).withColumn("skip_reason", _skip_reason(F.col("_known")))
+def skip_reason(known: Column) -> Column:
+    """Why a change does not apply, empty when it does; `known` is NULL for unknown products."""
+    reasons = F.array(F.when(known.isNull(), F.lit("unknown product")), *_value_problems())
+    return F.array_join(F.filter(reasons, lambda r: r.isNotNull()), "; ")
 
 
-def applicable_changes(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """Changes that apply, prices narrowed to DECIMAL(10,2), with the product's base row."""
+def valid_settings(updates: DataFrame) -> DataFrame:
+    """Changes whose values fit the catalogue, prices narrowed to DECIMAL(10,2). A plain filter:
+    replays and unknown products are still in."""
     return (
-        classify_changes(products, updates)
-        .filter(F.col("skip_reason") == "")
+        updates.filter(F.coalesce(*_value_problems()).isNull())
         .withColumn("shipping_price", F.col("shipping_price").cast(MONEY))
         .withColumn("selling_price", F.col("selling_price").cast(MONEY))
-        .drop("skip_reason", "_known")
     )
 
 
 def skipped_changes(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """Changes that do not apply, as delivered, with the reason."""
+    """Changes that do not apply, as delivered (replays once), with the reason."""
+    known = products.select("product_id", F.lit(True).alias("_known"))
     return (
-        classify_changes(products, updates)
-        .filter(F.col("skip_reason") != "")
-        .select(*updates.columns, F.col("skip_reason").alias("reason"))
+        dedupe_changes(updates)
+        .join(known, "product_id", "left")
+        .withColumn("reason", skip_reason(F.col("_known")))
+        .filter(F.col("reason") != "")
+        .select(*updates.columns, "reason")
     )
 
 
@@ -126,37 +115,42 @@ def apply_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def apply_product_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply the change feed to the catalogue (invalid changes skipped, replays once)."""
-    return apply_changes(products, applicable_changes(products, updates))
+    """Apply the change feed to the catalogue (invalid changes skipped, replays once).
+
+    The feed is cut down to one row per product before it meets the catalogue. Replays can't
+    alter a latest setting, and settings of unknown products find no row to join."""
+    return apply_changes(products, valid_settings(updates))
 
 
 def catalog_as_of(products: DataFrame, updates: DataFrame, as_of) -> DataFrame:
     """The catalogue as it stood at `as_of`: only changes made at or before it apply."""
-    changes = applicable_changes(products, updates).filter(F.col("changed_at") <= F.lit(as_of))
-    return apply_changes(products, changes)
+    return apply_product_updates(products, updates.filter(F.col("changed_at") <= F.lit(as_of)))
 
 
 def product_change_images(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """Before and after image of the product row for every applied change."""
-    changes = applicable_changes(products, updates).withColumn("_blk", seq_block("change_seq"))
+    """Before and after image of the product row for every applied change.
+
+    The catalogue's own rows enter the feed as the first setting of every column, so the running
+    scan carries them along and no join gathers all changes of a product in one place."""
+    start = products.select(
+        "product_id", F.lit(CATALOGUE_SEQ).alias("change_seq"), *VALUE_COLUMNS, F.lit(True).alias("_known")
+    )
+    feed = dedupe_changes(valid_settings(updates)).unionByName(start, allowMissingColumns=True)
     scanned = running_latest(
-        changes,
+        feed.withColumn("_blk", seq_block("change_seq")),
         keys=["product_id"],
         order=["change_seq"],
         seq="change_seq",
-        values=list(VALUE_COLUMNS),
+        values=[*VALUE_COLUMNS, "_known"],
         block="_blk",
     )
-    base = {"product_name": "base_name", "shipping_price": "base_shipping_price", "selling_price": "base_selling_price"}
     short = {"product_name": "name", "shipping_price": "shipping_price", "selling_price": "selling_price"}
-    cols = ["change_seq", "changed_at", "product_id"]
-    out = scanned
-    for c in VALUE_COLUMNS:
-        out = out.withColumn(f"old_{short[c]}", F.coalesce(f"before_{c}", base[c])).withColumn(
-            f"new_{short[c]}", F.coalesce(f"through_{c}", base[c])
-        )
-        cols += [f"old_{short[c]}", f"new_{short[c]}"]
-    return out.select(*cols)
+    return scanned.filter("before__known").select(
+        "change_seq",
+        "changed_at",
+        "product_id",
+        *[F.col(f"{when}_{c}").alias(f"{age}_{short[c]}") for c in VALUE_COLUMNS for when, age in (("before", "old"), ("through", "new"))],
+    )
 
 
 def alters_price(images: DataFrame) -> Column:

@@ -20,6 +20,7 @@ from shopkeep.functions.columns import (
     month_start,
     status_key,
     text_key,
+    wall_micros,
 )
 from shopkeep.functions.scans import dense_index
 
@@ -207,7 +208,7 @@ DAY_US = 86_400_000_000.0
 
 
 def _micros_between(start: str, end: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+    return wall_micros(end) - wall_micros(start)
 
 
 def customer_order_intervals(orders: DataFrame) -> DataFrame:

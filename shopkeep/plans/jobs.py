@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.operators import addresses, changes, integrity, intake, reports
 from shopkeep.sources.schema import REPLAY_KEYS, SCHEMAS, SET_TABLES, TABLES
-from shopkeep.sources.snapshots import publish, read_published, work_root
+from shopkeep.sources.snapshots import committed_attempt, publish, read_published, work_root
 from shopkeep.sources.tables import ShopTables
 
 
@@ -71,21 +71,35 @@ def refresh_address_book(spark: SparkSession, address_changes: DataFrame, out_di
 
 
 def refresh_catalog(spark: SparkSession, products: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
-    """Apply the product change feed: publish the new catalogue, the price history rows the
-    changes imply and the skipped changes with their reasons, together."""
-    images = changes.product_change_images(products, updates)
+    """Apply the product change feed: publish the new catalogue, the price history and the skipped
+    changes with their reasons, together. The history keeps the rows of earlier refreshes into the
+    same folder and adds those of changes it does not hold yet."""
+    history = changes.capture_price_history(changes.product_change_images(products, updates))
+    if committed_attempt(spark, out_dir) is not None:
+        earlier = read_published(spark, out_dir, "price_history", schema=history.schema)
+        history = earlier.unionByName(history.join(earlier.select("change_seq"), "change_seq", "left_anti"))
     publish(
         spark,
         out_dir,
         {
             "catalog": changes.apply_product_updates(products, updates),
-            "price_history": changes.capture_price_history(images),
+            "price_history": history,
             "skipped_changes": changes.skipped_changes(products, updates),
         },
     )
     return read_published(spark, out_dir, "catalog")
 
 
+def place_orders(spark: SparkSession, outcomes: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the order headers of accepted requests together with their lines (one per basket
+    line); returns the headers."""
+    work_root(spark)
+    outcomes = outcomes.checkpoint(eager=True)
+    headers = intake.place_orders(outcomes)
+    publish(spark, out_dir, {"orders": headers, "order_lines": intake.placed_order_lines(outcomes)})
+    return read_published(spark, out_dir, "orders", schema=headers.schema)
+
+
 def take_orders(
     spark: SparkSession,
     baskets: DataFrame,
@@ -96,7 +110,8 @@ def take_orders(
     out_dir: str,
 ) -> DataFrame:
     """Order intake: publish orders, order lines, newly registered variants, rejections and the
-    per-request outcomes as one snapshot. A rerun into the same folder writes nothing twice."""
+    per-request outcomes as one snapshot. A rerun into the same folder replaces what readers see, so
+    no order is there twice."""
     work_root(spark)
     outcomes = intake.request_outcomes(baskets, customers, products, characteristics).checkpoint(eager=True)
     publish(

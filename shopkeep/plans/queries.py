@@ -153,7 +153,8 @@ def price_trend(
     spark: SparkSession, tables_dir: str, product_id: int = 7, as_of: str = "2024-12-31 00:00:00", days: int = 30
 ) -> DataFrame:
     t = _t(spark, tables_dir)
-    history = changes.capture_price_history(changes.product_change_images(t.products, t.product_updates))
+    product, updates = (df.filter(df.product_id == product_id) for df in (t.products, t.product_updates))
+    history = changes.capture_price_history(changes.product_change_images(product, updates))
     return changes.price_trend(history, product_id, as_of, days)
 
 
@@ -193,8 +194,7 @@ def period_profit_asof(spark: SparkSession, tables_dir: str, year: int = 2024) -
         .groupBy("product_id", "order_date")
         .agg(F.sum("quantity").alias("units"))
     )
-    applied = changes.applicable_changes(t.products, t.product_updates)
-    priced = changes.prices_in_force(t.products, applied, counted, "order_date")
+    priced = changes.prices_in_force(t.products, changes.valid_settings(t.product_updates), counted, "order_date")
     margin = F.col("selling_price_then") - F.col("shipping_price_then")
     return priced.groupBy(month_start("order_date").alias("month")).agg(
         money_sum(F.col("units") * margin).alias("profit")
@@ -218,8 +218,8 @@ def reject_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intake.reject_orders(_outcomes(spark, tables_dir))
 
 
-def place_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intake.place_orders(_outcomes(spark, tables_dir))
+def place_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return jobs.place_orders(spark, _outcomes(spark, tables_dir), _out(spark, "placed_orders", out_dir))
 
 
 def register_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,7 +461,7 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return modeling.product_recommendations(t.shop_orders, t.order_lines, t.products)
+    return modeling.product_recommendations(t.customers, t.shop_orders, t.order_lines, t.products)
 
 
 def category_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

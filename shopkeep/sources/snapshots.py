@@ -1,9 +1,9 @@
-"""Snapshot folders: write-once outputs that readers see whole or not at all.
+"""Snapshot folders: outputs that readers see whole or not at all.
 
-Parquet has no multi-file or multi-table commit, so every output goes to a folder that did not
-exist before, and a small marker written after all data files exist declares it complete.
-Readers refuse a folder whose marker is missing. Nothing is ever overwritten or deleted; a
-retried job writes a new attempt folder and the marker names the attempt that won.
+Parquet has no multi-file or multi-table commit, so every output goes to an attempt folder that did
+not exist before, and a small marker written after all data files exist declares it complete.
+Readers take the attempt that was committed last and refuse a folder without a marker. Nothing is
+ever overwritten or deleted, so whoever still reads an earlier attempt is not disturbed.
 """
 
 from __future__ import annotations
@@ -12,11 +12,16 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_COMMITTED"
 _MARKER_SCHEMA = T.StructType(
-    [T.StructField("attempt", T.StringType()), T.StructField("tables", T.ArrayType(T.StringType()))]
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("tables", T.ArrayType(T.StringType())),
+    ]
 )
 
 
@@ -54,23 +59,26 @@ def _marker_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/{MARKER}"
 
 
-def committed_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The attempt folder named by the commit marker, or None when there is no marker."""
+def _last_commit(spark: SparkSession, folder: str) -> tuple[int, str | None]:
     try:
-        rows = spark.read.schema(_MARKER_SCHEMA).json(_marker_path(folder)).take(1)
+        commits = spark.read.schema(_MARKER_SCHEMA).json(_marker_path(folder))
     except AnalysisException:
-        return None
-    return rows[0]["attempt"] if rows else None
+        return 0, None
+    rows = commits.orderBy(F.desc("version"), F.desc("attempt")).take(1)
+    return (rows[0]["version"], rows[0]["attempt"]) if rows else (0, None)
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt folder that was committed last, or None when there is none."""
+    return _last_commit(spark, folder)[1]
 
 
 def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame], **options) -> str:
     """Write several DataFrames as one all-or-nothing snapshot under `folder`.
 
-    If the folder already holds a committed snapshot (a rerun after success), nothing is written
-    again. Otherwise each table goes to `folder/<attempt>/<name>` and the marker is written last,
-    so a stop part-way leaves an attempt no reader will ever look at."""
-    if committed_attempt(spark, folder) is not None:
-        return folder
+    Each table goes to `folder/<attempt>/<name>` and the marker is written last, so a stop part-way
+    leaves an attempt no reader will ever look at. Publishing again to the same folder commits a new
+    attempt from the tables given now, which readers see from then on."""
     attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     partition_by = options.get("partition_by", {})
     for name, df in tables.items():
@@ -81,8 +89,9 @@ def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame], **op
         for key, value in options.get("writer_options", {}).get(name, {}).items():
             writer = writer.option(key, value)
         writer.format(fmt).save(f"{folder}/{attempt}/{name}")
-    marker = spark.createDataFrame([(attempt, sorted(tables))], _MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").json(_marker_path(folder))
+    version = _last_commit(spark, folder)[0] + 1
+    marker = spark.createDataFrame([(version, attempt, sorted(tables))], _MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("append").json(_marker_path(folder))
     return folder
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import datetime
+import re
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from pyspark.sql import types as T
 from shopkeep.sources.schema import DEFAULTS, IDENTITY, NOW, SCHEMAS
 
 
+_PART_FILE = re.compile(r"/part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$")
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
@@ -58,16 +63,32 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _one_file_per_write(files: Iterable[str]) -> list[str]:
+    """One file of every Spark write (its part files share a write id in their names and one
+    schema), and every file that something else wrote."""
+    kept = {}
+    for path in files:
+        part = _PART_FILE.search(path)
+        kept.setdefault((path[: part.start()], part.group(1)) if part else path, path)
+    return list(kept.values())
+
+
 def scan_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw shop table with its declared column names, types and order.
 
-    The stored schema is compared with the declaration first (a footer read, no data scan),
-    so a missing column or a column of another type fails the read instead of yielding NULLs
-    or silently widened values. Rows come back unchanged: no filtering, trimming or dedupe.
+    The stored schemas are compared with the declaration first (footer reads, no data scan), for a
+    folder those of every write that added files to it. So a missing column or a column of another
+    type fails the read instead of yielding NULLs or silently widened values. Rows come back
+    unchanged: no filtering, trimming or dedupe.
     """
     declared = SCHEMAS[name]
     df = spark.read.parquet(table_path(tables_dir, name))
     check_schema(name, df.schema, declared)
+    files = _one_file_per_write(df.inputFiles())
+    if len(files) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            for schema in pool.map(lambda path: spark.read.parquet(unquote(path)).schema, files):
+                check_schema(name, schema, declared)
     return df.select(*[f.name for f in declared.fields])
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopkeep.functions.columns import canonical_status, fits_money
+from shopkeep.functions.columns import canonical_status, wall_micros, wall_time
 from shopkeep.operators import changes, intake
 from shopkeep.sources.schema import FEED_MONEY, MONEY, SCHEMAS
-from shopkeep.sources.snapshots import publish, read_published
+from shopkeep.sources.snapshots import publish
 from shopkeep.sources.tables import read_stream
 from shopkeep.streaming.common import (
     NO_TIMEOUT,
@@ -32,6 +32,7 @@ from shopkeep.streaming.common import (
 )
 
 SESSION_GAP_US = 30 * 60 * 1_000_000
+HOUR_US = 3_600_000_000
 
 
 def _paths(state_dir: str, name: str) -> tuple[str, str]:
@@ -81,7 +82,7 @@ def stream_hourly_requests(spark: SparkSession, source_dir: str, state_dir: str,
         .dropDuplicates(["request_id"])
         .select(
             "request_id",
-            F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("hour_start"),
+            wall_time(F.floor(wall_micros("requested_at") / HOUR_US) * HOUR_US).alias("hour_start"),
             F.lit(1).cast("long").alias("requests"),
             F.size("lines").cast("long").alias("lines"),
             _units_of_lines().alias("units"),
@@ -202,7 +203,7 @@ def stream_request_sessions(spark: SparkSession, source_dir: str, state_dir: str
         .select(
             "customer_id",
             "request_id",
-            F.unix_micros(F.col("requested_at").cast("timestamp")).alias("t_us"),
+            wall_micros("requested_at").alias("t_us"),
             _units_of_lines().alias("units"),
         )
     )
@@ -229,8 +230,8 @@ def sessions_view(spark: SparkSession, sink: str) -> DataFrame:
     current = streamed.unionByName(intake.request_sessions(landed, SESSION_GAP_US).select(*cols))
     return current.select(
         "customer_id",
-        F.timestamp_micros("start_us").cast("timestamp_ntz").alias("session_start"),
-        F.timestamp_micros("last_us").cast("timestamp_ntz").alias("last_request_at"),
+        wall_time("start_us").alias("session_start"),
+        wall_time("last_us").alias("last_request_at"),
         "requests",
         "units",
     )
@@ -246,7 +247,7 @@ def stream_best_sellers(
     identical lines all count)."""
     lines = (
         read_stream(spark, source_dir, "order_lines", max_files)
-        .join(products.select("product_id"), "product_id", "left_semi")
+        .filter(F.col("product_id").isNotNull())
         .select(
             "order_id",
             "product_id",
@@ -268,10 +269,9 @@ def stream_active_customers(
     spark: SparkSession, source_dir: str, customers: DataFrame, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Unblocked customers with at least one order and their running order count."""
-    unblocked = customers.filter(F.col("is_blocked") == F.lit(False)).select("customer_id")
     orders = (
         read_stream(spark, source_dir, "shop_orders", max_files)
-        .join(unblocked, "customer_id", "left_semi")
+        .filter(F.col("customer_id").isNotNull())
         .select("order_id", "customer_id", F.lit(1).cast("long").alias("order_count"))
     )
     counts = partial_sums(orders, ["customer_id"], ["order_count"])
@@ -367,25 +367,12 @@ def address_book_view(spark: SparkSession, sink: str) -> DataFrame:
 def _validated_changes(spark, source_dir, products, max_files):
     base = products.select(
         "product_id",
-        F.col("product_name").alias("base_name"),
         F.col("shipping_price").alias("base_ship"),
         F.col("selling_price").alias("base_sell"),
         F.lit(True).alias("_known"),
     )
     feed = read_stream(spark, source_dir, "product_updates", max_files).join(base, "product_id", "left")
-    reason = F.array_join(
-        F.filter(
-            F.array(
-                F.when(F.col("_known").isNull(), F.lit("unknown product")),
-                F.when(F.length("product_name") > 50, F.lit("product_name longer than 50")),
-                F.when(~fits_money("shipping_price"), F.lit("shipping_price outside decimal(10,2)")),
-                F.when(~fits_money("selling_price"), F.lit("selling_price outside decimal(10,2)")),
-            ),
-            lambda r: r.isNotNull(),
-        ),
-        "; ",
-    )
-    return feed.withColumn("reason", reason)
+    return feed.withColumn("reason", changes.skip_reason(F.col("_known")))
 
 
 CATALOG_VALUES = ["product_name", "shipping_price", "selling_price"]
@@ -399,14 +386,11 @@ def stream_catalog_upsert(
     view keeps the highest over all of them, so a late change never overwrites a newer value
     and replays change nothing. Skipped changes (unknown product, over-long name, price outside
     decimal(10,2)) are written aside with the reason."""
-    feed = _validated_changes(spark, source_dir, products, max_files)
-    valid = feed.filter(F.col("reason") == "").select(
-        "product_id",
-        "change_seq",
-        "product_name",
-        F.col("shipping_price").cast(MONEY).alias("shipping_price"),
-        F.col("selling_price").cast(MONEY).alias("selling_price"),
+    # settings of unknown products find no row in the view, so only the skipped changes need a join
+    valid = changes.valid_settings(read_stream(spark, source_dir, "product_updates", max_files)).filter(
+        F.col("product_id").isNotNull()
     )
+    feed = _validated_changes(spark, source_dir, products, max_files)
     skipped = feed.filter(F.col("reason") != "").select(*SCHEMAS["product_updates"].fieldNames(), "reason")
     settings, schema = partial_latest(valid, "product_id", "change_seq", CATALOG_VALUES)
     sink, ck = _paths(state_dir, "catalog_settings")
@@ -517,7 +501,7 @@ def stream_price_history(
         .select(
             "product_id",
             "change_seq",
-            F.unix_micros(F.col("changed_at").cast("timestamp")).alias("t_us"),
+            wall_micros("changed_at").alias("t_us"),
             F.col("shipping_price").cast(MONEY).alias("shipping_price"),
             F.col("selling_price").cast(MONEY).alias("selling_price"),
             "base_ship",
@@ -538,9 +522,7 @@ def price_history_view(spark: SparkSession, products: DataFrame, sink: str) -> D
     """The history so far: streamed rows of products that never received a late change, and
     for the others the batch capture over their landed changes (skew-safe scans, so a hot
     product with a late change costs no single large task)."""
-    rows = read_sink(spark, sink, _schema(HISTORY_OUT)).withColumn(
-        "price_date", F.timestamp_micros("t_us").cast("timestamp_ntz")
-    )
+    rows = read_sink(spark, sink, _schema(HISTORY_OUT)).withColumn("price_date", wall_time("t_us"))
     late = rows.filter(F.col("kind") == "late").select("product_id").distinct()
     cols = ["change_seq", "product_id", "price_date", "shipping_price", "selling_price"]
     streamed = rows.filter(F.col("kind") == "history").join(late, "product_id", "left_anti").select(*cols)
@@ -652,7 +634,8 @@ def stream_order_intake(
     to one sink, so they commit together or not at all. Seen request ids live in the state of
     a streaming de-duplication, so a replay never creates a second order; the decision itself
     needs no state and runs vectorized per partition after a shuffle by request_id. Returns
-    the outcomes."""
+    the outcomes, and publishes orders, order lines, rejections and newly registered variants as
+    tables of the snapshot folder `<state_dir>/tables`."""
     cust = customers.select("customer_id", F.col("is_blocked").alias("blocked"), F.lit(True).alias("known_customer"))
     prod = products.select("product_id", F.lit(True).alias("known_product"))
     chars = characteristics.select("characteristic_id", F.lit(True).alias("known_characteristic"))
@@ -693,6 +676,7 @@ def stream_order_intake(
     rows = exploded.repartition("request_id").mapInPandas(_decide_requests, _schema(INTAKE_OUT))
     sink, ck = _paths(state_dir, "intake")
     run_to_end(rows, sink, ck)
+    publish(spark, f"{state_dir}/tables", intake_tables(spark, sink, product_characteristics))
     return intake_outcomes_view(spark, sink)
 
 
@@ -721,9 +705,3 @@ def intake_tables(spark: SparkSession, sink: str, product_characteristics: DataF
         .distinct()
         .join(product_characteristics.select("product_id", "characteristic_id"), ["product_id", "characteristic_id"], "left_anti"),
     }
-
-
-def published_intake(spark: SparkSession, sink: str, folder: str, product_characteristics: DataFrame) -> DataFrame:
-    """Publish the intake tables as one snapshot and return its orders."""
-    publish(spark, folder, intake_tables(spark, sink, product_characteristics))
-    return read_published(spark, folder, "orders")

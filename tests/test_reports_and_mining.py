@@ -91,8 +91,9 @@ def test_snapshot_is_read_back_whole_and_refused_without_marker(spark, workdir):
     back = snapshots.write_snapshot(spark, df, f"{workdir}/catalog")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     assert back.schema == df.schema
-    snapshots.publish(spark, f"{workdir}/catalog", {"data": df.limit(1)})  # a rerun writes nothing
-    assert snapshots.read_published(spark, f"{workdir}/catalog", "data").count() == 4
+    snapshots.publish(spark, f"{workdir}/catalog", {"data": df.limit(1)})
+    assert snapshots.read_published(spark, f"{workdir}/catalog", "data").count() == 1  # the newest counts
+    assert back.count() == 4  # earlier readers keep theirs
     with pytest.raises(snapshots.IncompleteSnapshot):
         snapshots.read_published(spark, f"{workdir}/never_written", "data")
 
