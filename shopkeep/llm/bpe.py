@@ -30,7 +30,7 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-SPACE_AFTER_SPACE = re.compile(r"^ |\s ")
+SPACE_AFTER_SPACE = re.compile(r" (?<!\S )")  # or at the start
 SLICE = 1 << 16  # characters split into pieces at a time
 WINDOW = 256  # bytes of a long piece whose tokens are sought at a time, the lookahead aside
 REMEMBERED = 300_000  # words, and pieces of words, whose tokens are kept for the next texts
@@ -83,6 +83,7 @@ class BytePairEncoder:
         keys = np.array([a << 32 | b for a, b in self.rank], np.int64)
         order = np.argsort(keys)
         self.pairs, self.pair_ranks = keys[order], np.array(list(self.rank.values()), np.int64)[order]
+        self.byte_ids, self.merged_ids = np.array(self.of_byte), np.array(self.merged)
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -130,10 +131,10 @@ class BytePairEncoder:
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         columns = np.arange(lengths.max() + 1)
         ids = np.full((len(pieces), len(columns)), -1, np.int64)
-        ids[columns < lengths[:, None]] = np.array(self.of_byte)[np.frombuffer(b"".join(pieces), np.uint8)]
+        ids[columns < lengths[:, None]] = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         ranks = np.full(ids.shape, NONE, np.int64)
         ranks[:, :-1] = self.ranks_of(ids[:, :-1], ids[:, 1:])
-        merged, left = np.array(self.merged), np.arange(len(pieces))
+        left = np.arange(len(pieces))
         out = np.empty_like(ids)
         while len(left):
             at = ranks.argmin(axis=1)
@@ -144,7 +145,7 @@ class BytePairEncoder:
             # everything after the joined pair moves one place to the left
             rows, after = np.arange(len(left)), np.minimum(columns + (columns > at[:, None]), columns[-1])
             ids, ranks = np.take_along_axis(ids, after, 1), np.take_along_axis(ranks, after, 1)
-            ids[rows, at] = merged[best]
+            ids[rows, at] = self.merged_ids[best]
             ranks[rows, at] = self.ranks_of(ids[rows, at], ids[rows, np.minimum(at + 1, columns[-1])])
             before = rows[at > 0], at[at > 0] - 1
             ranks[before] = self.ranks_of(ids[before], ids[before[0], before[1] + 1])
@@ -193,8 +194,8 @@ class BytePairEncoder:
 
     def _finish(self, waiting: list[tuple[list[bytes], tuple[list[str], list[str], bytes]]]) -> None:
         """Learn the tokens of all words that are new, then write out the waiting slices."""
-        words = {w for _, (_, of_slice, _) in waiting for w in of_slice}
-        pieces = {p for _, (of_slice, _, _) in waiting for p in of_slice}
+        words = set().union(*(of_slice for _, (_, of_slice, _) in waiting))
+        pieces = set().union(*(of_slice for _, (of_slice, _, _) in waiting))
         if len(self.words) + len(words) > REMEMBERED:
             self.words.clear()
         new = list(words - self.words.keys())
