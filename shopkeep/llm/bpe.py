@@ -14,7 +14,9 @@ import json
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count, filterfalse, islice
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,8 @@ PIECES = regex.compile(
 SPACE_AFTER_SPACE = re.compile(r" (?<!\S )")  # or at the start
 SLICE = 1 << 16  # characters split into pieces at a time
 WINDOW = 256  # bytes of a long piece whose tokens are sought at a time, the lookahead aside
-REMEMBERED = 300_000  # words, and pieces of words, whose tokens are kept for the next texts
+REMEMBERED = 400_000  # words, and pieces of words, whose tokens are kept for the next texts
+COMMON = REMEMBERED // 2  # words learned first, and so mostly common ones, that stay when there are more
 NONE = 1 << 30
 
 
@@ -85,7 +88,8 @@ class BytePairEncoder:
         self.pairs, self.pair_ranks = keys[order], np.array(list(self.rank.values()), np.int64)[order]
         self.byte_ids, self.merged_ids = np.array(self.of_byte), np.array(self.merged)
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.word_numbers = defaultdict(count().__next__)  # each new word gets the next number
+        self.word_tokens: list[bytes] = []
 
     def merge(self, text: bytes) -> list[int]:
         """Tokens of one piece: join the neighbours of highest priority until none can be joined."""
@@ -194,18 +198,15 @@ class BytePairEncoder:
 
     def _finish(self, waiting: list[tuple[list[bytes], tuple[list[str], list[str], bytes]]]) -> None:
         """Learn the tokens of all words that are new, then write out the waiting slices."""
-        words = set().union(*(of_slice for _, (_, of_slice, _) in waiting))
-        pieces = set().union(*(of_slice for _, (of_slice, _, _) in waiting))
-        if len(self.words) + len(words) > REMEMBERED:
-            self.words.clear()
-        new = list(words - self.words.keys())
+        numbers = [list(map(self.word_numbers.__getitem__, words)) for _, (_, words, _) in waiting]
+        new = list(islice(reversed(self.word_numbers), len(self.word_numbers) - len(self.word_tokens)))[::-1]
         # no word holds a space, so each piece that starts with one starts the next word
         split = PIECES.findall("".join([f" {w}" for w in new]))
-        pieces.update(split)
+        pieces = set(split).union(*(of_slice for _, (of_slice, _, _) in waiting))
         if len(self.pieces) + len(pieces) > REMEMBERED:
             self.pieces.clear()
         by_length: dict[int, list[str]] = {}
-        for piece in pieces - self.pieces.keys():
+        for piece in filterfalse(self.pieces.__contains__, pieces):
             by_length.setdefault(len(piece.encode()) // 8, []).append(piece)
         for length, group in by_length.items():
             raw = [p.encode() for p in group]
@@ -213,11 +214,14 @@ class BytePairEncoder:
             self.pieces.update(zip(group, many))
         known = [self.pieces[p] for p in split]
         starts = [i for i, p in enumerate(split) if p[0] == " "]
-        self.words.update((w, b"".join(known[a:b])) for w, a, b in zip(new, starts, [*starts[1:], len(split)]))
-        for out, (of_pieces, of_words, added) in waiting:
+        self.word_tokens += [b"".join(known[a:b]) for a, b in zip(starts, [*starts[1:], len(split)])]
+        for (out, (of_pieces, _, added)), of_words in zip(waiting, numbers):
             out += map(self.pieces.__getitem__, of_pieces)
-            out += map(self.words.__getitem__, of_words)
+            out += map(self.word_tokens.__getitem__, of_words)
             out.append(added)
+        if len(self.word_tokens) > REMEMBERED:
+            del self.word_tokens[COMMON:]
+            self.word_numbers = defaultdict(count(COMMON).__next__, islice(self.word_numbers.items(), COMMON))
 
     def decode(self, ids: bytes) -> str:
         """The text of packed token ids."""
