@@ -30,19 +30,19 @@ def dedupe_changes(updates: DataFrame, key: str = "change_seq") -> DataFrame:
     return updates.dropDuplicates([key])
 
 
-def detect_late_changes(updates: DataFrame, key: str = "product_id") -> DataFrame:
-    """Changes that arrived after a newer change (higher change_seq) of the same key.
+def flag_late_changes(updates: DataFrame, key: str = "product_id") -> DataFrame:
+    """Every change once, as first delivered, with `newer_change_seq`: the highest change_seq of the
+    same key that had arrived before it. A change is late (`is_late`) when that is above its own.
 
-    Arrival order is the order of the rows in the feed as read (`arrival_pos`). Each change's
-    first delivery is kept; `newer_change_seq` is the highest change_seq that arrived before it.
+    `updates` has a column `arrival` (see `with_arrival`) that sorts as the rows arrived.
     """
-    arrived = updates.withColumn("arrival_pos", F.monotonically_increasing_id())
-    first = arrived.groupBy("change_seq").agg(F.min_by(F.struct(*arrived.columns), "arrival_pos").alias("r"))
-    once = first.select("r.*").withColumn("_blk", F.shiftright(F.col("arrival_pos"), 20))
+    first = updates.groupBy("change_seq").agg(F.min_by(F.struct(*updates.columns), "arrival").alias("r"))
+    file = [F.col("arrival.written_at"), F.col("arrival.file")]
+    once = first.select("r.*").withColumn("_blk", F.struct(*file, F.shiftright("arrival.row", 20).alias("part")))
     scanned = running_latest(
         once.withColumn("_seen_seq", F.col("change_seq")),
         keys=[key],
-        order=["arrival_pos"],
+        order=["arrival"],
         seq="_seen_seq",
         values=["_seen_seq"],
         block="_blk",
@@ -50,7 +50,7 @@ def detect_late_changes(updates: DataFrame, key: str = "product_id") -> DataFram
     )
     return (
         scanned.withColumnRenamed("before__seen_seq", "newer_change_seq")
-        .filter(F.col("newer_change_seq") > F.col("change_seq"))
+        .withColumn("is_late", F.coalesce(F.col("newer_change_seq") > F.col("change_seq"), F.lit(False)))
         .drop("_blk", "_seen_seq")
     )
 

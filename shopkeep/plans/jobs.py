@@ -4,8 +4,11 @@ intake and the nightly chain. Each writes a new snapshot folder (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopkeep.operators import addresses, changes, integrity, intake, reports
 from shopkeep.sources.schema import REPLAY_KEYS, SCHEMAS, SET_TABLES, TABLES
@@ -21,47 +24,69 @@ def _drop_replays(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def _loaded_schema(name: str) -> T.StructType:
+    """Columns of a loaded table: its own, the rules that the row breaks, and the part it is in."""
+    rules = T.StructField("rules", T.ArrayType(T.StringType()))
+    return T.StructType([*SCHEMAS[name].fields, rules, T.StructField("outcome", T.StringType())])
+
+
 def bulk_load(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Validate every raw table and publish, under `out_dir`, one clean snapshot per table
-    (`<table>`), its quarantined rows with every rule they break (`quarantine_<table>`) and a
-    summary (`summary`). Replayed change and request deliveries and repeated bridge pairs are
-    dropped before validation; order lines are a bag and keep every copy. Foreign keys are
-    checked against the raw parent tables, without cascading quarantines."""
-    work_root(spark)
-    outputs: dict[str, DataFrame] = {}
-    summaries = []
+    """Validate every raw table and publish, under `out_dir`, a folder per table with its clean rows
+    (`outcome=clean`) and its quarantined rows with every rule they break (`outcome=quarantined`),
+    and a summary (`summary`), which is counted from what was written. Replayed change and request
+    deliveries and repeated bridge pairs are dropped before validation; order lines are a bag and
+    keep every copy. Foreign keys are checked against the raw parent tables, without cascading
+    quarantines."""
+    outcome = F.when(F.size("rules") == 0, "clean").otherwise("quarantined")
+    outputs = {}
     for name in TABLES:
-        df = raw[name]
-        flagged = integrity.flag_rows(name, _drop_replays(name, df), raw).checkpoint(eager=True)
-        columns = [f.name for f in SCHEMAS[name].fields]
-        outputs[name] = flagged.filter(F.size("rules") == 0).select(*columns)
-        outputs[f"quarantine_{name}"] = flagged.filter(F.size("rules") > 0).select(
-            F.lit(name).alias("table_name"), *columns, "rules"
-        )
-        read = df.count()
-        summaries.append(
-            flagged.agg(
-                F.count(F.lit(1)).alias("_remaining"),
-                F.count_if(F.size("rules") > 0).alias("rows_quarantined"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                F.lit(read).cast("long").alias("rows_read"),
-                (F.lit(read) - F.col("_remaining")).cast("long").alias("duplicates_dropped"),
-                "rows_quarantined",
-                (F.col("_remaining") - F.col("rows_quarantined")).cast("long").alias("rows_kept"),
+        flagged = integrity.flag_rows(name, _drop_replays(name, raw[name]), raw)
+        columns = [*SCHEMAS[name].fieldNames(), "rules"]
+        outputs[name] = flagged.select(*columns, outcome.alias("outcome"))
+
+    def summary(written: str) -> DataFrame:
+        counts = []
+        for name in TABLES:
+            loaded = spark.read.schema(_loaded_schema(name)).parquet(f"{written}/{name}")
+            read, bad = F.lit(raw[name].count()), F.count_if(F.col("outcome") == "quarantined")
+            counts.append(
+                loaded.agg(
+                    F.lit(name).alias("table_name"),
+                    read.cast("long").alias("rows_read"),
+                    (read - F.count("*")).cast("long").alias("duplicates_dropped"),
+                    bad.alias("rows_quarantined"),
+                    (F.count("*") - bad).alias("rows_kept"),
+                )
             )
-        )
-    summary = summaries[0]
-    for s in summaries[1:]:
-        summary = summary.unionByName(s)
-    outputs["summary"] = summary.coalesce(1)
-    publish(spark, out_dir, outputs)
+        return reduce(DataFrame.unionByName, counts).coalesce(1)
+
+    publish(spark, out_dir, outputs | {"summary": summary}, partition_by=dict.fromkeys(TABLES, ["outcome"]))
     return read_published(spark, out_dir, "summary")
 
 
 def clean_tables(spark: SparkSession, load_dir: str) -> dict[str, DataFrame]:
-    """The clean snapshots written by `bulk_load`."""
-    return {name: read_published(spark, load_dir, name, schema=SCHEMAS[name]) for name in TABLES}
+    """The clean rows written by `bulk_load`."""
+    return {
+        name: read_published(spark, load_dir, name, schema=_loaded_schema(name))
+        .filter(F.col("outcome") == "clean")
+        .select(*SCHEMAS[name].fieldNames())
+        for name in TABLES
+    }
+
+
+def quarantined_rows(spark: SparkSession, load_dir: str, name: str) -> DataFrame:
+    """The rows of one table that `bulk_load` kept back, with the table's name and the rules they
+    break."""
+    loaded = read_published(spark, load_dir, name, schema=_loaded_schema(name))
+    return loaded.filter(F.col("outcome") == "quarantined").select(F.lit(name).alias("table_name"), "*").drop("outcome")
+
+
+def divert_late_changes(spark: SparkSession, updates: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the change feed split into changes in order (`is_late=false`) and changes that arrived
+    after a newer one of their product (`is_late=true`); returns the late ones."""
+    flagged = changes.flag_late_changes(updates)
+    publish(spark, out_dir, {"changes": flagged}, partition_by={"changes": ["is_late"]})
+    return read_published(spark, out_dir, "changes", schema=flagged.schema).filter("is_late").drop("is_late")
 
 
 def refresh_address_book(spark: SparkSession, address_changes: DataFrame, out_dir: str) -> DataFrame:

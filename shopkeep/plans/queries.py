@@ -14,7 +14,7 @@ from shopkeep.operators import addresses, changes, integrity, intake, mining, mo
 from shopkeep.plans import jobs
 from shopkeep.sources import snapshots
 from shopkeep.sources.schema import TABLES
-from shopkeep.sources.tables import ShopTables, scan_table as _scan
+from shopkeep.sources.tables import ShopTables, scan_table as _scan, with_arrival
 from shopkeep.streaming import jobs as streams
 
 
@@ -122,8 +122,9 @@ def dedupe_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.dedupe_changes(_t(spark, tables_dir).product_updates)
 
 
-def late_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.detect_late_changes(_t(spark, tables_dir).product_updates)
+def late_change_detection(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    updates = with_arrival(_t(spark, tables_dir).product_updates)
+    return jobs.divert_late_changes(spark, updates, _out(spark, "late_changes", out_dir))
 
 
 def resolve_primary_address(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,6 +108,8 @@ IDENTITY: dict[str, str] = {"customers": "customer_id", "products": "product_id"
 NOW = object()
 DEFAULTS: dict[str, dict[str, object]] = {
     "customers": {"created_at": NOW, "is_blocked": False},
+    "address_changes": {"is_primary": False},
+    "shop_orders": {"order_date": NOW},
 }
 
 # Columns the shop declares NOT NULL, per table.

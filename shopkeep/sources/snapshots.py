@@ -9,6 +9,7 @@ ever overwritten or deleted, so whoever still reads an earlier attempt is not di
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,15 +74,19 @@ def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     return _last_commit(spark, folder)[1]
 
 
-def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame], **options) -> str:
+def publish(
+    spark: SparkSession, folder: str, tables: dict[str, DataFrame | Callable[[str], DataFrame]], **options
+) -> str:
     """Write several DataFrames as one all-or-nothing snapshot under `folder`.
 
     Each table goes to `folder/<attempt>/<name>` and the marker is written last, so a stop part-way
-    leaves an attempt no reader will ever look at. Publishing again to the same folder commits a new
+    leaves an attempt no reader will ever look at. Tables are written in the order given; one that
+    is made from earlier ones may be a function of the attempt's folder. Publishing again to the same folder commits a new
     attempt from the tables given now, which readers see from then on."""
     attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     partition_by = options.get("partition_by", {})
-    for name, df in tables.items():
+    for name, table in tables.items():
+        df = table(f"{folder}/{attempt}") if callable(table) else table
         writer = df.write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])

@@ -92,6 +92,19 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
+def with_arrival(table: DataFrame) -> DataFrame:
+    """A scanned table with `arrival` added, which sorts as its rows arrived: when their file was
+    written, the file, and the row's place in it."""
+    return table.select(
+        "*",
+        F.struct(
+            F.col("_metadata.file_modification_time").alias("written_at"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.row_index").alias("row"),
+        ).alias("arrival"),
+    )
+
+
 def fill_defaults(
     rows: DataFrame, name: str, now: datetime.datetime, carry: Iterable[str] = ()
 ) -> DataFrame:

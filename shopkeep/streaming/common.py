@@ -14,6 +14,7 @@ into the current table, so the sink stays append-only and the current table is a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,21 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from shopkeep.functions.shipping import ship_package
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, on the executors' disks, so it may outgrow
+    their memory. A state store that the session chose itself stays."""
+    chosen = spark.conf.get(STATE_STORE)
+    if chosen.endswith("HDFSBackedStateStoreProvider"):  # Spark's default, which is in memory
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, chosen)
 
 
 def run_to_end(
@@ -43,8 +59,9 @@ def run_to_end(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.start()
-    query.awaitTermination()
+    with state_on_disk(df.sparkSession):
+        query = writer.start()
+        query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopkeep.functions.columns import wall_micros, wall_time
 from shopkeep.operators import changes, modeling
 from shopkeep.plans import jobs, queries
+from shopkeep.sources.schema import TABLES
 from shopkeep.sources.snapshots import read_published
 from shopkeep.sources.tables import SchemaMismatch, scan_table
 from shopkeep.streaming import jobs as streams
@@ -28,6 +29,43 @@ def test_every_file_of_a_table_must_have_the_declared_columns(spark, tiny, workd
         scan_table(spark, workdir, "shop_orders")
 
 
+def test_bulk_load_splits_every_table_into_clean_and_quarantined_rows(spark, tiny, workdir):
+    summary = {r.table_name: r for r in queries.shop_bulk_load(spark, tiny, workdir).collect()}
+    clean = jobs.clean_tables(spark, workdir)
+    assert set(summary) == set(clean) == set(TABLES)
+    for name, r in summary.items():
+        raw = scan_table(spark, tiny, name)
+        bad = jobs.quarantined_rows(spark, workdir, name)
+        assert (clean[name].count(), bad.count()) == (r.rows_kept, r.rows_quarantined), name
+        assert r.rows_read == raw.count() == r.rows_kept + r.rows_quarantined + r.duplicates_dropped, name
+        assert bad.filter((F.size("rules") == 0) | (F.col("table_name") != name)).isEmpty(), name
+        stored = clean[name].unionByName(bad.select(*raw.columns))
+        assert stored.exceptAll(raw).isEmpty(), name
+    assert summary["shop_orders"].rows_quarantined > 0
+
+
+def test_late_changes_go_to_a_table_of_their_own(spark, tiny, workdir):
+    """The newest changes arrive in the first file, so all older ones of the same products are late."""
+    updates = pq.read_table(f"{tiny}/product_updates.parquet").sort_by("change_seq")
+    half = updates.num_rows // 2
+    os.makedirs(f"{workdir}/product_updates.parquet")
+    for number, part in enumerate([updates.slice(half), updates.slice(0, half)]):
+        path = f"{workdir}/product_updates.parquet/b{1 - number}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + number,) * 2)
+    newest, late = {}, set()
+    for part in (updates.slice(half), updates.slice(0, half)):
+        for r in part.to_pylist():
+            if newest.get(r["product_id"], 0) > r["change_seq"]:
+                late.add(r["change_seq"])
+            newest[r["product_id"]] = max(newest.get(r["product_id"], 0), r["change_seq"])
+    replayed = {r["change_seq"] for r in updates.slice(half).to_pylist()}
+    diverted = queries.late_change_detection(spark, workdir, f"{workdir}/out")
+    assert {r.change_seq for r in diverted.collect()} == late - replayed != set()
+    stored = read_published(spark, f"{workdir}/out", "changes")
+    assert stored.count() == len(set(updates["change_seq"].to_pylist()))
+
+
 def test_placed_orders_come_with_their_lines(spark, tiny, workdir):
     headers = queries.place_orders(spark, tiny, f"{workdir}/placed")
     lines = read_published(spark, f"{workdir}/placed", "order_lines")
