@@ -35,7 +35,7 @@ PIECES = regex.compile(
 SPACE_AFTER_SPACE = re.compile(r" (?<!\S )")  # or at the start
 SLICE = 1 << 16  # characters split into pieces at a time
 WINDOW = 256  # bytes of a long piece whose tokens are sought at a time, the lookahead aside
-REMEMBERED = 400_000  # words, and pieces of words, whose tokens are kept for the next texts
+REMEMBERED = 300_000  # words, and pieces of words, whose tokens are kept for the next texts
 COMMON = REMEMBERED // 2  # words learned first, and so mostly common ones, that stay when there are more
 NONE = 1 << 30
 
@@ -216,9 +216,8 @@ class BytePairEncoder:
         starts = [i for i, p in enumerate(split) if p[0] == " "]
         self.word_tokens += [b"".join(known[a:b]) for a, b in zip(starts, [*starts[1:], len(split)])]
         for (out, (of_pieces, _, added)), of_words in zip(waiting, numbers):
-            out += map(self.pieces.__getitem__, of_pieces)
-            out += map(self.word_tokens.__getitem__, of_words)
-            out.append(added)
+            out.append(b"".join(map(self.pieces.__getitem__, of_pieces)))
+            out.append(b"".join(map(self.word_tokens.__getitem__, of_words)) + added)
         if len(self.word_tokens) > REMEMBERED:
             del self.word_tokens[COMMON:]
             self.word_numbers = defaultdict(count(COMMON).__next__, islice(self.word_numbers.items(), COMMON))
