@@ -151,3 +151,17 @@ def test_every_customer_gets_ten_products_they_have_not_bought(spark):
         assert len(set(recommended)) == 10 and not {(c, p) for p in recommended} & set(bought)
     same_side = sum(p // 30 == c % 2 for c in range(40) for p in got[c])
     assert same_side > 0.9 * 400
+
+
+def test_recommendations_do_not_depend_on_the_first_places_looked_at(spark):
+    """Made-up shop with six kinds of customers, all in one taste, whose ranking suits few of them."""
+    customers = spark.createDataFrame([(c,) for c in range(60)], "customer_id long")
+    products = spark.createDataFrame([(p,) for p in range(1200)], "product_id long")
+    bought = [(c, p) for c in range(60) for p in range(200 * (c % 6), 200 * (c % 6) + 200) if (c * 7 + p * 3) % 5 < 2]
+    orders = spark.createDataFrame([(f"o{c}", c) for c in range(60)], "order_id string, customer_id long")
+    lines = spark.createDataFrame([(f"o{c}", p, 1) for c, p in bought], "order_id string, product_id long, quantity int")
+    few, all_ = (
+        {(r.customer_id, r["rank"]): r.score for r in modeling.product_recommendations(customers, orders, lines, products, tastes=2, spare=spare).collect()}
+        for spare in (0, 1200)
+    )
+    assert len(few) == 600 and few == pytest.approx(all_, abs=1e-4)
