@@ -85,8 +85,8 @@ def _blocks(window: int):
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row per anchor: its hash, a hash of all words in its reach, document and place."""
         for b in batches:
-            out = [np.empty((4, 0), np.int64)]
-            for doc, text in zip(b["id"], b["text"]):
+            out = [np.empty((5, 0), np.int64)]
+            for doc, version, text in zip(b["id"], b["version"], b["text"]):
                 words = word_hashes(text)
                 if len(words) < window:
                     continue
@@ -94,8 +94,8 @@ def _blocks(window: int):
                 at = anchors(runs, side + 1)
                 beyond = np.zeros(side, np.uint64)
                 around = run_hashes(np.concatenate([beyond, words, beyond]), side + window)[at]
-                out.append(np.stack([runs[at].view(np.int64), around.view(np.int64), np.full(len(at), doc), at]))
-            yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["anchor", "around", "id", "at"])
+                out.append(np.stack([runs[at].view(np.int64), around.view(np.int64), np.full(len(at), doc), np.full(len(at), version), at]))
+            yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["anchor", "around", "id", "version", "at"])
 
     return per_batch
 
@@ -107,13 +107,13 @@ def _windows(window: int):
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The windows over the given anchors of each document."""
         for b in batches:
-            out = [np.empty((3, 0), np.int64)]
-            for doc, text, ats in zip(b["id"], b["text"], b["ends"]):
+            out = [np.empty((4, 0), np.int64)]
+            for doc, version, text, ats in zip(b["id"], b["version"], b["text"], b["ends"]):
                 hashes = run_hashes(word_hashes(text), window)
                 starts = np.unique(np.asarray(ats)[:, None] - np.arange(side + 1))
                 starts = starts[(starts >= 0) & (starts < len(hashes))]
-                out.append(np.stack([hashes[starts].view(np.int64), np.full(len(starts), doc), starts]))
-            yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["hash", "id", "first"])
+                out.append(np.stack([hashes[starts].view(np.int64), np.full(len(starts), doc), np.full(len(starts), version), starts]))
+            yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["hash", "id", "version", "first"])
 
     return per_batch
 
@@ -145,41 +145,43 @@ def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
 ) -> DataFrame:
     """(id_col, n_words, n_removed, kept) for every row: `kept` holds the words left, joined by a
-    space, once every word in a run of `window` words is gone that a row with a smaller id also has.
+    space, once every word in a run of `window` words is gone that an earlier document also has, by id.
 
     Words are cut at ASCII white space and compared as they are; windows are judged on the texts
-    given, not on what is left of them. NULL texts have no words. Rows that share an id are one
-    document for this purpose: they lose nothing to each other. Rows with a NULL id lose nothing.
-    Equality is that of 64-bit hashes."""
+    given, not on what is left of them. NULL texts have no words. Different texts that share an id are
+    documents of their own, in the order of a hash; rows with the same id and text are one and lose
+    nothing to each other. Rows with a NULL id lose nothing. Equality is that of 64-bit hashes."""
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    blocks = texts.where("id IS NOT NULL").mapInPandas(_blocks(window), "anchor long, around long, id long, at int")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).withColumn("version", F.xxhash64("text"))
+    doc = F.struct("id", "version")
+    blocks = texts.where("id IS NOT NULL").mapInPandas(_blocks(window), "anchor long, around long, id long, version long, at int")
     folder = new_run_dir(spark, "passages")  # columns of numbers, a third of what a checkpoint takes
     blocks.write.parquet(folder)
     blocks = spark.read.schema(blocks.schema).parquet(folder)
     index = (
         blocks.groupBy("anchor")
-        .agg(F.min("id").alias("source"), F.max("id").alias("last"), (F.min("around") == F.max("around")).alias("alike"))
+        .agg(F.min(doc).alias("source"), F.max(doc).alias("last"), (F.min("around") == F.max("around")).alias("alike"))
         .where("source < last")
         .drop("last")
         .checkpoint()  # so that the join with it can split a passage that very many documents have
     )
-    shared = blocks.drop("around").join(index, "anchor").where("NOT alike OR id > source")
-    factors = shared.groupBy("id").agg(
+    shared = blocks.drop("around").join(index, "anchor").where(~F.col("alike") | (doc > F.col("source")))
+    factors = shared.groupBy("id", "version").agg(
         F.collect_list(F.when(F.col("alike"), F.col("at"))).alias("blocks"),
         F.collect_list(F.when(~F.col("alike"), F.col("at"))).alias("ends"),
     ).checkpoint()
-    # both joins of the texts by id share one shuffle of them
+    # both joins of the texts share one shuffle of them
     known = texts.where("id IS NOT NULL")
-    open_ends = factors.where(F.size("ends") > 0).select("id", "ends")
-    windows = known.join(open_ends, "id").mapInPandas(_windows(window), "hash long, id long, first int")
-    sources = windows.groupBy("hash").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
-    singles = windows.join(sources.drop("last"), "hash").where("id > source").groupBy("id").agg(F.collect_list("first").alias("singles"))
-    found = factors.select("id", "blocks").join(singles, "id", "left")
+    open_ends = factors.where(F.size("ends") > 0).select("id", "version", "ends")
+    windows = known.join(open_ends, ["id", "version"]).mapInPandas(_windows(window), "hash long, id long, version long, first int")
+    sources = windows.groupBy("hash").agg(F.min(doc).alias("source"), F.max(doc).alias("last")).where("source < last")
+    later = windows.join(sources.drop("last"), "hash").where(doc > F.col("source"))
+    singles = later.groupBy("id", "version").agg(F.collect_list("first").alias("singles"))
+    found = factors.select("id", "version", "blocks").join(singles, ["id", "version"], "left")
     nothing = F.lit(None).cast("array<int>")
     unknown = texts.where("id IS NULL").select("*", nothing.alias("blocks"), nothing.alias("singles"))
-    return known.join(found, "id", "left").unionByName(unknown).mapInPandas(
+    return known.join(found, ["id", "version"], "left").unionByName(unknown).mapInPandas(
         _cut(window), "id long, n_words long, n_removed long, kept string"
     ).withColumnRenamed("id", id_col)
 
