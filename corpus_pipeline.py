@@ -32,19 +32,33 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return remove_repeated_lines(docs).withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number of its own for every row, and that column's name. Written out, so that
+    each use sees the same numbers."""
+    key, path = unused(docs, "row_key"), new_run_dir(spark, "rows")
+    keyed = docs.withColumn(key, F.monotonically_increasing_id())
+    keyed.write.parquet(path)
+    return spark.read.schema(keyed.schema).parquet(path), key
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies. Rows that share an id are
-    one document; rows without one can't be told apart and go."""
-    groups = near_duplicates(docs, shingle=3, distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of every group of near copies: that with the smallest id, if any has one. Ids may
+    be missing or shared by different texts."""
+    rows, key = with_row_keys(spark, docs)
+    groups = near_duplicates(rows, id_col=key, shingle=3, distance=3).select(F.col(key).alias("row"), "component_id")
+    ids = rows.select(F.col(key).alias("row"), "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias(key)).select(key)
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it."""
-    copies, copy = unused(docs, "copies"), unused(docs, "copy")
-    mixed = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias(copies)).where(F.col(copies) > 0)
-    return docs.join(mixed, "doc_id").withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
+    """Every document as often as the mix takes it. Ids may be missing or shared."""
+    rows, key = with_row_keys(spark, docs)
+    copies, copy = unused(rows, "copies"), unused(rows, "copy")
+    mixed = mix_sources(rows, id_col=key, draw_by=F.xxhash64("doc_id", "text"))
+    taken = mixed.select(key, F.col("copies").cast("int").alias(copies)).where(F.col(copies) > 0)
+    return rows.join(taken, key).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

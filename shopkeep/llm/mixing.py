@@ -57,16 +57,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
 
 
 def mix_sources(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", quality: Column | None = None
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", quality: Column | None = None,
+    draw_by: Column | None = None,
 ) -> DataFrame:
     """(id_col, source, size, source_size, target, copies, taken) for every row: words in the text,
     in its source, and wanted of its source; how often the mix takes the document; words taken.
 
-    `quality` is any positive weight, by default the share of letters. Draws depend only on id and
-    size, so reruns agree. The document at the cut is taken if that brings the source closer to its
+    `quality` is any positive weight, by default the share of letters. Draws depend only on `draw_by`,
+    by default the id, so reruns agree. The document at the cut is taken if that brings the source closer to its
     target. NULL sources form one source; texts that are NULL or without words add no words."""
     work_root(docs.sparkSession)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.col(id_col) if draw_by is None else draw_by, F.lit("mix")), 11) + 0.5) / float(1 << 53)
     sized = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
