@@ -1,16 +1,14 @@
-"""Removing word passages that an earlier document already has, by relative Lempel-Ziv parsing.
-
-A window is a run of 50 words. The parse cuts every document into blocks at places that depend on
-the words alone: in any 50 words, the run of 25 with the smallest hash is an anchor, and equal
-windows have equal anchors. All blocks, an anchor with the 25 words to either side, go into one
-index by the anchor's hash, which knows each anchor's first document and whether its surroundings
-are the same everywhere.
-
-A document is then factored against the whole index. Where the surroundings agree, the block is
-copied whole from the first document that has it, and the factor grows on from anchor to anchor.
-Where they differ, a factor ends somewhere in the block: only there are single windows compared,
-through an index of their hashes. So what moves is a few numbers per anchor, and windows only at
-the ends of factors, however many documents share a passage.
+"""Removing word passages that an earlier document already has, by hashes of anchors and windows.
+
+A window is a run of 50 words. Every document gets anchors at places that depend on the words alone:
+in any 50 words, the run of 10 with the smallest hash is an anchor, and equal windows have equal
+anchors. An index by the anchor's hash knows each anchor's first document and whether the 40 words to
+either side are the same everywhere.
+
+Where these surroundings agree, all of them repeat what the first document has. Where they differ, a
+repeated passage may end near the anchor: only there are single windows compared, through an index of
+their hashes. So what moves is a few numbers per anchor, and windows only near the ends of passages,
+however many documents share one.
 """
 
 from __future__ import annotations
