@@ -69,6 +69,40 @@ def running_latest(
     return out.drop(*[f"_carry_{v}" for v in values])
 
 
+def running_total(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block: str, name: str
+) -> DataFrame:
+    """For every row, the sum of `value` over the earlier rows of the same key in `order` (0 without
+    any), as column `name`. Same block scheme as `running_latest`."""
+    keys = list(keys)
+    over_blocks = Window.partitionBy(*keys).orderBy(block).rowsBetween(UNBOUNDED, -1)
+    carry = df.groupBy(*keys, block).agg(F.sum(value).alias("_sum")).select(
+        *keys, block, F.coalesce(F.sum("_sum").over(over_blocks), F.lit(0)).alias("_carry")
+    )
+    in_block = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(UNBOUNDED, -1)
+    within = F.coalesce(F.sum(value).over(in_block), F.lit(0))
+    return df.join(carry, [*keys, block]).withColumn(name, F.col("_carry") + within).drop("_carry")
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, percents: Sequence[int]) -> DataFrame:
+    """Per group and percentage p, the smallest value that at least p percent of the group's values
+    don't exceed, as columns `group` and `p<percentage>`.
+
+    All values are numbered in order of group and value, spread over tasks by range. A group then
+    is a run of numbers, so the row wanted is known from the group's first number and its size."""
+    numbered = dense_index(df.select(group, value), [group, value], name="_no")
+    runs = numbered.groupBy(group).agg(F.min("_no").alias("_first"), F.count("*").alias("_n"))
+    wanted = runs.select(
+        group,
+        F.explode(F.array(*[
+            F.struct(F.lit(p).alias("p"), (F.col("_first") - 1 + F.ceil(F.col("_n") * p / 100)).alias("_no"))
+            for p in percents
+        ])).alias("w"),
+    ).select(group, "w.p", "w._no")
+    picked = numbered.select("_no", value).join(wanted, "_no")
+    return picked.groupBy(group).agg(*[F.max(F.when(F.col("p") == p, F.col(value))).alias(f"p{p}") for p in percents])
+
+
 def seq_block(seq: str, bits: int = 12) -> Column:
     """Block number for `running_latest` over a sequence column: runs of 2^bits values."""
     return F.shiftright(F.col(seq), bits)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopkeep.functions.columns import fits_money
-from shopkeep.functions.scans import running_latest, seq_block, sequence_positions
+from shopkeep.functions.scans import running_latest, running_total, seq_block, sequence_positions
 from shopkeep.sources.schema import MONEY
 
 VALUE_COLUMNS = ("product_name", "shipping_price", "selling_price")
@@ -287,3 +287,49 @@ def prices_in_force(
         .withColumn("selling_price_then", F.coalesce("through__sell", "_base_sell"))
         .select(*events.columns, "shipping_price_then", "selling_price_then")
     )
+
+
+def price_history_as_of(catalog: DataFrame, history: DataFrame, as_of) -> DataFrame:
+    """Every product's prices at `as_of`, read from its history: the old prices that ended first after
+    that moment, or the catalogue's where none ended since."""
+    since = history.filter(F.col("price_date") > F.lit(as_of).cast("timestamp_ntz"))
+    ended = since.groupBy("product_id").agg(
+        F.min(F.struct("price_date", "change_seq", *PRICE_COLUMNS)).alias("_then")
+    )
+    return catalog.join(ended, "product_id", "left").select(
+        "product_id",
+        *[F.when(F.col("_then").isNull(), F.col(c)).otherwise(F.col(f"_then.{c}")).alias(c) for c in PRICE_COLUMNS],
+    )
+
+
+def price_change_impact(images: DataFrame, orders: DataFrame, order_lines: DataFrame, days: int = 30) -> DataFrame:
+    """Units sold in the `days` before and after every change of a product's selling price.
+
+    No sale is joined to a change. A change asks for the product's running total of units at three
+    moments: the start, the middle and the end of its two windows. These probes are merged with the
+    sales in order of time and the totals are carried over blocks of one day. The differences between
+    them are the units of each window, however many windows overlap."""
+    span = F.make_dt_interval(days=F.lit(days))
+    moved = images.filter(F.col("old_selling_price") != F.col("new_selling_price")).select(
+        "change_seq", "product_id", "changed_at", "old_selling_price", "new_selling_price"
+    )
+    moments = F.array(
+        F.struct((F.col("changed_at") - span).alias("at"), F.lit(-1).alias("before"), F.lit(0).alias("after")),
+        F.struct(F.col("changed_at").alias("at"), F.lit(1).alias("before"), F.lit(-1).alias("after")),
+        F.struct((F.col("changed_at") + span).alias("at"), F.lit(0).alias("before"), F.lit(1).alias("after")),
+    )
+    probes = moved.select("*", F.explode(moments).alias("_m")).select(*moved.columns, "_m.*").withColumn("_kind", F.lit(0))
+    sales = order_lines.join(orders.select("order_id", F.col("order_date").alias("at")), "order_id").select(
+        "product_id", "at", F.col("quantity").cast("long").alias("units"), F.lit(1).alias("_kind")
+    )
+    totals = running_total(
+        probes.unionByName(sales, allowMissingColumns=True).withColumn("_day", F.to_date("at")),
+        keys=["product_id"],
+        order=["at", "_kind"],
+        value="units",
+        block="_day",
+        name="sold",
+    ).filter("_kind = 0")
+    return totals.groupBy(*moved.columns).agg(
+        F.sum(F.col("before") * F.col("sold")).alias("units_before"), F.sum(F.col("after") * F.col("sold")).alias("units_after")
+    ).select("change_seq", "product_id", "changed_at", "old_selling_price", "new_selling_price", "units_before", "units_after")

@@ -17,11 +17,14 @@ baskets are accepted; zero or negative quantities pass; repeated products stay s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopkeep.functions.columns import uuid_text
+from shopkeep.functions.columns import text_key, uuid_text
 from shopkeep.functions.scans import dense_index, running_latest
+from shopkeep.sources.schema import REQUIRED, TEXT_WIDTHS
 
 REASONS = {
     1: "customer is blocked",
@@ -91,17 +94,27 @@ def _unknown_values(lines: DataFrame, column: str, parent: DataFrame, parent_col
 
 
 def request_outcomes(
-    baskets: DataFrame, customers: DataFrame, products: DataFrame, characteristics: DataFrame
+    baskets: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    characteristics: DataFrame,
+    on_blocked: str = "reject",
 ) -> DataFrame:
     """Per request: the request's columns, `line_count`, `reason_code` (NULL when accepted),
-    `reason` and `accepted`."""
+    `reason`, `accepted` and `warned`.
+
+    With `on_blocked="warn"` a blocked customer is no reason to refuse: the order is taken, and
+    `warned` tells that the customer may not order. Otherwise no request is warned."""
+    if on_blocked not in ("reject", "warn"):
+        raise ValueError(f"on_blocked must be 'reject' or 'warn', not {on_blocked!r}")
+    refused = F.lit(on_blocked == "reject")
     requests = unique_requests(baskets)
     cust = customers.select(
         "customer_id", F.col("is_blocked").alias("_blocked"), F.lit(True).alias("_known_customer")
     )
     with_customer = requests.join(cust, "customer_id", "left").withColumn(
         "_customer_code",
-        F.when(F.col("_blocked") == F.lit(True), F.lit(1)).when(
+        F.when((F.col("_blocked") == F.lit(True)) & refused, F.lit(1)).when(
             F.col("customer_id").isNull() | F.col("_known_customer").isNull(), F.lit(2)
         ),
     )
@@ -153,6 +166,7 @@ def request_outcomes(
         "reason_code",
         detail.alias("reason"),
         F.col("reason_code").isNull().alias("accepted"),
+        (F.col("reason_code").isNull() & F.coalesce("_blocked", F.lit(False))).alias("warned"),
     )
 
 
@@ -173,8 +187,9 @@ def reject_orders(outcomes: DataFrame) -> DataFrame:
     return outcomes.filter(~F.col("accepted")).select("request_id", "customer_id", "reason_code", "reason")
 
 
-def place_orders(outcomes: DataFrame) -> DataFrame:
-    """One Received order header per accepted request, dated when it was requested."""
+def place_orders(outcomes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One Received order header per accepted request, dated when it was requested, with the `carry`
+    columns of its outcome."""
     return outcomes.filter("accepted").select(
         "request_id",
         order_id_for().alias("order_id"),
@@ -185,6 +200,7 @@ def place_orders(outcomes: DataFrame) -> DataFrame:
         F.aggregate("lines", F.lit(0).cast("long"), lambda acc, x: acc + x["quantity"].cast("long")).alias(
             "total_units"
         ),
+        *carry,
     )
 
 
@@ -249,3 +265,27 @@ def request_sessions(requests: DataFrame, gap_us: int) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.sum("units").cast("long").alias("units"),
     )
+
+
+def check_signups(signups: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sign-ups with `reason`: why the customers table must refuse them, NULL when it need not.
+
+    A required column may not be missing, no name or address exceed its width, and an e-mail belongs
+    to one customer, whatever its case and trailing spaces. Of sign-ups that are fine but for a shared
+    e-mail, the lowest customer id is taken. Both checks are aggregates per e-mail."""
+    given = [c for c in REQUIRED["customers"] if c in signups.columns]
+    problems = [F.when(F.col(c).isNull(), f"{c} missing") for c in given]
+    problems += [F.when(F.length(c) > n, f"{c} longer than {n}") for c, n in TEXT_WIDTHS["customers"].items() if c in given]
+    keyed = signups.withColumn("_email", text_key("email")).withColumn("_problem", F.coalesce(*problems))
+    taken = customers.select(text_key("email").alias("_email")).filter("_email IS NOT NULL").distinct()
+    fine = keyed.filter("_problem IS NULL").groupBy("_email").agg(F.min("customer_id").alias("_first"))
+    reason = F.coalesce(
+        "_problem",
+        F.when(F.col("_taken"), "e-mail taken by a customer"),
+        F.when(F.col("customer_id") != F.col("_first"), "e-mail taken by another sign-up"),
+    )
+    return (
+        keyed.join(taken.withColumn("_taken", F.lit(True)), "_email", "left")
+        .join(fine, "_email", "left")
+        .select(*signups.columns, reason.alias("reason"))
+    )

@@ -1,19 +1,30 @@
-"""Batch jobs that write snapshots: bulk load, address book and catalogue refreshes, order
-intake and the nightly chain. Each writes a new snapshot folder (see
+"""Batch jobs that write snapshots: bulk load, address book, status and catalogue refreshes, order
+intake, sign-up imports, the sales fact table and the nightly chain. Each writes a new snapshot folder (see
 `shopkeep.sources.snapshots`) and returns its main table read back from that folder."""
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopkeep.operators import addresses, changes, integrity, intake, reports
-from shopkeep.sources.schema import REPLAY_KEYS, SCHEMAS, SET_TABLES, TABLES
-from shopkeep.sources.snapshots import committed_attempt, publish, read_published, work_root
-from shopkeep.sources.tables import ShopTables
+from shopkeep.functions.columns import month_start
+from shopkeep.operators import addresses, changes, integrity, intake, reports, sales, statuses
+from shopkeep.sources.schema import IDENTITY, REPLAY_KEYS, SCHEMAS, SET_TABLES, TABLES
+from shopkeep.sources.snapshots import (
+    committed_attempt,
+    finished_runs,
+    publish,
+    read_all_runs,
+    read_published,
+    read_run,
+    work_root,
+)
+from shopkeep.sources.tables import ShopTables, fill_defaults
 
 
 def _drop_replays(name: str, df: DataFrame) -> DataFrame:
@@ -115,12 +126,137 @@ def refresh_catalog(spark: SparkSession, products: DataFrame, updates: DataFrame
     return read_published(spark, out_dir, "catalog")
 
 
-def place_orders(spark: SparkSession, outcomes: DataFrame, out_dir: str) -> DataFrame:
+def refresh_catalog_by_month(spark: SparkSession, products: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
+    """Refresh the catalogue month by month, a run per calendar month of changes.
+
+    Each run starts from the catalogue that the run before it left, and adds the history rows that
+    its own changes imply. A run commits its catalogue, those rows and its counts together under the
+    month's name, so a repeated or resumed job skips what is finished. Returns the counts of all runs;
+    `monthly_price_history` reads the one history."""
+    months = updates.select(month_start("changed_at").alias("month")).distinct().orderBy("month").collect()
+    done, catalog = finished_runs(spark, out_dir), products
+    for (month,) in months:
+        name = str(month)
+        if name not in done:
+            _catalog_run(spark, catalog, updates, month, out_dir)
+        catalog = read_run(spark, out_dir, name, "catalog", products.schema)
+    runs = read_all_runs(spark, out_dir, "run", RUN_COUNTS)
+    total = F.sum("history_rows_added").over(Window.orderBy("month"))  # a row per month
+    return runs.withColumn("history_rows_total", total)
+
+
+RUN_COUNTS = "month date, changes_read long, changes_skipped long, history_rows_added long"
+PRICE_HISTORY = (
+    "change_seq long, product_id long, price_date timestamp_ntz, shipping_price decimal(10,2), selling_price decimal(10,2)"
+)
+
+
+def _catalog_run(spark: SparkSession, catalog: DataFrame, updates: DataFrame, month: datetime.date, out_dir: str) -> None:
+    start = F.lit(str(month)).cast("timestamp_ntz")
+    end = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+    own = updates.filter((F.col("changed_at") >= start) & (F.col("changed_at") < end))
+
+    def counts(written: str) -> DataFrame:
+        def rows(name: str) -> int:
+            return spark.read.parquet(f"{written}/{name}").count()
+
+        read = own.select("change_seq").distinct().count()
+        return spark.createDataFrame([(month, read, rows("skipped_changes"), rows("price_history"))], RUN_COUNTS)
+
+    tables = {
+        "catalog": changes.apply_product_updates(catalog, own),
+        "price_history": changes.capture_price_history(changes.product_change_images(catalog, own)),
+        "skipped_changes": changes.skipped_changes(catalog, own),
+        "run": counts,
+    }
+    publish(spark, out_dir, tables, run=str(month))
+
+
+def monthly_price_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The price history that all runs of `refresh_catalog_by_month` added to."""
+    return read_all_runs(spark, out_dir, "price_history", PRICE_HISTORY)
+
+
+def refresh_order_statuses(spark: SparkSession, orders: DataFrame, status_changes: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the stored orders with their current statuses, and the changes that did not apply with
+    the reason; returns the orders."""
+    refreshed = statuses.refresh_statuses(orders, status_changes)
+    skipped = statuses.skipped_status_changes(orders, status_changes)
+    publish(spark, out_dir, {"orders": refreshed, "skipped_changes": skipped})
+    return read_published(spark, out_dir, "orders", schema=refreshed.schema)
+
+
+def load_sales_facts(
+    spark: SparkSession,
+    orders: DataFrame,
+    order_lines: DataFrame,
+    products: DataFrame,
+    updates: DataFrame,
+    status_changes: DataFrame,
+    address_changes: DataFrame,
+    out_dir: str,
+) -> DataFrame:
+    """Publish the sales fact table, and the lines whose order or product is unknown with the reason;
+    returns the facts.
+
+    Facts lie in a folder per month of order, and in order of time within it, so reports read only the
+    dates they ask for. Rows are dealt to tasks by range of time: a busy month has several writers."""
+    checked = sales.flag_order_lines(orders, order_lines, products)
+    shipped = addresses.addresses_at_orders(orders, address_changes).select("order_id", F.col("country").alias("ship_country"))
+    current = statuses.refresh_statuses(orders, status_changes).drop("status_changed_at").join(shipped, "order_id")
+    facts = sales.sales_facts(current, checked.filter("reason IS NULL").drop("reason"), products, updates)
+    dated = facts.withColumn("order_month", month_start("order_date"))
+    publish(
+        spark,
+        out_dir,
+        {
+            "sales": dated.repartitionByRange("order_date", "order_id").sortWithinPartitions("order_date"),
+            "lines_set_aside": checked.filter("reason IS NOT NULL"),
+        },
+        partition_by={"sales": ["order_month"]},
+    )
+    return read_published(spark, out_dir, "sales", schema=dated.schema).drop("order_month")
+
+
+def insert_rows(spark: SparkSession, name: str, rows: DataFrame, out_dir: str, run: str, now: datetime.datetime) -> DataFrame:
+    """Append rows given by a partial column list to the stored table `name` under `out_dir`, omitted
+    columns filled with their defaults. A `run` that is stored already adds nothing. Returns the whole
+    table. Numbers for an identity column must come with the rows."""
+    schema = SCHEMAS[name]
+    if run not in finished_runs(spark, out_dir):
+        identity = [c for c in [IDENTITY.get(name)] if c]
+        filled = fill_defaults(rows, name, now, carry=identity).select(*schema.fieldNames())
+        publish(spark, out_dir, {name: filled}, run=run)
+    return read_all_runs(spark, out_dir, name, schema)
+
+
+def import_signups(
+    spark: SparkSession, customers: DataFrame, signups: DataFrame, out_dir: str, run: str, now: datetime.datetime
+) -> DataFrame:
+    """Add a batch of sign-ups to the customers table stored under `out_dir`; returns the whole table.
+
+    `customers` is what the table holds before its first import. Sign-ups that break a rule, or whose
+    e-mail is taken in the table or by a lower id of the batch, are stored aside with the reason. The
+    accepted and the refused rows commit together, so a repeated run adds nothing."""
+    schema = SCHEMAS["customers"]
+    if not finished_runs(spark, out_dir):
+        publish(spark, out_dir, {"customers": customers}, run="table before imports")
+    if run not in finished_runs(spark, out_dir):
+        stored = read_all_runs(spark, out_dir, "customers", schema)
+        work_root(spark)
+        checked = intake.check_signups(signups, stored).checkpoint(eager=True)
+        accepted = checked.filter("reason IS NULL").drop("reason")
+        filled = fill_defaults(accepted, "customers", now, carry=["customer_id"]).select(*schema.fieldNames())
+        publish(spark, out_dir, {"customers": filled, "refused": checked.filter("reason IS NOT NULL")}, run=run)
+    return read_all_runs(spark, out_dir, "customers", schema)
+
+
+def place_orders(spark: SparkSession, outcomes: DataFrame, out_dir: str, carry: Sequence[str] = ()) -> DataFrame:
     """Publish the order headers of accepted requests together with their lines (one per basket
-    line); returns the headers."""
+    line); returns the headers, with the `carry` columns of their outcomes."""
     work_root(spark)
     outcomes = outcomes.checkpoint(eager=True)
-    headers = intake.place_orders(outcomes)
+    headers = intake.place_orders(outcomes, carry)
     publish(spark, out_dir, {"orders": headers, "order_lines": intake.placed_order_lines(outcomes)})
     return read_published(spark, out_dir, "orders", schema=headers.schema)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopkeep.operators import addresses, changes, integrity, intake, mining, modeling, reports, tree
+from shopkeep.operators import addresses, changes, integrity, intake, mining, modeling, reports, statuses, tree
 from shopkeep.plans import jobs
 from shopkeep.sources import snapshots
 from shopkeep.sources.schema import TABLES
@@ -44,6 +44,40 @@ def catalog_price_refresh(spark: SparkSession, tables_dir: str, out_dir: str | N
     return jobs.refresh_catalog(spark, t.products, t.product_updates, _out(spark, "catalog", out_dir))
 
 
+def catalog_refresh_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return jobs.refresh_catalog_by_month(spark, t.products, t.product_updates, _out(spark, "catalog_runs", out_dir))
+
+
+def price_history_as_of(
+    spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01 00:00:00", out_dir: str | None = None
+) -> DataFrame:
+    """Prices at a past moment, from the catalogue and history that a refresh wrote."""
+    folder = _out(spark, "catalog", out_dir)
+    catalog = catalog_price_refresh(spark, tables_dir, folder)
+    history = snapshots.read_published(spark, folder, "price_history", schema=jobs.PRICE_HISTORY)
+    return changes.price_history_as_of(catalog, history, as_of)
+
+
+def order_status_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return jobs.refresh_order_statuses(spark, t.shop_orders, t.order_status_changes, _out(spark, "orders", out_dir))
+
+
+def sales_fact_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return jobs.load_sales_facts(
+        spark,
+        t.shop_orders,
+        t.order_lines,
+        t.products,
+        t.product_updates,
+        t.order_status_changes,
+        t.address_changes,
+        _out(spark, "sales_facts", out_dir),
+    )
+
+
 def order_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
     return jobs.take_orders(
@@ -202,12 +236,46 @@ def period_profit_asof(spark: SparkSession, tables_dir: str, year: int = 2024) -
     )
 
 
+def price_change_impact(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    t = _t(spark, tables_dir)
+    images = changes.product_change_images(t.products, t.product_updates)
+    return changes.price_change_impact(images, t.shop_orders, t.order_lines, days)
+
+
+def customer_address_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return addresses.addresses_at_orders(t.shop_orders, t.address_changes)
+
+
+# --------------------------------------------------------------------------- order statuses
+
+
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return statuses.status_history(t.shop_orders, t.order_status_changes)
+
+
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return statuses.status_transitions(t.shop_orders, t.order_status_changes)
+
+
+def shipping_wait_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return statuses.shipping_wait_by_month(t.shop_orders, t.order_status_changes)
+
+
+def units_awaiting_shipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return statuses.units_awaiting_shipment(t.shop_orders, t.order_status_changes, t.order_lines)
+
+
 # --------------------------------------------------------------------------- order intake
 
 
-def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _outcomes(spark: SparkSession, tables_dir: str, on_blocked: str = "reject") -> DataFrame:
     t = _t(spark, tables_dir)
-    return intake.request_outcomes(t.baskets, t.customers, t.products, t.characteristics)
+    return intake.request_outcomes(t.baskets, t.customers, t.products, t.characteristics, on_blocked)
 
 
 def flag_blocked_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,6 +291,12 @@ def place_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return jobs.place_orders(spark, _outcomes(spark, tables_dir), _out(spark, "placed_orders", out_dir))
 
 
+def place_orders_with_warning(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders of blocked customers are taken too, and marked."""
+    outcomes = _outcomes(spark, tables_dir, on_blocked="warn")
+    return jobs.place_orders(spark, outcomes, _out(spark, "placed_orders", out_dir), carry=["warned"]).drop("total_units")
+
+
 def register_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return intake.register_characteristics(_outcomes(spark, tables_dir), t.product_characteristics)

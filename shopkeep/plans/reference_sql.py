@@ -796,3 +796,196 @@ SELECT p.antecedent, p.consequent, p.pair_orders, p.pair_orders / n.n AS support
 FROM pair p, n, single sa, single sb
 WHERE sa.product_id = p.antecedent AND sb.product_id = p.consequent
   AND p.pair_orders >= greatest(2, 0.0001 * n.n) AND p.pair_orders / sa.c >= 0.05"""
+
+# --------------------------------------------------------------------------- order statuses
+
+_STATUSES = """
+WITH allowed(name) AS (VALUES ('Received'), ('Unpaid'), ('Payment Approved'), ('Prepared to Ship'), ('Shipped')),
+moves AS (
+  SELECT DISTINCT c.order_id, c.change_seq, c.changed_at, c.order_status AS given, a.name AS status
+  FROM order_status_changes c
+  JOIN allowed a ON lower(rtrim(c.order_status, ' ')) = lower(a.name)
+  JOIN shop_orders o ON o.order_id = c.order_id
+),
+current_orders AS (
+  SELECT o.order_id, o.customer_id, o.order_date,
+    CASE WHEN m.order_id IS NULL THEN o.order_status ELSE m.given END AS order_status, m.changed_at AS status_changed_at
+  FROM shop_orders o
+  LEFT JOIN (SELECT * FROM moves QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY change_seq DESC) = 1) m
+    ON m.order_id = o.order_id
+),
+states AS (
+  SELECT order_id, CAST(NULL AS BIGINT) AS change_seq, order_date AS entered_at, 'Received' AS order_status FROM shop_orders
+  UNION ALL
+  SELECT order_id, change_seq, changed_at, status FROM moves
+),
+history AS (
+  SELECT order_id, CAST(row_number() OVER o AS INT) AS step, change_seq, order_status, entered_at,
+    lead(entered_at) OVER o AS left_at, lead(order_status) OVER o AS next_status
+  FROM (
+    SELECT *, lag(order_status) OVER (PARTITION BY order_id ORDER BY change_seq NULLS FIRST) AS before FROM states
+  )
+  WHERE before IS DISTINCT FROM order_status
+  WINDOW o AS (PARTITION BY order_id ORDER BY change_seq NULLS FIRST)
+)"""
+
+ORDERS_WITH_CURRENT_STATUS = _STATUSES + "\nSELECT * FROM current_orders"
+
+ORDER_STATUS_HISTORY = _STATUSES + "\nSELECT order_id, step, change_seq, order_status, entered_at, left_at FROM history"
+
+ORDER_STATUS_TRANSITIONS = (
+    _STATUSES
+    + """
+SELECT order_status AS from_status, next_status AS to_status, count(*) AS transition_count,
+  avg(epoch(left_at) - epoch(entered_at)) / 3600 AS mean_hours
+FROM history WHERE next_status IS NOT NULL GROUP BY ALL"""
+)
+
+SHIPPING_WAIT_BY_MONTH = (
+    _STATUSES
+    + """,
+waits AS (
+  SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, (epoch_us(h.entered_at) - epoch_us(o.order_date)) / 86400e6 AS wait
+  FROM history h JOIN shop_orders o ON o.order_id = h.order_id
+  WHERE h.order_status = 'Shipped'
+  QUALIFY row_number() OVER (PARTITION BY h.order_id ORDER BY h.step) = 1
+)
+SELECT month, count(*) AS shipped_orders, avg(wait) AS mean_wait_days,
+  quantile_disc(wait, 0.5) AS median_wait_days, quantile_disc(wait, 0.9) AS p90_wait_days, max(wait) AS max_wait_days
+FROM waits GROUP BY month"""
+)
+
+UNITS_AWAITING_SHIPMENT = (
+    _STATUSES
+    + """
+SELECT l.product_id, CAST(sum(l.quantity) AS BIGINT) AS units, count(DISTINCT o.order_id) AS order_count,
+  min(o.order_date) AS oldest_order_at
+FROM current_orders o JOIN order_lines l ON l.order_id = o.order_id
+WHERE lower(rtrim(o.order_status, ' ')) IN ('payment approved', 'prepared to ship')
+GROUP BY l.product_id"""
+)
+
+STATUS_BOARD = (
+    _STATUSES
+    + "\nSELECT lower(rtrim(order_status, ' ')) AS status_key, count(*) AS order_count FROM current_orders GROUP BY 1"
+)
+
+# --------------------------------------------------------------------------- as of an order or a moment
+
+_ADDRESS_AT_ORDER = """
+address_log AS (SELECT DISTINCT * FROM address_changes),
+winners AS (
+  SELECT o.order_id, max(c.change_seq) AS change_seq
+  FROM shop_orders o JOIN address_log c
+    ON c.customer_id = o.customer_id AND c.is_primary AND c.changed_at <= o.order_date
+  GROUP BY o.order_id
+),
+shipped_to AS (
+  SELECT o.order_id, c.*
+  FROM shop_orders o JOIN winners w ON w.order_id = o.order_id JOIN address_log c ON c.change_seq = w.change_seq
+  WHERE NOT EXISTS (
+    SELECT 1 FROM address_log n
+    WHERE n.address_id = c.address_id AND n.change_seq > c.change_seq AND n.changed_at <= o.order_date
+  )
+)"""
+
+CUSTOMER_ADDRESS_AT_ORDER = (
+    "WITH "
+    + _ADDRESS_AT_ORDER
+    + """
+SELECT o.order_id, o.customer_id, o.order_date, s.address_id, s.line1, s.line2, s.city, s.country, s.zipcode
+FROM shop_orders o LEFT JOIN shipped_to s ON s.order_id = o.order_id"""
+)
+
+SALES_FACTS = (
+    _STATUSES
+    + ","
+    + _APPLIED_CHANGES
+    + ","
+    + _ADDRESS_AT_ORDER
+    + """,
+dated AS (SELECT DISTINCT l.product_id, o.order_date FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id),
+prices AS (
+  SELECT d.product_id, d.order_date,
+    arg_max(a.shipping_price, a.change_seq) FILTER (WHERE a.shipping_price IS NOT NULL) AS cost,
+    arg_max(a.selling_price, a.change_seq) FILTER (WHERE a.selling_price IS NOT NULL) AS price
+  FROM dated d JOIN applied a ON a.product_id = d.product_id AND a.changed_at <= d.order_date
+  GROUP BY ALL
+)
+SELECT o.order_id, o.order_date, o.order_status, o.customer_id, s.country AS ship_country, l.product_id, p.category_id,
+  l.quantity, coalesce(c.cost, p.shipping_price) AS unit_cost, coalesce(c.price, p.selling_price) AS unit_price
+FROM order_lines l
+JOIN current_orders o ON o.order_id = l.order_id
+JOIN products p ON p.product_id = l.product_id
+LEFT JOIN prices c ON c.product_id = l.product_id AND c.order_date = o.order_date
+LEFT JOIN shipped_to s ON s.order_id = o.order_id"""
+)
+
+PRICE_HISTORY_AS_OF = (
+    _IMAGES
+    + """,
+settings AS (
+  SELECT product_id,
+    arg_max(shipping_price, change_seq) FILTER (WHERE shipping_price IS NOT NULL) AS cost,
+    arg_max(selling_price, change_seq) FILTER (WHERE selling_price IS NOT NULL) AS price
+  FROM applied GROUP BY product_id
+),
+ended AS (
+  SELECT * FROM history WHERE price_date > TIMESTAMP '2024-07-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY price_date, change_seq) = 1
+)
+SELECT p.product_id, coalesce(e.shipping_price, s.cost, p.shipping_price) AS shipping_price,
+  coalesce(e.selling_price, s.price, p.selling_price) AS selling_price
+FROM products p LEFT JOIN settings s ON s.product_id = p.product_id LEFT JOIN ended e ON e.product_id = p.product_id"""
+)
+
+PRICE_CHANGE_IMPACT = (
+    _IMAGES
+    + """,
+sales AS (SELECT l.product_id, l.quantity, o.order_date FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id)
+SELECT i.change_seq, i.product_id, i.changed_at, i.old_selling_price, i.new_selling_price,
+  CAST(coalesce(sum(s.quantity) FILTER (WHERE s.order_date < i.changed_at), 0) AS BIGINT) AS units_before,
+  CAST(coalesce(sum(s.quantity) FILTER (WHERE s.order_date >= i.changed_at), 0) AS BIGINT) AS units_after
+FROM images i LEFT JOIN sales s ON s.product_id = i.product_id
+  AND s.order_date >= i.changed_at - INTERVAL 30 DAY AND s.order_date < i.changed_at + INTERVAL 30 DAY
+WHERE i.old_selling_price <> i.new_selling_price
+GROUP BY ALL"""
+)
+
+# Each month's changes apply after all of the month before, whatever their change_seq.
+CATALOG_REFRESH_RUNS = (
+    "WITH "
+    + _APPLIED_CHANGES
+    + """,
+prices AS (
+  SELECT a.change_seq, date_trunc('month', a.changed_at) AS month,
+    coalesce(last_value(a.shipping_price IGNORE NULLS) OVER prev, p.shipping_price) AS old_cost,
+    coalesce(last_value(a.shipping_price IGNORE NULLS) OVER cur, p.shipping_price) AS new_cost,
+    coalesce(last_value(a.selling_price IGNORE NULLS) OVER prev, p.selling_price) AS old_price,
+    coalesce(last_value(a.selling_price IGNORE NULLS) OVER cur, p.selling_price) AS new_price
+  FROM applied a JOIN products p ON p.product_id = a.product_id
+  WINDOW prev AS (PARTITION BY a.product_id ORDER BY date_trunc('month', a.changed_at), a.change_seq
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         cur AS (PARTITION BY a.product_id ORDER BY date_trunc('month', a.changed_at), a.change_seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+runs AS (
+  SELECT date_trunc('month', ch.changed_at) AS month, count(*) AS changes_read,
+    count(*) FILTER (WHERE p.change_seq IS NULL) AS changes_skipped,
+    count(*) FILTER (WHERE p.old_cost <> p.new_cost OR p.old_price <> p.new_price) AS history_rows_added
+  FROM ch LEFT JOIN prices p ON p.change_seq = ch.change_seq
+  GROUP BY 1
+)
+SELECT CAST(month AS DATE) AS month, changes_read, changes_skipped, history_rows_added,
+  CAST(sum(history_rows_added) OVER (ORDER BY month) AS BIGINT) AS history_rows_total
+FROM runs"""
+)
+
+ORDERS_PLACED_WITH_WARNING = (
+    _OUTCOMES
+    + """
+SELECT r.request_id, r.customer_id, r.requested_at AS order_date, 'Received' AS order_status,
+  CAST(len(r.lines) AS INT) AS line_count, coalesce(c.is_blocked, false) AS warned
+FROM req r JOIN customers c ON c.customer_id = r.customer_id LEFT JOIN line_codes lc ON lc.request_id = r.request_id
+WHERE lc.code IS NULL"""
+)

@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven raw shop tables and the constraints the shop declares on them.
+"""Declared schemas of the raw shop tables and the constraints the shop declares on them.
 
 The constraint specs drive the integrity checks and the bulk load; keeping them here as data
 means the checks, the load and the quarantine always agree on what a table promises.
@@ -96,9 +96,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("requested_at", TS),
         ("lines", T.ArrayType(BASKET_LINE)),
     ),
+    "order_status_changes": _schema(
+        ("order_id", T.StringType()),
+        ("change_seq", T.LongType()),
+        ("changed_at", TS),
+        ("order_status", T.StringType()),
+    ),
 }
 
-TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables that the bulk load validates and stores. Status changes are applied to stored orders.
+TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "order_status_changes")
 
 # Identity columns: the store assigns them on insert, so appended rows never give them.
 IDENTITY: dict[str, str] = {"customers": "customer_id", "products": "product_id"}
@@ -184,6 +191,7 @@ REPLAY_KEYS: dict[str, tuple[str, ...]] = {
     "address_changes": ("change_seq",),
     "product_updates": ("change_seq",),
     "baskets": ("request_id",),
+    "order_status_changes": ("change_seq",),
 }
 # Bridge tables whose identical rows are dropped as repeats; every other table keeps copies.
 SET_TABLES: tuple[str, ...] = ("category_characteristics", "product_characteristics")

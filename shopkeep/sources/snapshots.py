@@ -4,6 +4,10 @@ Parquet has no multi-file or multi-table commit, so every output goes to an atte
 not exist before, and a small marker written after all data files exist declares it complete.
 Readers take the attempt that was committed last and refuse a folder without a marker. Nothing is
 ever overwritten or deleted, so whoever still reads an earlier attempt is not disturbed.
+
+A commit may name the run that made it. The markers of a folder then are a ledger of finished runs:
+a job looks there before it repeats one, and a table that grows from run to run is the union of what
+each run added to it.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ _MARKER_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
+        T.StructField("run", T.StringType()),
     ]
 )
 
@@ -60,29 +65,60 @@ def _marker_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/{MARKER}"
 
 
-def _last_commit(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+def _commits(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
-        commits = spark.read.schema(_MARKER_SCHEMA).json(_marker_path(folder))
+        return spark.read.schema(_MARKER_SCHEMA).json(_marker_path(folder))
     except AnalysisException:
-        return 0, None
-    rows = commits.orderBy(F.desc("version"), F.desc("attempt")).take(1)
+        return None
+
+
+def _last_commit(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    commits = _commits(spark, folder)
+    rows = commits.orderBy(F.desc("version"), F.desc("attempt")).take(1) if commits is not None else []
     return (rows[0]["version"], rows[0]["attempt"]) if rows else (0, None)
 
 
+def finished_runs(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The named runs committed under `folder`, oldest first, each with its attempt. Should a run have
+    been committed twice, its first commit counts, so what it added is never read twice."""
+    commits = _commits(spark, folder)
+    rows = commits.filter("run IS NOT NULL").orderBy("version", "attempt").collect() if commits is not None else []
+    runs: dict[str, str] = {}
+    for row in rows:
+        runs.setdefault(row["run"], row["attempt"])
+    return runs
+
+
+def read_run(spark: SparkSession, folder: str, run: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """One table as the named run wrote it."""
+    return spark.read.schema(schema).parquet(f"{folder}/{finished_runs(spark, folder)[run]}/{name}")
+
+
+def read_all_runs(spark: SparkSession, folder: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """A table that grows from run to run: the rows that each finished run added to it."""
+    paths = [f"{folder}/{attempt}/{name}" for attempt in finished_runs(spark, folder).values()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The attempt folder that was committed last, or None when there is none."""
     return _last_commit(spark, folder)[1]
 
 
 def publish(
-    spark: SparkSession, folder: str, tables: dict[str, DataFrame | Callable[[str], DataFrame]], **options
+    spark: SparkSession,
+    folder: str,
+    tables: dict[str, DataFrame | Callable[[str], DataFrame]],
+    run: str | None = None,
+    **options,
 ) -> str:
     """Write several DataFrames as one all-or-nothing snapshot under `folder`.
 
     Each table goes to `folder/<attempt>/<name>` and the marker is written last, so a stop part-way
     leaves an attempt no reader will ever look at. Tables are written in the order given; one that
-    is made from earlier ones may be a function of the attempt's folder. Publishing again to the same folder commits a new
-    attempt from the tables given now, which readers see from then on."""
+    is made from earlier ones may be a function of the attempt's folder. Publishing again to the same
+    folder commits a new attempt from the tables given now, which readers see from then on. `run` names
+    the run in the folder's ledger."""
     attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     partition_by = options.get("partition_by", {})
     for name, table in tables.items():
@@ -95,7 +131,7 @@ def publish(
             writer = writer.option(key, value)
         writer.format(fmt).save(f"{folder}/{attempt}/{name}")
     version = _last_commit(spark, folder)[0] + 1
-    marker = spark.createDataFrame([(version, attempt, sorted(tables))], _MARKER_SCHEMA)
+    marker = spark.createDataFrame([(version, attempt, sorted(tables), run)], _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("append").json(_marker_path(folder))
     return folder
 
@@ -104,7 +140,7 @@ def read_published(
     spark: SparkSession,
     folder: str,
     name: str,
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
     fmt: str = "parquet",
     reader_options: dict | None = None,
 ) -> DataFrame:

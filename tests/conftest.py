@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from shopkeep.sources.schema import TABLES
+from shopkeep.sources.schema import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +51,7 @@ def small(data_root) -> str:
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every raw shop table of `folder` as a view of its own name."""
     con = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
