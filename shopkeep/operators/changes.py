@@ -143,7 +143,8 @@ def product_change_images(products: DataFrame, updates: DataFrame) -> DataFrame:
         seq="change_seq",
         values=[*VALUE_COLUMNS, "_known"],
         block="_blk",
-    )
+        through_prefix=None,
+    ).withColumns({f"through_{c}": F.coalesce(F.col(c), F.col(f"before_{c}")) for c in VALUE_COLUMNS})
     short = {"product_name": "name", "shipping_price": "shipping_price", "selling_price": "selling_price"}
     return scanned.filter("before__known").select(
         "change_seq",

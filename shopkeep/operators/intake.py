@@ -204,12 +204,13 @@ def place_orders(outcomes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def placed_order_lines(outcomes: DataFrame) -> DataFrame:
-    """One stored order line per basket line of an accepted request, repeats kept."""
+def placed_order_lines(outcomes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One stored order line per basket line of an accepted request, repeats kept, with the `carry`
+    columns of its outcome in front."""
     return (
         outcomes.filter("accepted")
-        .select(order_id_for().alias("order_id"), F.explode("lines").alias("line"))
-        .select("order_id", "line.product_id", "line.quantity")
+        .select(*carry, order_id_for().alias("order_id"), F.explode("lines").alias("line"))
+        .select(*carry, "order_id", "line.product_id", "line.quantity")
     )
 
 

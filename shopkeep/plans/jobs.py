@@ -21,7 +21,6 @@ from shopkeep.sources.snapshots import (
     publish,
     read_all_runs,
     read_published,
-    read_run,
     work_root,
 )
 from shopkeep.sources.tables import ShopTables, fill_defaults
@@ -139,7 +138,8 @@ def refresh_catalog_by_month(spark: SparkSession, products: DataFrame, updates:
         name = str(month)
         if name not in done:
             _catalog_run(spark, catalog, updates, month, out_dir)
-        catalog = read_run(spark, out_dir, name, "catalog", products.schema)
+            done = finished_runs(spark, out_dir)
+        catalog = spark.read.schema(products.schema).parquet(f"{out_dir}/{done[name]}/catalog")
     runs = read_all_runs(spark, out_dir, "run", RUN_COUNTS)
     total = F.sum("history_rows_added").over(Window.orderBy("month"))  # a row per month
     return runs.withColumn("history_rows_total", total)

@@ -567,19 +567,28 @@ def stream_catalog_upsert(spark: SparkSession, tables_dir: str, state_dir: str |
     return streams.stream_catalog_upsert(spark, tables_dir, products, _state(spark, "stream_catalog_upsert", state_dir))
 
 
-def stream_order_intake(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def _streamed_intake(spark: SparkSession, tables_dir: str, job: str, state_dir: str | None) -> dict[str, DataFrame]:
     t = _t(spark, tables_dir)
     return streams.stream_order_intake(
-        spark,
-        tables_dir,
-        t.customers,
-        t.products,
-        t.characteristics,
-        t.product_characteristics,
-        _state(spark, "stream_order_intake", state_dir),
+        spark, tables_dir, t.customers, t.products, t.characteristics, t.product_characteristics, _state(spark, job, state_dir)
     )
 
 
+def stream_order_intake(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every request and what became of it."""
+    return _streamed_intake(spark, tables_dir, "stream_order_intake", state_dir)["outcomes"]
+
+
+def stream_order_lines(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The lines of the orders taken."""
+    return _streamed_intake(spark, tables_dir, "stream_order_lines", state_dir)["order_lines"]
+
+
+def stream_status_board(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    orders = _t(spark, tables_dir).shop_orders
+    return streams.stream_status_board(spark, tables_dir, orders, _state(spark, "stream_status_board", state_dir))
+
+
 def stream_best_sellers(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     products = _t(spark, tables_dir).products
     return streams.stream_best_sellers(spark, tables_dir, products, _state(spark, "stream_best_sellers", state_dir))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,10 +73,16 @@ def _commits(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
-def _last_commit(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+def _last_commit(spark: SparkSession, folder: str) -> T.Row | None:
     commits = _commits(spark, folder)
     rows = commits.orderBy(F.desc("version"), F.desc("attempt")).take(1) if commits is not None else []
-    return (rows[0]["version"], rows[0]["attempt"]) if rows else (0, None)
+    return rows[0] if rows else None
+
+
+def last_run(spark: SparkSession, folder: str) -> str | None:
+    """The name of the run that was committed last, or None when there is none."""
+    last = _last_commit(spark, folder)
+    return last["run"] if last else None
 
 
 def finished_runs(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -89,11 +96,6 @@ def finished_runs(spark: SparkSession, folder: str) -> dict[str, str]:
     return runs
 
 
-def read_run(spark: SparkSession, folder: str, run: str, name: str, schema: T.StructType | str) -> DataFrame:
-    """One table as the named run wrote it."""
-    return spark.read.schema(schema).parquet(f"{folder}/{finished_runs(spark, folder)[run]}/{name}")
-
-
 def read_all_runs(spark: SparkSession, folder: str, name: str, schema: T.StructType | str) -> DataFrame:
     """A table that grows from run to run: the rows that each finished run added to it."""
     paths = [f"{folder}/{attempt}/{name}" for attempt in finished_runs(spark, folder).values()]
@@ -102,7 +104,8 @@ def read_all_runs(spark: SparkSession, folder: str, name: str, schema: T.StructT
 
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The attempt folder that was committed last, or None when there is none."""
-    return _last_commit(spark, folder)[1]
+    last = _last_commit(spark, folder)
+    return last["attempt"] if last else None
 
 
 def publish(
@@ -115,14 +118,14 @@ def publish(
     """Write several DataFrames as one all-or-nothing snapshot under `folder`.
 
     Each table goes to `folder/<attempt>/<name>` and the marker is written last, so a stop part-way
-    leaves an attempt no reader will ever look at. Tables are written in the order given; one that
-    is made from earlier ones may be a function of the attempt's folder. Publishing again to the same
+    leaves an attempt no reader will ever look at. Tables are written side by side; one that is made
+    from others may be a function of the attempt's folder and is written after them. Publishing again to the same
     folder commits a new attempt from the tables given now, which readers see from then on. `run` names
     the run in the folder's ledger."""
     attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     partition_by = options.get("partition_by", {})
-    for name, table in tables.items():
-        df = table(f"{folder}/{attempt}") if callable(table) else table
+
+    def write(name: str, df: DataFrame) -> None:
         writer = df.write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
@@ -130,7 +133,15 @@ def publish(
         for key, value in options.get("writer_options", {}).get(name, {}).items():
             writer = writer.option(key, value)
         writer.format(fmt).save(f"{folder}/{attempt}/{name}")
-    version = _last_commit(spark, folder)[0] + 1
+
+    with ThreadPoolExecutor(4) as pool:
+        given = [(name, table) for name, table in tables.items() if not callable(table)]
+        list(pool.map(lambda item: write(*item), given))
+    for name, table in tables.items():
+        if callable(table):
+            write(name, table(f"{folder}/{attempt}"))
+    last = _last_commit(spark, folder)
+    version = last["version"] + 1 if last else 1
     marker = spark.createDataFrame([(version, attempt, sorted(tables), run)], _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("append").json(_marker_path(folder))
     return folder

@@ -160,13 +160,14 @@ class ShopTables:
         return {n: self.get(n) for n in names}
 
 
+MAX_FILES = 1000  # of a micro-batch, so that a backlog is worked off in steps
+
+
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None):
     """A streaming read of one shop table under the declared schema: everything in `source_dir`
     named `<name>.parquet` or `<name>-*.parquet`, be it a file or a folder of part files."""
     from shopkeep.functions.shipping import ship_package
 
     ship_package(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(max_files or MAX_FILES))
     return reader.parquet(f"{source_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")

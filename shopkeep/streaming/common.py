@@ -6,23 +6,27 @@ Parquet file sink. The sink's commit log makes each micro-batch's files visible
 exactly once, and the checkpoint holds source offsets and operator state, so a stopped job
 resumes where it left off and a replayed micro-batch never writes twice.
 
-Running results (totals that change as rows arrive) are appended as versioned rows: every time
-a key's value changes, a row with a higher version is written. `latest` turns that change log
-into the current table, so the sink stays append-only and the current table is always whole.
+Running results (totals that change as rows arrive) are appended as partial rows, which combine in
+any order: sums, or latest settings by change sequence. Every partial row carries the number of its
+micro-batch. `run_and_publish` folds them into snapshots that remember the last micro-batch they hold,
+so whoever reads adds only the rows of newer ones, and a restart counts nothing twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopkeep.functions.shipping import ship_package
+from shopkeep.sources.snapshots import last_run, publish, read_published
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -42,13 +46,12 @@ def state_on_disk(spark: SparkSession):
         spark.conf.set(STATE_STORE, chosen)
 
 
-def run_to_end(
-    df: DataFrame,
-    sink_dir: str,
-    checkpoint_dir: str,
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Append a streaming DataFrame to a Parquet sink until the source is drained."""
+BATCH = "batch"  # column of partial rows: the micro-batch that wrote them
+BATCH_PROPERTY = "streaming.sql.batchId"  # where Spark tells tasks which micro-batch they belong to
+
+
+def start_stream(df: DataFrame, sink_dir: str, checkpoint_dir: str, partition_by: Sequence[str] = ()):
+    """Start appending a streaming DataFrame to a Parquet sink until the source is drained."""
     ship_package(df.sparkSession)
     writer = (
         df.writeStream.format("parquet")
@@ -60,11 +63,85 @@ def run_to_end(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with state_on_disk(df.sparkSession):
-        query = writer.start()
-        query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error
+        return writer.start()
+
+
+def run_to_end(df: DataFrame, sink_dir: str, checkpoint_dir: str, partition_by: Sequence[str] = ()) -> None:
+    """Append a streaming DataFrame to a Parquet sink and wait until the source is drained."""
+    start_stream(df, sink_dir, checkpoint_dir, partition_by).awaitTermination()
+
+
+def run_and_publish(
+    partial: DataFrame,
+    state_dir: str,
+    name: str,
+    merge: Callable[[DataFrame], DataFrame],
+    tables: dict[str, Callable[[DataFrame], DataFrame]],
+) -> str:
+    """Run a stream of partial rows to its end, and publish tables made from them after its micro-batches.
+
+    `merge` combines partial rows into fewer of the same columns; each of `tables` makes a finished table
+    from merged ones. While the stream runs, every new micro-batch is folded into the last snapshot and
+    the tables are published with it; should several end meanwhile, they are folded together. Returns
+    the snapshot folder."""
+
+    def publish_batches(spark: SparkSession, sink: str, folder: str, upto: int) -> None:
+        rows = merge(unfolded_rows(spark, sink, schema, folder).filter(F.col(BATCH) <= upto)).withColumn(BATCH, F.lit(upto))
+
+        def finished(make):
+            return lambda written: make(spark.read.schema(schema).parquet(f"{written}/rows"))
+
+        made = {table: finished(make) for table, make in tables.items()}
+        publish(spark, folder, {"rows": rows.select(*schema.fieldNames())} | made, run=str(upto))
+
+    schema = partial.schema
+    return _follow(partial, state_dir, name, publish_batches)
+
+
+def run_and_append(
+    rows: DataFrame, state_dir: str, name: str, make: Callable[[DataFrame, str], dict[str, DataFrame]]
+) -> str:
+    """Run a stream to its end, and publish the tables that `make(new rows, folder)` gives after its
+    micro-batches. What a micro-batch adds to all tables commits together, and what earlier ones added
+    stays as it is: `read_all_runs` reads such a table. Returns the folder."""
+    landed = rows.mapInArrow(_add_batch, _with_batch(rows.schema))
+
+    def publish_batches(spark: SparkSession, sink: str, folder: str, upto: int) -> None:
+        held = last_run(spark, folder)
+        newer = read_sink(spark, sink, landed.schema).filter((F.col(BATCH) > int(held or -1)) & (F.col(BATCH) <= upto))
+        publish(spark, folder, make(newer.drop(BATCH), folder), run=str(upto))
+
+    return _follow(landed, state_dir, name, publish_batches)
+
+
+def _follow(df: DataFrame, state_dir: str, name: str, publish_batches: Callable[[SparkSession, str, str, int], None]) -> str:
+    """Run a stream to its end and call `publish_batches` whenever its sink holds micro-batches that the
+    snapshot folder doesn't. The number of the newest is the name of the run that publishes it, so it
+    commits with the tables."""
+    spark, sink, folder = df.sparkSession, f"{state_dir}/{name}", f"{state_dir}/{name}_tables"
+    query = start_stream(df, sink, f"{state_dir}/_checkpoints/{name}", [BATCH])
+    seen, running = None, True
+    while running:
+        running = not query.awaitTermination(1)
+        progress = query.lastProgress
+        batch = progress["batchId"] if progress else None
+        if running and batch == seen:
+            continue
+        seen, held = batch, last_run(spark, folder)
+        newest = read_sink(spark, sink, df.schema).agg(F.max(BATCH)).first()[0]
+        if held is None or (newest is not None and newest > int(held)):
+            publish_batches(spark, sink, folder, -1 if newest is None else newest)
+    return folder
+
+
+def unfolded_rows(spark: SparkSession, sink: str, schema: T.StructType, folder: str) -> DataFrame:
+    """Partial rows that together hold every committed micro-batch once: the merged rows of the last
+    snapshot, and those of newer micro-batches. Files of older ones are not read."""
+    held = last_run(spark, folder)
+    rows = read_sink(spark, sink, schema)
+    if held is None:
+        return rows
+    return read_published(spark, folder, "rows", schema=schema).unionByName(rows.filter(F.col(BATCH) > int(held)))
 
 
 def read_sink(spark: SparkSession, sink_dir: str, schema: T.StructType) -> DataFrame:
@@ -83,7 +160,27 @@ def latest(df: DataFrame, keys: Sequence[str], version: str = "version") -> Data
 # (vectorized, map-side) and appends one row per key to the sink; the view adds the partial
 # rows up. Sums combine in any order, so no per-key state is needed, a hot key costs one row
 # per partition and batch, and the file sink's commit log keeps each batch's rows exactly once.
-# Compacting the sink (summing old partial rows into one snapshot) keeps reads short.
+
+
+def _stamped(combine):
+    """`combine` with the number of the micro-batch added to its rows."""
+
+    def run(batches):
+        batch = int(TaskContext.get().getLocalProperty(BATCH_PROPERTY))
+        for pdf in combine(batches):
+            yield pdf.assign(**{BATCH: batch})
+
+    return run
+
+
+def _add_batch(batches):
+    number = int(TaskContext.get().getLocalProperty(BATCH_PROPERTY))
+    for rows in batches:
+        yield rows.append_column(BATCH, pa.repeat(pa.scalar(number, pa.int64()), rows.num_rows))
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
 
 
 def _combine_sums(keys: Sequence[str], columns: Sequence[str]):
@@ -108,12 +205,17 @@ def _combine_sums(keys: Sequence[str], columns: Sequence[str]):
 def partial_sums(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The rows of a stream summed per key within each partition of each micro-batch."""
     picked = rows.select(*keys, *[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")).alias(c) for c in columns])
-    return picked.mapInPandas(_combine_sums(keys, columns), picked.schema)
+    return picked.mapInPandas(_stamped(_combine_sums(keys, columns)), _with_batch(picked.schema))
+
+
+def add_up(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Totals per key: all partial rows added up."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
 
 
 def sums_view(spark: SparkSession, sink_dir: str, schema: T.StructType, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Current totals per key: all partial rows added up."""
-    return read_sink(spark, sink_dir, schema).groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+    """Current totals per key, over all rows of a sink."""
+    return add_up(read_sink(spark, sink_dir, schema), keys, columns)
 
 
 def _combine_latest(key: str, seq: str, values: Sequence[str]):
@@ -158,23 +260,20 @@ def _combine_latest(key: str, seq: str, values: Sequence[str]):
     return combine
 
 
-def partial_latest(rows: DataFrame, key: str, seq: str, values: Sequence[str]) -> tuple[DataFrame, T.StructType]:
+def partial_latest(rows: DataFrame, key: str, seq: str, values: Sequence[str]) -> DataFrame:
     """Per key and value column, the highest-seq setting within each partition of each
-    micro-batch (columns `<v>_seq` and `<v>`), and the schema of those rows."""
+    micro-batch (columns `<v>_seq` and `<v>`)."""
     types = {f.name: f.dataType for f in rows.schema.fields}
     fields = [T.StructField(key, types[key])]
     for v in values:
         fields += [T.StructField(v, types[v]), T.StructField(f"{v}_seq", T.LongType())]
-    schema = T.StructType(fields)
     picked = rows.select(key, seq, *values)
-    combined = picked.mapInPandas(_combine_latest(key, seq, values), schema)
-    return combined, schema
+    return picked.mapInPandas(_stamped(_combine_latest(key, seq, values)), _with_batch(T.StructType(fields)))
 
 
-def latest_view(spark: SparkSession, sink_dir: str, schema: T.StructType, key: str, values: Sequence[str]) -> DataFrame:
+def latest_settings(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Per key and value column, the highest-seq setting over all partial rows (NULL with
     NULL `<v>_seq` when no row set it)."""
-    rows = read_sink(spark, sink_dir, schema)
     picks = [
         F.max(F.when(F.col(f"{v}_seq").isNotNull(), F.struct(F.col(f"{v}_seq").alias("s"), F.col(v).alias("v")))).alias(v)
         for v in values
@@ -207,4 +306,4 @@ def _combine_latest_rows(keys: Sequence[str], seq: str):
 def partial_latest_rows(rows: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
     """Per key, the row with the highest seq within each partition of each micro-batch; the
     view keeps the highest over all of them (`latest(..., version=seq)`)."""
-    return rows.mapInPandas(_combine_latest_rows(keys, seq), rows.schema)
+    return rows.mapInPandas(_stamped(_combine_latest_rows(keys, seq)), _with_batch(rows.schema))

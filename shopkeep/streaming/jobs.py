@@ -7,26 +7,27 @@ resumes: rows already processed are neither lost nor counted twice.
 
 from __future__ import annotations
 
-import uuid
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopkeep.functions.columns import canonical_status, wall_micros, wall_time
-from shopkeep.operators import changes, intake
+from shopkeep.functions.columns import canonical_status, status_key, wall_micros, wall_time
+from shopkeep.operators import changes, intake, statuses
 from shopkeep.sources.schema import FEED_MONEY, MONEY, SCHEMAS
-from shopkeep.sources.snapshots import publish
+from shopkeep.sources.snapshots import read_all_runs, read_published, work_root
 from shopkeep.sources.tables import read_stream
 from shopkeep.streaming.common import (
     NO_TIMEOUT,
+    add_up,
     latest,
-    latest_view,
+    latest_settings,
     partial_latest,
     partial_latest_rows,
     partial_sums,
     read_sink,
+    run_and_append,
+    run_and_publish,
     run_to_end,
     sums_view,
 )
@@ -244,7 +245,7 @@ def stream_best_sellers(
     spark: SparkSession, source_dir: str, products: DataFrame, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Running units and lines per catalogue product as order lines arrive (lines are a bag:
-    identical lines all count)."""
+    identical lines all count), published after every micro-batch."""
     lines = (
         read_stream(spark, source_dir, "order_lines", max_files)
         .filter(F.col("product_id").isNotNull())
@@ -256,13 +257,19 @@ def stream_best_sellers(
         )
     )
     cols = ["total_quantity", "line_count"]
-    totals = partial_sums(lines, ["product_id"], cols)
-    sink, ck = _paths(state_dir, "best_sellers")
-    run_to_end(totals, sink, ck)
-    current = sums_view(spark, sink, totals.schema, ["product_id"], cols)
-    return current.join(products.select("product_id", "product_name"), "product_id").select(
-        "product_id", "product_name", "total_quantity", "line_count"
+    names = products.select("product_id", "product_name")
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return rows.join(names, "product_id").select("product_id", "product_name", "total_quantity", "line_count")
+
+    folder = run_and_publish(
+        partial_sums(lines, ["product_id"], cols),
+        state_dir,
+        "best_sellers",
+        merge=lambda rows: add_up(rows, ["product_id"], cols),
+        tables={"best_sellers": ranked},
     )
+    return read_published(spark, folder, "best_sellers")
 
 
 def stream_active_customers(
@@ -316,36 +323,33 @@ def stream_order_ingest(
     qsink, qck = _paths(state_dir, "quarantine")
     run_to_end(good, sink, ck, partition_by=["order_month"])
     run_to_end(bad, qsink, qck)
-    return spark.read.parquet(sink).select("order_id", "customer_id", "order_date", "order_status")
+    return read_sink(spark, sink, good.schema).select("order_id", "customer_id", "order_date", "order_status")
 
 
 # --------------------------------------------------------------------------- addresses
 
 
-ADDRESS_OUT = (
-    "kind string, key_id long, change_seq long, customer_id long, line1 string, line2 string, "
-    "city string, country string, zipcode string, is_primary boolean"
-)
-
-
 def stream_primary_address(spark: SparkSession, source_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the address book current: each micro-batch appends, per partition, each address's
-    latest change and each customer's latest promotion (one query, so both commit together);
-    the view keeps the highest change_seq of each and joins the two, so the book holds at most
-    one primary per customer after every micro-batch. Latest-by-seq merges in any order, so
-    late and replayed changes need no state."""
+    latest change and each customer's latest promotion (one query, so both commit together), and a
+    whole book is published from the highest change_seq of each. So it holds at most one primary
+    per customer after every micro-batch. Latest-by-seq merges in any order, so late and replayed
+    changes need no state."""
     changes = read_stream(spark, source_dir, "address_changes", max_files)
     cols = ["change_seq", "customer_id", "line1", "line2", "city", "country", "zipcode", "is_primary"]
     by_address = changes.select(F.lit("a").alias("kind"), F.col("address_id").alias("key_id"), *cols)
     by_customer = changes.filter(F.col("is_primary")).select(F.lit("c").alias("kind"), F.col("customer_id").alias("key_id"), *cols)
-    latest_rows = partial_latest_rows(by_address.unionByName(by_customer), ["kind", "key_id"], "change_seq")
-    sink, ck = _paths(state_dir, "address_state")
-    run_to_end(latest_rows, sink, ck)
-    return address_book_view(spark, sink)
+    folder = run_and_publish(
+        partial_latest_rows(by_address.unionByName(by_customer), ["kind", "key_id"], "change_seq"),
+        state_dir,
+        "address_book",
+        merge=lambda rows: latest(rows, ["kind", "key_id"], version="change_seq"),
+        tables={"address_book": _address_book},
+    )
+    return read_published(spark, folder, "address_book")
 
 
-def address_book_view(spark: SparkSession, sink: str) -> DataFrame:
-    rows = latest(read_sink(spark, sink, _schema(ADDRESS_OUT)), ["kind", "key_id"], version="change_seq")
+def _address_book(rows: DataFrame) -> DataFrame:
     book = rows.filter(F.col("kind") == "a")
     winners = rows.filter(F.col("kind") == "c").select(F.col("key_id").alias("customer_id"), F.col("change_seq").alias("winning_seq"))
     return book.join(winners, "customer_id", "left").select(
@@ -361,6 +365,33 @@ def address_book_view(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------- order statuses
+
+
+def stream_status_board(
+    spark: SparkSession, source_dir: str, orders: DataFrame, state_dir: str, max_files: int | None = None
+) -> DataFrame:
+    """Keep the number of orders in each status current as status changes arrive. Each micro-batch
+    appends, per partition, the latest change of each order; a whole board is published from the
+    highest change_seq of each order and the status it was stored with."""
+    moves = statuses.allowed_changes(read_stream(spark, source_dir, "order_status_changes", max_files))
+
+    def board(rows: DataFrame) -> DataFrame:
+        moved = rows.select("order_id", F.col("order_status").alias("_status"), F.lit(True).alias("_moved"))
+        status = F.when(F.col("_moved"), F.col("_status")).otherwise(F.col("order_status"))
+        current = orders.select("order_id", "order_status").join(moved, "order_id", "left")
+        return current.groupBy(status_key(status).alias("status_key")).agg(F.count("*").alias("order_count"))
+
+    folder = run_and_publish(
+        partial_latest_rows(moves.select("order_id", "change_seq", "order_status"), ["order_id"], "change_seq"),
+        state_dir,
+        "status_board",
+        merge=lambda rows: latest(rows, ["order_id"], version="change_seq"),
+        tables={"status_board": board},
+    )
+    return read_published(spark, folder, "status_board")
+
+
 # --------------------------------------------------------------------------- catalogue
 
 
@@ -382,29 +413,31 @@ def stream_catalog_upsert(
     spark: SparkSession, source_dir: str, products: DataFrame, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Merge the product change feed into the catalogue as it arrives: each micro-batch
-    appends, per partition, each product's highest-change_seq setting of every column, and the
-    view keeps the highest over all of them, so a late change never overwrites a newer value
+    appends, per partition, each product's highest-change_seq setting of every column, and a new
+    catalogue is published from the highest of all, so a late change never overwrites a newer value
     and replays change nothing. Skipped changes (unknown product, over-long name, price outside
     decimal(10,2)) are written aside with the reason."""
-    # settings of unknown products find no row in the view, so only the skipped changes need a join
+    # settings of unknown products find no row in the catalogue, so only the skipped changes need a join
     valid = changes.valid_settings(read_stream(spark, source_dir, "product_updates", max_files)).filter(
         F.col("product_id").isNotNull()
     )
     feed = _validated_changes(spark, source_dir, products, max_files)
     skipped = feed.filter(F.col("reason") != "").select(*SCHEMAS["product_updates"].fieldNames(), "reason")
-    settings, schema = partial_latest(valid, "product_id", "change_seq", CATALOG_VALUES)
-    sink, ck = _paths(state_dir, "catalog_settings")
     ssink, sck = _paths(state_dir, "skipped_changes")
-    run_to_end(settings, sink, ck)
+    folder = run_and_publish(
+        partial_latest(valid, "product_id", "change_seq", CATALOG_VALUES),
+        state_dir,
+        "catalog",
+        merge=lambda rows: latest_settings(rows, "product_id", CATALOG_VALUES),
+        tables={"catalog": lambda rows: _catalog(products, rows)},
+    )
     run_to_end(skipped, ssink, sck)
-    return catalog_view(spark, products, sink, schema)
+    return read_published(spark, folder, "catalog", schema=products.schema)
 
 
-def catalog_view(spark: SparkSession, products: DataFrame, sink: str, schema: T.StructType) -> DataFrame:
-    cur = latest_view(spark, sink, schema, "product_id", CATALOG_VALUES).select(
-        "product_id", *[F.col(v).alias(f"_{v}") for v in CATALOG_VALUES]
-    )
-    return products.join(cur, "product_id", "left").select(
+def _catalog(products: DataFrame, settings: DataFrame) -> DataFrame:
+    current = settings.select("product_id", *[F.col(v).alias(f"_{v}") for v in CATALOG_VALUES])
+    return products.join(current, "product_id", "left").select(
         "product_id",
         F.coalesce("_product_name", "product_name").alias("product_name"),
         F.coalesce("_shipping_price", "shipping_price").cast(MONEY).alias("shipping_price"),
@@ -493,7 +526,7 @@ def stream_price_history(
     """Append price history rows (old cost and selling price, stamped with the change time) as
     product changes arrive. The current prices are carried in checkpointed per-product state
     across micro-batches and restarts; replays are dropped by a streaming de-duplication on
-    change_seq. Also publishes the final catalogue snapshot."""
+    change_seq. Also keeps the catalogue current, see `stream_catalog_upsert`."""
     feed = _validated_changes(spark, source_dir, products, max_files)
     valid = (
         feed.filter(F.col("reason") == "")
@@ -513,8 +546,7 @@ def stream_price_history(
     )
     sink, ck = _paths(state_dir, "history")
     run_to_end(rows, sink, ck)
-    catalog = stream_catalog_upsert(spark, source_dir, products, f"{state_dir}/catalog", max_files)
-    publish(spark, f"{state_dir}/final_catalog-{uuid.uuid4().hex[:12]}", {"catalog": catalog})
+    stream_catalog_upsert(spark, source_dir, products, f"{state_dir}/catalog", max_files)
     return price_history_view(spark, products, sink)
 
 
@@ -543,81 +575,13 @@ def price_history_view(spark: SparkSession, products: DataFrame, sink: str) -> D
 # --------------------------------------------------------------------------- order intake
 
 
-INTAKE_OUT = (
-    "kind string, request_id long, customer_id long, requested_at timestamp_ntz, accepted boolean, "
-    "reason_code int, reason string, line_count int, order_id string, line_no int, product_id long, "
-    "quantity int, characteristic_id long"
-)
-INTAKE_COLUMNS = [part.strip().split(" ")[0] for part in INTAKE_OUT.split(",")]
-
-
-def _decide_requests(batches):
-    """Per partition of a micro-batch (all rows of a request share one partition): the outcome
-    of every request and, when accepted, its order lines, decided with vectorized pandas."""
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    has_line = rows["line_no"].notna()
-    rows["_null_field"] = has_line & (rows["product_id"].isna() | rows["quantity"].isna() | rows["characteristic_id"].isna())
-    rows["_unknown_product"] = has_line & rows["product_id"].notna() & ~rows["known_product"].astype(bool)
-    rows["_unknown_char"] = has_line & rows["characteristic_id"].notna() & ~rows["known_characteristic"].astype(bool)
-    req = rows.groupby("request_id", sort=False).agg(
-        customer_id=("customer_id", "first"),
-        requested_at=("requested_at", "first"),
-        line_count=("line_count", "first"),
-        order_id=("order_id", "first"),
-        blocked=("blocked", "any"),
-        known_customer=("known_customer", "any"),
-        null_field=("_null_field", "any"),
-        unknown_product=("_unknown_product", "any"),
-        unknown_char=("_unknown_char", "any"),
-    ).reset_index()
-    code = pd.Series(pd.NA, index=req.index, dtype="Int64")
-    for value, hit in reversed(
-        [
-            (1, req["blocked"]),
-            (2, req["customer_id"].isna() | ~req["known_customer"]),
-            (3, req["null_field"]),
-            (4, req["unknown_product"]),
-            (5, req["unknown_char"]),
-        ]
-    ):
-        code = code.mask(hit.astype(bool), value)
-    accepted = code.isna()
-    out_requests = pd.DataFrame(
-        {
-            "kind": "request",
-            "request_id": req["request_id"].astype("int64"),
-            "customer_id": req["customer_id"].astype("Int64"),
-            "requested_at": req["requested_at"],
-            "accepted": accepted,
-            "reason_code": code.astype("Int32"),
-            "reason": code.map(lambda c: None if pd.isna(c) else intake.REASONS[int(c)]).astype(object),
-            "line_count": req["line_count"].astype("Int32"),
-            "order_id": req["order_id"].where(accepted, None),
-        }
-    )
-    taken = set(req.loc[accepted, "request_id"].tolist())
-    lines = rows[has_line & rows["request_id"].isin(taken)]
-    out_lines = pd.DataFrame(
-        {
-            "kind": "line",
-            "request_id": lines["request_id"].astype("int64"),
-            "customer_id": lines["customer_id"].astype("Int64"),
-            "requested_at": lines["requested_at"],
-            "accepted": True,
-            "reason_code": pd.array([pd.NA] * len(lines), dtype="Int32"),
-            "reason": pd.Series([None] * len(lines), dtype=object, index=lines.index),
-            "line_count": lines["line_count"].astype("Int32"),
-            "order_id": lines["order_id"],
-            "line_no": lines["line_no"].astype("Int32"),
-            "product_id": lines["product_id"].astype("Int64"),
-            "quantity": lines["quantity"].astype("Int32"),
-            "characteristic_id": lines["characteristic_id"].astype("Int64"),
-        }
-    )
-    yield pd.concat([out_requests, out_lines], ignore_index=True)[INTAKE_COLUMNS]
+INTAKE_TABLES = {
+    "outcomes": "request_id long, customer_id long, accepted boolean, reason_code int, line_count int, order_id string",
+    "orders": "order_id string, customer_id long, order_date timestamp_ntz, order_status string",
+    "order_lines": "request_id long, order_id string, product_id long, quantity int",
+    "rejections": "request_id long, customer_id long, reason_code int, reason string",
+    "new_product_characteristics": "product_id long, characteristic_id long",
+}
 
 
 def stream_order_intake(
@@ -629,79 +593,28 @@ def stream_order_intake(
     product_characteristics: DataFrame,
     state_dir: str,
     max_files: int | None = None,
-) -> DataFrame:
-    """Order intake as baskets arrive: outcomes, orders and their lines of each micro-batch go
-    to one sink, so they commit together or not at all. Seen request ids live in the state of
-    a streaming de-duplication, so a replay never creates a second order; the decision itself
-    needs no state and runs vectorized per partition after a shuffle by request_id. Returns
-    the outcomes, and publishes orders, order lines, rejections and newly registered variants as
-    tables of the snapshot folder `<state_dir>/tables`."""
-    cust = customers.select("customer_id", F.col("is_blocked").alias("blocked"), F.lit(True).alias("known_customer"))
-    prod = products.select("product_id", F.lit(True).alias("known_product"))
-    chars = characteristics.select("characteristic_id", F.lit(True).alias("known_characteristic"))
-    exploded = (
-        read_stream(spark, source_dir, "baskets", max_files)
-        .dropDuplicates(["request_id"])
-        .select(
-            "request_id",
-            "customer_id",
-            "requested_at",
-            F.size("lines").cast("int").alias("line_count"),
-            intake.order_id_for().alias("order_id"),
-            F.posexplode_outer("lines").alias("pos", "line"),
-        )
-        .select(
-            "request_id",
-            "customer_id",
-            "requested_at",
-            "line_count",
-            "order_id",
-            (F.col("pos") + 1).cast("int").alias("line_no"),
-            F.col("line.product_id").alias("product_id"),
-            F.col("line.quantity").alias("quantity"),
-            F.col("line.characteristic_id").alias("characteristic_id"),
-        )
-        .join(cust, "customer_id", "left")
-        .join(prod, "product_id", "left")
-        .join(chars, "characteristic_id", "left")
-        .select(
-            "request_id", "customer_id", "requested_at", "line_count", "order_id", "line_no", "product_id", "quantity",
-            "characteristic_id",
-            F.coalesce("blocked", F.lit(False)).alias("blocked"),
-            F.coalesce("known_customer", F.lit(False)).alias("known_customer"),
-            F.coalesce("known_product", F.lit(False)).alias("known_product"),
-            F.coalesce("known_characteristic", F.lit(False)).alias("known_characteristic"),
-        )
-    )
-    rows = exploded.repartition("request_id").mapInPandas(_decide_requests, _schema(INTAKE_OUT))
-    sink, ck = _paths(state_dir, "intake")
-    run_to_end(rows, sink, ck)
-    publish(spark, f"{state_dir}/tables", intake_tables(spark, sink, product_characteristics))
-    return intake_outcomes_view(spark, sink)
-
-
-def intake_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return read_sink(spark, sink, _schema(INTAKE_OUT))
-
-
-def intake_outcomes_view(spark: SparkSession, sink: str) -> DataFrame:
-    return intake_sink(spark, sink).filter(F.col("kind") == "request").select(
-        "request_id", "customer_id", "accepted", "reason_code", "line_count", "order_id"
-    )
-
+) -> dict[str, DataFrame]:
+    """Order intake as baskets arrive; returns the tables it keeps (see `INTAKE_TABLES`).
+
+    The stream itself only drops replays, by the request ids in its state, and lands the requests. The
+    rules of the batch intake then decide each micro-batch, and what it adds to all tables commits at
+    once: a stop in between shows all of a micro-batch or nothing. A variant is new when neither the
+    catalogue nor an earlier micro-batch has it."""
+
+    def decide(requests: DataFrame, folder: str) -> dict[str, DataFrame]:
+        work_root(spark)
+        outcomes = intake.request_outcomes(requests, customers, products, characteristics).checkpoint(eager=True)
+        name = "new_product_characteristics"
+        registered = read_all_runs(spark, folder, name, INTAKE_TABLES[name])
+        known = product_characteristics.select("product_id", "characteristic_id").unionByName(registered)
+        return {
+            "outcomes": intake.intake_report(outcomes),
+            "orders": intake.place_orders(outcomes).select("order_id", "customer_id", "order_date", "order_status"),
+            "order_lines": intake.placed_order_lines(outcomes, carry=["request_id"]),
+            "rejections": intake.reject_orders(outcomes),
+            name: intake.register_characteristics(outcomes, known),
+        }
 
-def intake_tables(spark: SparkSession, sink: str, product_characteristics: DataFrame) -> dict[str, DataFrame]:
-    """Orders, order lines, rejections and newly registered variants from the intake sink."""
-    rows = intake_sink(spark, sink)
-    requests = rows.filter(F.col("kind") == "request")
-    lines = rows.filter(F.col("kind") == "line")
-    return {
-        "orders": requests.filter("accepted").select(
-            "order_id", "customer_id", F.col("requested_at").alias("order_date"), F.lit("Received").alias("order_status")
-        ),
-        "order_lines": lines.select("order_id", "product_id", "quantity"),
-        "rejections": requests.filter(~F.col("accepted")).select("request_id", "customer_id", "reason_code", "reason"),
-        "new_product_characteristics": lines.select("product_id", "characteristic_id")
-        .distinct()
-        .join(product_characteristics.select("product_id", "characteristic_id"), ["product_id", "characteristic_id"], "left_anti"),
-    }
+    requests = read_stream(spark, source_dir, "baskets", max_files).dropDuplicates(["request_id"])
+    folder = run_and_append(requests, state_dir, "requests", decide)
+    return {name: read_all_runs(spark, folder, name, schema) for name, schema in INTAKE_TABLES.items()}

@@ -48,7 +48,9 @@ CASES = {
     "order_intake": ("baskets", "requested_at", reference_sql.INTAKE_CODES,
                      lambda spark, src, tiny, st, mf: streams.stream_order_intake(
                          spark, src, scan_table(spark, tiny, "customers"), scan_table(spark, tiny, "products"),
-                         scan_table(spark, tiny, "characteristics"), scan_table(spark, tiny, "product_characteristics"), st, mf)),
+                         scan_table(spark, tiny, "characteristics"), scan_table(spark, tiny, "product_characteristics"), st, mf)["outcomes"]),
+    "status_board": ("order_status_changes", "change_seq", reference_sql.STATUS_BOARD,
+                     lambda spark, src, tiny, st, mf: streams.stream_status_board(spark, src, scan_table(spark, tiny, "shop_orders"), st, mf)),
 }
 
 

@@ -81,11 +81,10 @@ def test_streamed_intake_tables_hold_everything_once_after_a_restart(spark, tiny
     baskets = pq.read_table(f"{tiny}/baskets.parquet")
     tables = [scan_table(spark, tiny, n) for n in ("customers", "products", "characteristics", "product_characteristics")]
     pq.write_table(baskets.slice(0, 100), f"{source}/baskets-1.parquet")
-    streams.stream_order_intake(spark, source, *tables, state)
-    early = read_published(spark, f"{state}/tables", "orders")
+    early = streams.stream_order_intake(spark, source, *tables, state)["orders"]
     n_early = early.count()
     pq.write_table(baskets.slice(50), f"{source}/baskets-2.parquet")  # half of the first file again
-    streams.stream_order_intake(spark, source, *tables, state)
+    streamed = streams.stream_order_intake(spark, source, *tables, state)
     assert early.count() == n_early
 
     jobs.take_orders(spark, scan_table(spark, tiny, "baskets"), *tables, f"{workdir}/batch")
@@ -95,8 +94,8 @@ def test_streamed_intake_tables_hold_everything_once_after_a_restart(spark, tiny
         "rejections": ["request_id", "customer_id", "reason_code"],
         "new_product_characteristics": ["product_id", "characteristic_id"],
     }.items():
-        streamed, batch = (read_published(spark, d, name).select(*columns) for d in (f"{state}/tables", f"{workdir}/batch"))
-        assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty(), name
+        found, batch = streamed[name].select(*columns), read_published(spark, f"{workdir}/batch", name).select(*columns)
+        assert found.exceptAll(batch).isEmpty() and batch.exceptAll(found).isEmpty(), name
 
 
 def test_price_history_grows_over_refreshes(spark, tiny, workdir):
