@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from shopkeep.functions.columns import wall_micros, wall_time
 from shopkeep.operators import changes, modeling
 from shopkeep.plans import jobs, queries
-from shopkeep.sources.schema import TABLES
-from shopkeep.sources.snapshots import read_published
+from shopkeep.sources.schema import SCHEMAS, TABLES
+from shopkeep.sources.snapshots import finished_runs, last_run, read_all_runs, read_published
 from shopkeep.sources.tables import SchemaMismatch, scan_table
 from shopkeep.streaming import jobs as streams
+from shopkeep.streaming.common import BATCH, unfolded_rows
 
 
 def test_every_file_of_a_table_must_have_the_declared_columns(spark, tiny, workdir):
@@ -109,6 +110,116 @@ def test_price_history_grows_over_refreshes(spark, tiny, workdir):
     assert sorted(map(tuple, history.collect())) == sorted(map(tuple, whole.collect()))
 
 
+def test_monthly_refreshes_start_from_the_last_and_are_never_repeated(spark, tiny, workdir):
+    products, updates = scan_table(spark, tiny, "products"), scan_table(spark, tiny, "product_updates")
+    early = updates.filter(F.month("changed_at") <= 2)
+    first = jobs.refresh_catalog_by_month(spark, products, early, workdir).orderBy("month").collect()
+    assert [r.month.month for r in first] == [1, 2]
+    finished = finished_runs(spark, workdir)
+    later = jobs.refresh_catalog_by_month(spark, products, updates.filter(F.month("changed_at") <= 3), workdir).orderBy("month").collect()
+    assert later[:2] == first and len(later) == 3
+    assert list(finished_runs(spark, workdir).items())[:2] == list(finished.items())
+    history = jobs.monthly_price_history(spark, workdir)
+    assert history.count() == later[-1].history_rows_total == history.select("change_seq").distinct().count()
+
+
+def test_signups_join_the_stored_table_once(spark, workdir):
+    """Made-up customers: taken e-mails, missing and over-long names, and a batch sent twice."""
+    now = dt.datetime(2025, 1, 1)
+    customers = spark.createDataFrame(
+        [(1, None, "A", "B", "a@x.example", None), (2, None, "A", "B", "A@X.example ", True)], SCHEMAS["customers"]
+    )
+    signups = spark.createDataFrame(
+        [
+            (10, "C", "D", "A@x.example"), (11, "C", None, "c@x.example"), (12, "C" * 56, "D", "c@x.example"),
+            (14, "C", "D", "C@x.example"), (13, "C", "D", "c@x.example  "), (15, "E", "F", "e@x.example"),
+        ],
+        "customer_id long, first_name string, last_name string, email string",
+    )
+    for _ in range(2):
+        table = jobs.import_signups(spark, customers, signups, workdir, "batch 1", now)
+        assert {r.customer_id: (r.created_at, r.is_blocked) for r in table.collect()} == {
+            1: (None, None), 2: (None, True), 13: (now, False), 15: (now, False)
+        }
+        assert table.count() == 4
+    refused = read_published(spark, workdir, "refused")
+    assert {r.customer_id: r.reason for r in refused.collect()} == {
+        10: "e-mail taken by a customer", 11: "last_name missing", 12: "first_name longer than 55", 14: "e-mail taken by another sign-up"
+    }
+    second = jobs.import_signups(spark, customers, signups.filter("customer_id = 15"), workdir, "batch 2", now)
+    assert second.count() == 4
+
+
+def test_inserted_orders_and_addresses_get_their_defaults(spark, workdir):
+    now = dt.datetime(2025, 1, 1)
+    orders = spark.createDataFrame([("o1", 1, "Received")], "order_id string, customer_id long, order_status string")
+    for run in ("a", "a", "b"):
+        stored = jobs.insert_rows(spark, "shop_orders", orders, f"{workdir}/orders", run, now)
+    assert [tuple(r) for r in stored.collect()] == [("o1", 1, now, "Received")] * 2
+    address = spark.createDataFrame([(5, 1, "x")], "address_id long, customer_id long, line1 string")
+    row = jobs.insert_rows(spark, "address_changes", address, f"{workdir}/addresses", "a", now).first()
+    assert (row.address_id, row.line1, row.is_primary, row.line2) == (5, "x", False, None)
+
+
+def test_facts_and_lines_set_aside_are_the_stored_lines(spark, tiny, workdir):
+    facts = queries.sales_fact_load(spark, tiny, workdir)
+    aside = read_published(spark, workdir, "lines_set_aside")
+    lines = scan_table(spark, tiny, "order_lines")
+    both = facts.select(*lines.columns).unionByName(aside.select(*lines.columns))
+    assert both.exceptAll(lines).isEmpty() and lines.exceptAll(both).isEmpty()
+    assert {r.reason for r in aside.select("reason").distinct().collect()} == {"unknown order", "unknown product"}
+
+
+def test_orders_of_blocked_customers_are_saved_with_a_warning(spark, tiny, workdir):
+    placed = queries.place_orders_with_warning(spark, tiny, f"{workdir}/warned")
+    accepted = queries.place_orders(spark, tiny, f"{workdir}/placed")
+    ids = lambda df: sorted(r.request_id for r in df.select("request_id").collect())
+    assert ids(placed.filter("NOT warned")) == ids(accepted) and placed.filter("warned").count() > 0
+    lines = read_published(spark, f"{workdir}/warned", "order_lines")
+    assert lines.count() == placed.agg(F.sum("line_count")).first()[0]
+
+
+def test_a_stop_between_tables_shows_none_of_the_micro_batch(spark, tiny, workdir, monkeypatch):
+    source, state = f"{workdir}/source", f"{workdir}/state"
+    os.makedirs(source)
+    baskets = pq.read_table(f"{tiny}/baskets.parquet")
+    tables = [scan_table(spark, tiny, n) for n in ("customers", "products", "characteristics", "product_characteristics")]
+    pq.write_table(baskets.slice(0, 60), f"{source}/baskets-1.parquet")
+    before = {n: t.count() for n, t in streams.stream_order_intake(spark, source, *tables, state).items()}
+    pq.write_table(baskets.slice(60), f"{source}/baskets-2.parquet")
+
+    def stop(*_):
+        raise RuntimeError("stopped between tables")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(streams.intake, "reject_orders", lambda outcomes: outcomes.select(F.raise_error(F.lit("stopped"))))
+        patched.setattr(streams.intake, "register_characteristics", stop)
+        streams.stream_order_intake(spark, source, *tables, state)
+    folder = f"{state}/requests_tables"
+    assert {n: read_all_runs(spark, folder, n, s).count() for n, s in streams.INTAKE_TABLES.items()} == before
+    after = streams.stream_order_intake(spark, source, *tables, state)
+    assert after["outcomes"].count() == len(set(baskets["request_id"].to_pylist()))
+    pairs = after["new_product_characteristics"]
+    assert pairs.count() == pairs.distinct().count() > before["new_product_characteristics"]
+
+
+def test_published_snapshots_spare_readers_the_older_micro_batches(spark, tiny, workdir):
+    """After each run one snapshot holds all micro-batches; the next reads none of their files."""
+    source, state = f"{workdir}/source", f"{workdir}/state"
+    os.makedirs(source)
+    feed = pq.read_table(f"{tiny}/order_status_changes.parquet")
+    orders = scan_table(spark, tiny, "shop_orders")
+    for part in range(3):
+        pq.write_table(feed.slice(part * 200, 250), f"{source}/order_status_changes-{part}.parquet")
+        board = streams.stream_status_board(spark, source, orders, state)
+        assert board.agg(F.sum("order_count")).first()[0] == orders.count()
+        assert last_run(spark, f"{state}/status_board_tables") == str(part)
+    schema = spark.read.parquet(f"{state}/status_board").schema
+    rows = unfolded_rows(spark, f"{state}/status_board", schema, f"{state}/status_board_tables")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert any("PartitionFilters" in line and f"({BATCH}#" in line and "> 2)" in line for line in plan.splitlines()), plan
+
+
 def test_no_join_gathers_the_changes_of_a_product(spark, tiny):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
