@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopkeep.operators import addresses, changes, integrity, intake, mining, modeling, reports, statuses, tree
+from shopkeep.operators import addresses, changes, churn, integrity, intake, mining, modeling, reports, statuses, tree
 from shopkeep.plans import jobs
 from shopkeep.sources import snapshots
 from shopkeep.sources.schema import TABLES
@@ -534,6 +534,10 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.customer_segments(t.customers, t.shop_orders, t.order_lines, t.products)
 
 
+def customer_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn.customer_churn_risk(_t(spark, tables_dir).shop_orders)
+
+
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return modeling.product_recommendations(t.customers, t.shop_orders, t.order_lines, t.products)
