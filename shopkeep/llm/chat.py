@@ -30,11 +30,19 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def visit_part(part: Column) -> Column:
-    """Text of one part: a placeholder for an attachment, the escaped text of any other."""
-    return F.when(part["type"].isin(*TOKENS), F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(
-        escape(F.coalesce(part["text"], F.lit("")))
-    )
+def visit_parts(parts: Column) -> Column:
+    """The text of a message: a placeholder for every attachment, and the text between them escaped.
+    Neighbouring text parts are escaped as one, so no control string can be put together from several."""
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+
+    def visit(so_far: Column, part: Column) -> Column:
+        placeholder = F.concat(so_far["done"], escape(so_far["text"]), F.lit("<|"), part["type"], F.lit("|>"))
+        more = F.concat(so_far["text"], F.coalesce(part["text"], F.lit("")))
+        return F.when(part["type"].isin(*TOKENS), F.struct(placeholder.alias("done"), F.lit("").alias("text"))).otherwise(
+            F.struct(so_far["done"].alias("done"), more.alias("text"))
+        )
+
+    return F.aggregate(parts, start, visit, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def attachment(part: Column) -> Column:
@@ -60,7 +68,7 @@ def format_conversations(
     parts in the order of their placeholders. Messages go by turn, NULL last, then by role and
     text; equal ones all count. A NULL role or text is empty, NULL parts are no text, and messages
     with a NULL conversation form one."""
-    content = F.array_join(F.transform(parts, visit_part), "")
+    content = visit_parts(F.col(parts))
     rows = messages.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"),
         F.coalesce(content, F.lit("")).alias("content"),
