@@ -30,8 +30,7 @@ SEED = 7
 class Forest:
     """Random directions for every level of every tree, and split points learned from a sample."""
 
-    def __init__(self, sample: list[np.ndarray], depth: int, min_cosine: float, trees: int):
-        dim = max((len(v) for v in sample), default=1)
+    def __init__(self, sample: list[np.ndarray], dim: int, depth: int, min_cosine: float, trees: int):
         rng = np.random.default_rng(SEED)
         self.depth = depth
         self.directions = rng.normal(size=(trees, depth, dim))
@@ -135,11 +134,11 @@ def near_duplicate_vectors(
     groups = rows.where(sound).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     groups = groups.where("id IS NOT NULL").checkpoint()
 
-    total = groups.count()
+    total, dim = groups.agg(F.count("*"), F.max(F.size("vector"))).first()
     depth = min(max(0, math.ceil(math.log2(max(1, total) / LEAF))), int(math.log2(SAMPLE)) - 3)
     sample = groups.select("vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()["vector"]
     unit = [_unit(pd.Series([v]))[0] for v in sample]
-    forest = spark.sparkContext.broadcast(Forest(unit, depth, min_cosine, trees))
+    forest = spark.sparkContext.broadcast(Forest(unit, dim or 1, depth, min_cosine, trees))
 
     def plant(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
