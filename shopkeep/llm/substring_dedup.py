@@ -146,25 +146,23 @@ def remove_repeated_passages(
     space, once every word in a run of `window` words is gone that an earlier document also has, by id.
 
     Words are cut at ASCII white space and compared as they are; windows are judged on the texts
-    given, not on what is left of them. NULL texts have no words. Different texts that share an id are
-    documents of their own, in the order of a hash; rows with the same id and text are one and lose
-    nothing to each other. Rows with a NULL id lose nothing. Equality is that of 64-bit hashes."""
+    given, not on what is left of them. NULL texts have no words. Texts that share an id lose
+    nothing to each other, only to those of smaller ids. Rows with a NULL id lose nothing. Equality is that of 64-bit hashes."""
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).withColumn("version", F.xxhash64("text"))
-    doc = F.struct("id", "version")
     blocks = texts.where("id IS NOT NULL").mapInPandas(_blocks(window), "anchor long, around long, id long, version long, at int")
     folder = new_run_dir(spark, "passages")  # columns of numbers, a third of what a checkpoint takes
     blocks.write.parquet(folder)
     blocks = spark.read.schema(blocks.schema).parquet(folder)
     index = (
         blocks.groupBy("anchor")
-        .agg(F.min(doc).alias("source"), F.max(doc).alias("last"), (F.min("around") == F.max("around")).alias("alike"))
+        .agg(F.min("id").alias("source"), F.max("id").alias("last"), (F.min("around") == F.max("around")).alias("alike"))
         .where("source < last")
         .drop("last")
         .checkpoint()  # so that the join with it can split a passage that very many documents have
     )
-    shared = blocks.drop("around").join(index, "anchor").where(~F.col("alike") | (doc > F.col("source")))
+    shared = blocks.drop("around").join(index, "anchor").where(~F.col("alike") | (F.col("id") > F.col("source")))
     factors = shared.groupBy("id", "version").agg(
         F.collect_list(F.when(F.col("alike"), F.col("at"))).alias("blocks"),
         F.collect_list(F.when(~F.col("alike"), F.col("at"))).alias("ends"),
@@ -173,8 +171,9 @@ def remove_repeated_passages(
     known = texts.where("id IS NOT NULL")
     open_ends = factors.where(F.size("ends") > 0).select("id", "version", "ends")
     windows = known.join(open_ends, ["id", "version"]).mapInPandas(_windows(window), "hash long, id long, version long, first int")
-    sources = windows.groupBy("hash").agg(F.min(doc).alias("source"), F.max(doc).alias("last")).where("source < last")
-    later = windows.join(sources.drop("last"), "hash").where(doc > F.col("source"))
+    sources = windows.groupBy("hash").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
+    sources = sources.drop("last").checkpoint()  # for the same reason
+    later = windows.join(sources, "hash").where("id > source")
     singles = later.groupBy("id", "version").agg(F.collect_list("first").alias("singles"))
     found = factors.select("id", "version", "blocks").join(singles, ["id", "version"], "left")
     nothing = F.lit(None).cast("array<int>")
