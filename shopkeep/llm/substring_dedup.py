@@ -172,8 +172,7 @@ def remove_repeated_passages(
     open_ends = factors.where(F.size("ends") > 0).select("id", "version", "ends")
     windows = known.join(open_ends, ["id", "version"]).mapInPandas(_windows(window), "hash long, id long, version long, first int")
     sources = windows.groupBy("hash").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
-    sources = sources.drop("last").checkpoint()  # for the same reason
-    later = windows.join(sources, "hash").where("id > source")
+    later = windows.join(sources.drop("last"), "hash").where("id > source")
     singles = later.groupBy("id", "version").agg(F.collect_list("first").alias("singles"))
     found = factors.select("id", "version", "blocks").join(singles, ["id", "version"], "left")
     nothing = F.lit(None).cast("array<int>")
