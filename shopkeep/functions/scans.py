@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopkeep.functions.columns import wall_micros
+
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -69,6 +71,26 @@ def running_latest(
     return out.drop(*[f"_carry_{v}" for v in values])
 
 
+def earliest_later(df: DataFrame, keys: Sequence[str], seq: str, time: str, name: str) -> DataFrame:
+    """`df` with the earliest `time` among the rows of the same key that come after in `seq`, NULL on the
+    last one. Later rows may carry earlier times.
+
+    It is a running minimum from the newest row back, so `running_latest` gets sequence numbers and
+    times with their signs turned."""
+    turned = df.withColumns({"_back": -F.col(seq), "_early": -wall_micros(time), "_time": F.col(time)})
+    scanned = running_latest(
+        turned.withColumn("_blk", seq_block("_back")),
+        keys=keys,
+        order=["_back"],
+        seq="_early",
+        values=["_time"],
+        block="_blk",
+        before_prefix="_first",
+        through_prefix=None,
+    )
+    return scanned.withColumnRenamed("_first_time", name).drop("_back", "_early", "_time", "_blk")
+
+
 def running_total(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block: str, name: str
 ) -> DataFrame:

@@ -270,6 +270,19 @@ def units_awaiting_shipment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statuses.units_awaiting_shipment(t.shop_orders, t.order_status_changes, t.order_lines)
 
 
+def daily_shipping_backlog(
+    spark: SparkSession, tables_dir: str, first_day: str = "2023-01-01", last_day: str = "2024-12-31"
+) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return statuses.daily_shipping_backlog(t.shop_orders, t.order_status_changes, first_day, last_day)
+
+
+def shipping_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    book = addresses.address_book(t.address_changes)
+    return statuses.shipping_manifest(t.shop_orders, t.order_status_changes, t.customers, book, t.order_lines, t.products)
+
+
 # --------------------------------------------------------------------------- order intake
 
 

@@ -865,6 +865,41 @@ WHERE lower(rtrim(o.order_status, ' ')) IN ('payment approved', 'prepared to shi
 GROUP BY l.product_id"""
 )
 
+DAILY_SHIPPING_BACKLOG = (
+    _STATUSES
+    + """,
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d)),
+held AS (
+  SELECT d.day, h.order_id, arg_max(h.order_status, h.step) AS status
+  FROM days d JOIN history h ON h.entered_at < d.day + INTERVAL 1 DAY
+  WHERE h.order_id IN (SELECT order_id FROM moves)
+  GROUP BY ALL
+)
+SELECT d.day, count(*) FILTER (WHERE status = 'Payment Approved') AS payment_approved,
+  count(*) FILTER (WHERE status = 'Prepared to Ship') AS prepared_to_ship
+FROM days d LEFT JOIN held h ON h.day = d.day GROUP BY d.day"""
+)
+
+SHIPPING_MANIFEST = (
+    _STATUSES
+    + _ADDRESS_BOOK.replace("WITH ", ",", 1)
+    + """,
+packed AS (
+  SELECT order_id, list({'product_id': product_id, 'product_name': product_name, 'quantity': quantity} ORDER BY product_id) AS items
+  FROM (
+    SELECT l.order_id, l.product_id, p.product_name, CAST(sum(l.quantity) AS BIGINT) AS quantity
+    FROM order_lines l LEFT JOIN products p ON p.product_id = l.product_id GROUP BY ALL
+  ) GROUP BY order_id
+)
+SELECT o.order_id, o.customer_id, c.first_name, c.last_name, b.line1, b.line2, b.city, b.zipcode, b.country,
+  coalesce(p.items, []) AS items, c.customer_id IS NOT NULL AND b.address_id IS NOT NULL AND p.items IS NOT NULL AS shippable
+FROM current_orders o
+LEFT JOIN customers c ON c.customer_id = o.customer_id
+LEFT JOIN book b ON b.customer_id = o.customer_id AND b.is_primary
+LEFT JOIN packed p ON p.order_id = o.order_id
+WHERE lower(rtrim(o.order_status, ' ')) = 'prepared to ship'"""
+)
+
 STATUS_BOARD = (
     _STATUSES
     + "\nSELECT lower(rtrim(order_status, ' ')) AS status_key, count(*) AS order_count FROM current_orders GROUP BY 1"
