@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from shopkeep.functions.columns import canonical_status, status_key, wall_micros, wall_time
 from shopkeep.operators import changes, intake, statuses
-from shopkeep.sources.schema import FEED_MONEY, MONEY, SCHEMAS
-from shopkeep.sources.snapshots import read_all_runs, read_published, work_root
+from shopkeep.sources.schema import MONEY, SCHEMAS
+from shopkeep.sources.snapshots import finished_runs, read_all_runs, read_published, work_root
 from shopkeep.sources.tables import read_stream
 from shopkeep.streaming.common import (
     NO_TIMEOUT,
@@ -395,17 +395,6 @@ def stream_status_board(
 # --------------------------------------------------------------------------- catalogue
 
 
-def _validated_changes(spark, source_dir, products, max_files):
-    base = products.select(
-        "product_id",
-        F.col("shipping_price").alias("base_ship"),
-        F.col("selling_price").alias("base_sell"),
-        F.lit(True).alias("_known"),
-    )
-    feed = read_stream(spark, source_dir, "product_updates", max_files).join(base, "product_id", "left")
-    return feed.withColumn("reason", changes.skip_reason(F.col("_known")))
-
-
 CATALOG_VALUES = ["product_name", "shipping_price", "selling_price"]
 
 
@@ -421,8 +410,10 @@ def stream_catalog_upsert(
     valid = changes.valid_settings(read_stream(spark, source_dir, "product_updates", max_files)).filter(
         F.col("product_id").isNotNull()
     )
-    feed = _validated_changes(spark, source_dir, products, max_files)
-    skipped = feed.filter(F.col("reason") != "").select(*SCHEMAS["product_updates"].fieldNames(), "reason")
+    known = products.select("product_id", F.lit(True).alias("_known"))
+    feed = read_stream(spark, source_dir, "product_updates", max_files).join(known, "product_id", "left")
+    reason = changes.skip_reason(F.col("_known")).alias("reason")
+    skipped = feed.select("*", reason).filter(F.col("reason") != "").select(*SCHEMAS["product_updates"].fieldNames(), "reason")
     ssink, sck = _paths(state_dir, "skipped_changes")
     folder = run_and_publish(
         partial_latest(valid, "product_id", "change_seq", CATALOG_VALUES),
@@ -446,130 +437,44 @@ def _catalog(products: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def _dec(v):
-    from decimal import Decimal
-
-    return None if v is None else Decimal(str(v)).quantize(Decimal("0.01"))
-
-
-HISTORY_OUT = (
-    "kind string, change_seq long, product_id long, t_us long, "
-    "shipping_price decimal(10,2), selling_price decimal(10,2)"
-)
-# Row kinds in the history sink:
-#   change   an applied change as delivered (prices it sets, NULL = not set)
-#   history  a history row (both OLD prices) decided from the carried prices
-#   late     the product received a change older than one already processed
-
-
-def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and pd.isna(v))
-
-
-def _history(key, batches, state):
-    """State function per product, of fixed size: the current cost and selling price with the
-    change_seq that set each, and the highest change_seq processed. A change newer than all of
-    them gets its history row from the carried prices. An older one still updates the prices
-    (a column keeps its highest setting), but its product is marked late, and the view
-    recomputes that product from its landed changes."""
-    (product_id,) = key
-    parts = [pdf for pdf in batches if not pdf.empty]
-    if not parts:
-        return
-    pdf = pd.concat(parts, ignore_index=True).sort_values("change_seq")
-    if state.exists:
-        ship, ship_seq, sell, sell_seq, top = state.get
-        ship, sell, ship_seq, sell_seq, top = _dec(ship), _dec(sell), int(ship_seq), int(sell_seq), int(top)
-    else:
-        ship, sell = _dec(pdf["base_ship"].iloc[0]), _dec(pdf["base_sell"].iloc[0])
-        ship_seq = sell_seq = top = -1
-    out = []
-    late = False
-    for seq, t_us, set_ship, set_sell in zip(
-        pdf["change_seq"].tolist(), pdf["t_us"].tolist(), pdf["shipping_price"].tolist(), pdf["selling_price"].tolist()
-    ):
-        seq = int(seq)
-        set_ship = None if _missing(set_ship) else _dec(set_ship)
-        set_sell = None if _missing(set_sell) else _dec(set_sell)
-        out.append(("change", seq, product_id, int(t_us), set_ship, set_sell))
-        if seq < top:
-            late = True
-        else:
-            new_ship = set_ship if set_ship is not None else ship
-            new_sell = set_sell if set_sell is not None else sell
-            if new_ship != ship or new_sell != sell:
-                out.append(("history", seq, product_id, int(t_us), ship, sell))
-            top = seq
-        if set_ship is not None and seq > ship_seq:
-            ship, ship_seq = set_ship, seq
-        if set_sell is not None and seq > sell_seq:
-            sell, sell_seq = set_sell, seq
-    if late:
-        out.append(("late", None, product_id, None, None, None))
-    state.update((None if ship is None else str(ship), ship_seq, None if sell is None else str(sell), sell_seq, top))
-    kind, seqs, products, times, ships, sells = zip(*out)
-    yield pd.DataFrame(
-        {
-            "kind": list(kind),
-            "change_seq": pd.array(seqs, dtype="Int64"),
-            "product_id": pd.array(products, dtype="Int64"),
-            "t_us": pd.array(times, dtype="Int64"),
-            "shipping_price": pd.Series(ships, dtype=object),
-            "selling_price": pd.Series(sells, dtype=object),
-        }
-    )
+HISTORY_TABLES = {
+    "changes": SCHEMAS["product_updates"],
+    "images": "change_seq long, product_id long, price_date timestamp_ntz, shipping_price decimal(10,2), "
+    "selling_price decimal(10,2), altered boolean, version int",
+}
 
 
 def stream_price_history(
     spark: SparkSession, source_dir: str, products: DataFrame, state_dir: str, max_files: int | None = None
 ) -> DataFrame:
-    """Append price history rows (old cost and selling price, stamped with the change time) as
-    product changes arrive. The current prices are carried in checkpointed per-product state
-    across micro-batches and restarts; replays are dropped by a streaming de-duplication on
-    change_seq. Also keeps the catalogue current, see `stream_catalog_upsert`."""
-    feed = _validated_changes(spark, source_dir, products, max_files)
-    valid = (
-        feed.filter(F.col("reason") == "")
-        .dropDuplicates(["change_seq"])
-        .select(
-            "product_id",
+    """Extend the price history (old cost and selling price, stamped with the change time) as product
+    changes arrive; returns it. Also keeps the catalogue current, see `stream_catalog_upsert`.
+
+    After each micro-batch the batch rules look at the products it names, with all changes of theirs that
+    arrived before. What they say of the new changes, and of those that come after the first new one in
+    sequence, is added as a new version, which replaces earlier ones. So a late change corrects what it
+    alters, a replay changes nothing, and no state is kept per product."""
+
+    def extend(new: DataFrame, folder: str) -> dict[str, DataFrame]:
+        touched = new.groupBy("product_id").agg(F.min("change_seq").alias("first_seq"))
+        earlier = read_all_runs(spark, folder, "changes", HISTORY_TABLES["changes"])
+        known = earlier.join(touched, "product_id", "left_semi").unionByName(new)
+        images = changes.product_change_images(products.join(touched, "product_id", "left_semi"), known)
+        rows = images.join(touched, "product_id").filter("change_seq >= first_seq").select(
             "change_seq",
-            wall_micros("changed_at").alias("t_us"),
-            F.col("shipping_price").cast(MONEY).alias("shipping_price"),
-            F.col("selling_price").cast(MONEY).alias("selling_price"),
-            "base_ship",
-            "base_sell",
+            "product_id",
+            F.col("changed_at").alias("price_date"),
+            F.col("old_shipping_price").alias("shipping_price"),
+            F.col("old_selling_price").alias("selling_price"),
+            changes.alters_price(images).alias("altered"),
+            F.lit(len(finished_runs(spark, folder))).alias("version"),
         )
-    )
-    rows = valid.groupBy("product_id").applyInPandasWithState(
-        _history, HISTORY_OUT, "ship string, ship_seq long, sell string, sell_seq long, top long", "append", NO_TIMEOUT
-    )
-    sink, ck = _paths(state_dir, "history")
-    run_to_end(rows, sink, ck)
+        return {"changes": new, "images": rows}
+
+    folder = run_and_append(read_stream(spark, source_dir, "product_updates", max_files), state_dir, "price_changes", extend)
     stream_catalog_upsert(spark, source_dir, products, f"{state_dir}/catalog", max_files)
-    return price_history_view(spark, products, sink)
-
-
-def price_history_view(spark: SparkSession, products: DataFrame, sink: str) -> DataFrame:
-    """The history so far: streamed rows of products that never received a late change, and
-    for the others the batch capture over their landed changes (skew-safe scans, so a hot
-    product with a late change costs no single large task)."""
-    rows = read_sink(spark, sink, _schema(HISTORY_OUT)).withColumn("price_date", wall_time("t_us"))
-    late = rows.filter(F.col("kind") == "late").select("product_id").distinct()
-    cols = ["change_seq", "product_id", "price_date", "shipping_price", "selling_price"]
-    streamed = rows.filter(F.col("kind") == "history").join(late, "product_id", "left_anti").select(*cols)
-    landed = rows.filter(F.col("kind") == "change").join(late, "product_id", "left_semi").select(
-        "change_seq",
-        F.col("price_date").alias("changed_at"),
-        "product_id",
-        F.lit(None).cast("string").alias("product_name"),
-        F.col("shipping_price").cast(FEED_MONEY).alias("shipping_price"),
-        F.col("selling_price").cast(FEED_MONEY).alias("selling_price"),
-    )
-    repaired = changes.capture_price_history(
-        changes.product_change_images(products.join(late, "product_id", "left_semi"), landed)
-    )
-    return streamed.unionByName(repaired.select(*cols))
+    current = latest(read_all_runs(spark, folder, "images", HISTORY_TABLES["images"]), ["change_seq"])
+    return current.filter("altered").drop("altered", "version")
 
 
 # --------------------------------------------------------------------------- order intake
