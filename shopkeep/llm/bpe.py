@@ -35,7 +35,7 @@ PIECES = regex.compile(
 SPACE_AFTER_SPACE = re.compile(r" (?<!\S )")  # or at the start
 SLICE = 1 << 16  # characters split into pieces at a time
 WINDOW = 256  # bytes of a long piece whose tokens are sought at a time, the lookahead aside
-REMEMBERED = 300_000  # words, and pieces of words, whose tokens are kept for the next texts
+REMEMBERED = 200_000  # words, and pieces of words, whose tokens are kept for the next texts
 COMMON = REMEMBERED // 2  # words learned first, and so mostly common ones, that stay when there are more
 NONE = 1 << 30
 

@@ -14,8 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until the links stop changing: every node passes its smallest neighbour
     on to its larger neighbours, then to its smaller ones. Each turns long chains into stars
     around the smallest id and never adds links, so a few turns suffice. Links are checkpointed
-    after each turn, so a lost executor costs one turn at most. NULL ends and self-links count
-    for nothing.
+    after each turn, so a lost executor costs one turn at most. So are the smallest neighbours, as
+    Spark can split the many links of one node only in a join whose sides were both just shuffled.
+    NULL ends and self-links count for nothing.
     """
     work_root(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
@@ -23,10 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = _signature(links)
     while before[0]:
         both = links.union(links.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
         larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger = larger.distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        larger = larger.distinct().checkpoint()
+        least = larger.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
         smaller = larger.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = smaller.union(least).distinct().checkpoint()
         after = _signature(links)

@@ -19,7 +19,7 @@ from shopkeep.sources.snapshots import work_root
 
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
-SLOTS = 1 << 16  # per source; a slot of a source of a billion documents has some 15,000
+SLOTS = 2048  # per factor e of the draws, so some 90,000 a source at most
 
 
 def word_count(text: Column) -> Column:
@@ -56,6 +56,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     )
 
 
+def slot_of(draw: Column) -> Column:
+    """Slot of an exponential draw, in the order of the draws. Quality only shifts the logarithm of a
+    draw, whose density is 1/e at most. So no slot gets more than about 0.02% of a source's
+    documents, whatever the scale of their qualities."""
+    return F.floor(F.log(F.greatest(draw, F.lit(1e-18))) * SLOTS).cast("int")
+
+
 def mix_sources(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", quality: Column | None = None,
     draw_by: Column | None = None,
@@ -74,8 +81,7 @@ def mix_sources(
         word_count(F.col(text_col)).alias("size"),
         (-F.log(uniform) / F.greatest(quality if quality is not None else letter_share(F.col(text_col)), F.lit(0.01))).alias("draw"),
     )
-    # equal draws of a like share of rows per slot: 1 - exp(-draw) is between 0 and 1
-    sized = sized.withColumn("slot", ((1 - F.exp(-F.col("draw"))) * SLOTS).cast("int")).checkpoint()
+    sized = sized.withColumn("slot", slot_of(F.col("draw"))).checkpoint()
     slots = sized.groupBy("source", "slot").agg(F.sum("size").alias("slot_size")).checkpoint()
     targets = source_targets(slots.groupBy("source").agg(F.sum("slot_size").alias("source_size")))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -33,11 +34,14 @@ from shopkeep.llm.components import connected_components
 from shopkeep.sources.snapshots import work_root
 
 SEED = 42
+MIX = np.uint64(0x9E3779B97F4A7C15)
 GOLAY_GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 SEGMENTS = ((42, 22), (21, 21), (0, 21))  # (lowest bit, width)
 MAX_DISTANCE = 3  # what the segment keys guarantee to find
 CHUNK = 1 << 16  # shingles turned into bits at a time
 PAIRWISE = 4096  # fingerprints under one key that are compared all with all
+SAMPLED = 64  # one fingerprint in so many is looked at to find the keys that hold too many
+HOT_KEYS = 100_000  # keys that are spread over tasks, those with most fingerprints first
 
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
@@ -157,6 +161,29 @@ def segment_keys(fps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, keys[row, col]
 
 
+def _masks() -> list[np.uint64]:
+    """20 masks of three parts of six: three bits of difference leave three parts equal, so two
+    fingerprints within three bits are equal under one of the masks at least."""
+    parts = [((1 << 11) - 1) << low & (1 << 64) - 1 for low in range(0, 64, 11)]
+    return [np.uint64(a | b | c) for a, b, c in combinations(parts, 3)]
+
+
+def spread(keys: np.ndarray, fps: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(position, key): the pairs as they are, but those under a key in `hot` (sorted) once per mask,
+    under negative keys made of the key, the mask and what it leaves of the fingerprint. Two
+    fingerprints within three bits still have a key in common."""
+    at = np.minimum(np.searchsorted(hot, keys), max(len(hot) - 1, 0))
+    busy = hot[at] == keys if len(hot) else np.zeros(len(keys), bool)
+    rest, many = np.flatnonzero(~busy), np.flatnonzero(busy)
+    rows, new = [rest], [keys[rest]]
+    for number, mask in enumerate(_masks() if len(many) else []):
+        mixed = (fps[many].view(np.uint64) & mask) * MIX + keys[many].view(np.uint64) * np.uint64(20) + np.uint64(number)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * MIX
+        rows.append(many)
+        new.append((mixed ^ mixed >> np.uint64(29) | np.uint64(1 << 63)).view(np.int64))
+    return np.concatenate(rows), np.concatenate(new)
+
+
 def _labels(fps: np.ndarray, distance: int) -> np.ndarray:
     """For each fingerprint, the position of the first one in its group of linked ones."""
     labels = np.arange(len(fps))
@@ -175,24 +202,20 @@ def _labels(fps: np.ndarray, distance: int) -> np.ndarray:
 def forest(fps: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions (a, b) of links that keep together whatever is linked among `fps`.
 
-    Up to PAIRWISE fingerprints are compared all with all. More are dealt out by 20 masks first:
-    of six parts, three bits of difference leave three parts equal."""
+    Up to PAIRWISE fingerprints are compared all with all. More are dealt out by masks first."""
     if len(fps) <= PAIRWISE:
         labels = _labels(fps, distance)
         linked = np.flatnonzero(labels != np.arange(len(fps)))
         return linked, labels[linked]
-    parts = [((1 << 11) - 1) << low & (1 << 64) - 1 for low in range(0, 64, 11)]
     found = []
-    for i in range(6):
-        for j in range(i):
-            for k in range(j):
-                masked = fps & np.uint64(parts[i] | parts[j] | parts[k])
-                order = np.argsort(masked, kind="stable")
-                for group in np.split(order, np.flatnonzero(np.diff(masked[order])) + 1):
-                    if len(group) > 1:
-                        labels = _labels(fps[group], distance)
-                        linked = np.flatnonzero(labels != np.arange(len(group)))
-                        found.append((group[linked], group[labels[linked]]))
+    for mask in _masks():
+        masked = fps & mask
+        order = np.argsort(masked, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(masked[order])) + 1):
+            if len(group) > 1:
+                labels = _labels(fps[group], distance)
+                linked = np.flatnonzero(labels != np.arange(len(group)))
+                found.append((group[linked], group[labels[linked]]))
     return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, int),) * 2
 
 
@@ -227,6 +250,29 @@ def _links(distance: int):
     return per_partition
 
 
+def _keyed(hot: np.ndarray):
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for at in range(0, len(b), CHUNK // 8):
+                fps, ids = (b[c].to_numpy()[at : at + CHUNK // 8] for c in ("fp", "id"))
+                row, keys = segment_keys(fps)
+                again, keys = spread(keys, fps[row], hot)
+                row = row[again]
+                yield pd.DataFrame({"key": keys, "fp": fps[row], "id": ids[row]})
+
+    return per_batch
+
+
+def hot_keys(nodes: DataFrame) -> np.ndarray:
+    """Keys that hold more than about PAIRWISE of the fingerprints in `nodes` (fp, id), sorted; at
+    most HOT_KEYS. They are judged by a sample, as they only decide where fingerprints are compared:
+    a key that is missed is compared in one task, with the same result."""
+    sample = nodes.where(F.pmod(F.xxhash64("fp"), F.lit(SAMPLED)) == 0)
+    keys = sample.mapInPandas(_keyed(np.empty(0, np.int64)), "key long, fp long, id long")
+    most = keys.groupBy("key").count().where(F.col("count") * SAMPLED > PAIRWISE).orderBy(F.desc("count"), "key")
+    return np.array(sorted(r.key for r in most.limit(HOT_KEYS).collect()), np.int64)
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 3
 ) -> DataFrame:
@@ -243,14 +289,8 @@ def near_duplicates(
     marked = fingerprints(docs, id_col, text_col, shingle).checkpoint()
     nodes = marked.groupBy("fp").agg(F.min("id").alias("id"))
 
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for at in range(0, len(b), CHUNK // 8):
-                part = b.iloc[at : at + CHUNK // 8]
-                row, keys = segment_keys(part["fp"].to_numpy())
-                yield pd.DataFrame({"key": keys, "fp": part["fp"].to_numpy()[row], "id": part["id"].to_numpy()[row]})
-
-    keys = nodes.where("id IS NOT NULL").mapInPandas(keyed, "key long, fp long, id long")
+    nodes_with_id = nodes.where("id IS NOT NULL")
+    keys = nodes_with_id.mapInPandas(_keyed(hot_keys(nodes_with_id)), "key long, fp long, id long")
     links = keys.repartition("key").sortWithinPartitions("key").mapInPandas(_links(distance), "a long, b long")
     found = connected_components(links).withColumnRenamed("id", "node")
     groups = nodes.join(found, nodes["id"] == found["node"], "left").select(
