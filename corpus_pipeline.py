@@ -53,10 +53,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it. Ids may be missing or shared."""
+    """Every document as often as the mix takes it, the better ones likelier to be taken once more:
+    they are weighed by the score of the quality classifier. Ids may be missing or shared."""
     rows, key = with_row_keys(spark, docs)
-    copies, copy = unused(rows, "copies"), unused(rows, "copy")
-    mixed = mix_sources(rows, id_col=key, draw_by=F.xxhash64("doc_id", "text"))
+    copies, copy, score = unused(rows, "copies"), unused(rows, "copy"), unused(rows, "score")
+    # learned from the raw corpus again, since hardly any poor document is left in `docs`
+    raw, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    scored = score_quality(rows, train_quality(raw, labels), score_col=score)
+    mixed = mix_sources(scored, id_col=key, quality=F.col(score), draw_by=F.xxhash64("doc_id", "text"))
     taken = mixed.select(key, F.col("copies").cast("int").alias(copies)).where(F.col(copies) > 0)
     return rows.join(taken, key).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
