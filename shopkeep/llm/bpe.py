@@ -35,8 +35,10 @@ PIECES = regex.compile(
 SPACE_AFTER_SPACE = re.compile(r" (?<!\S )")  # or at the start
 SLICE = 1 << 16  # characters split into pieces at a time
 WINDOW = 256  # bytes of a long piece whose tokens are sought at a time, the lookahead aside
-REMEMBERED = 200_000  # words, and pieces of words, whose tokens are kept for the next texts
+REMEMBERED = 100_000  # words, and pieces of words, whose tokens are kept for the next texts
 COMMON = REMEMBERED // 2  # words learned first, and so mostly common ones, that stay when there are more
+ROWS = 1000  # texts encoded or decoded at a time
+TOGETHER = 1 << 12  # pieces merged at a time, which bounds the memory of their tables
 NONE = 1 << 30
 
 
@@ -165,7 +167,7 @@ class BytePairEncoder:
             for part in self._parts(text):
                 waiting.append((out[i], part))
                 size += SLICE // 16 + sum(map(len, part[1]))
-                if size > 16 * SLICE:
+                if size > 4 * SLICE:
                     self._finish(waiting)
                     waiting, size = [], 0
         self._finish(waiting)
@@ -210,8 +212,10 @@ class BytePairEncoder:
             by_length.setdefault(len(piece.encode()) // 8, []).append(piece)
         for length, group in by_length.items():
             raw = [p.encode() for p in group]
-            many = self.merge_many(raw) if length < 8 else [array("I", self.stream(r)).tobytes() for r in raw]
-            self.pieces.update(zip(group, many))
+            for at in range(0, len(raw), TOGETHER):
+                some = raw[at : at + TOGETHER]
+                many = self.merge_many(some) if length < 8 else [array("I", self.stream(r)).tobytes() for r in some]
+                self.pieces.update(zip(group[at : at + TOGETHER], many))
         known = [self.pieces[p] for p in split]
         starts = [i for i, p in enumerate(split) if p[0] == " "]
         self.word_tokens += [b"".join(known[a:b]) for a, b in zip(starts, [*starts[1:], len(split)])]
@@ -262,7 +266,8 @@ def _mapped(rows: DataFrame, source: str, target: str, kind: str, work, tokenize
         key = hash(definition.value)
         if key not in _encoders:
             _encoders[key] = BytePairEncoder(definition.value)
-        return pd.Series(work(_encoders[key], values.tolist()), dtype=object)
+        slices = (values.iloc[at : at + ROWS].tolist() for at in range(0, len(values), ROWS))
+        return pd.Series([done for some in slices for done in work(_encoders[key], some)], dtype=object)
 
     return rows.withColumn(target, apply(F.col(source)))
 
