@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopkeep.functions.columns import text_key
 from shopkeep.sources.snapshots import work_root
 
 OPEN, ROOT, MISSING, CYCLE = "open", "root", "missing_parent", "cycle"
@@ -169,3 +170,27 @@ def category_rollup_sales(
         F.coalesce("units", F.lit(0)).cast("long").alias("units"),
         F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
     )
+
+
+def category_facets(
+    categories: DataFrame, products: DataFrame, product_characteristics: DataFrame, characteristics: DataFrame
+) -> DataFrame:
+    """Number of products with each characteristic in every category, subcategories included.
+
+    Characteristics that differ only in case or trailing spaces are one. A product is in one category,
+    so products are counted there first and only the counts are added up along the tree."""
+    named = characteristics.select("characteristic_id", text_key("type").alias("type"), text_key("name").alias("name"))
+    per_category = (
+        product_characteristics.join(named, "characteristic_id")
+        .select("product_id", "type", "name")
+        .distinct()
+        .join(products.select("product_id", "category_id"), "product_id")
+        .groupBy("category_id", "type", "name")
+        .agg(F.count(F.lit(1)).alias("products"))
+    )
+    return (
+        category_closure(categories)
+        .join(per_category, "category_id")
+        .groupBy(F.col("ancestor_id").alias("category_id"), "type", "name")
+        .agg(F.sum("products").alias("product_count"))
+    )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopkeep.functions.columns import month_start
-from shopkeep.operators import addresses, changes, integrity, intake, reports, sales, statuses
-from shopkeep.sources.schema import IDENTITY, REPLAY_KEYS, SCHEMAS, SET_TABLES, TABLES
+from shopkeep.operators import accounts, addresses, changes, integrity, intake, reports, sales, statuses, tree
+from shopkeep.sources.schema import FOREIGN_KEYS, IDENTITY, REPLAY_KEYS, SCHEMAS, SET_TABLES, TABLES
 from shopkeep.sources.snapshots import (
     committed_attempt,
     finished_runs,
@@ -91,6 +91,118 @@ def quarantined_rows(spark: SparkSession, load_dir: str, name: str) -> DataFrame
     return loaded.filter(F.col("outcome") == "quarantined").select(F.lit(name).alias("table_name"), "*").drop("outcome")
 
 
+def _parents_first() -> list[str]:
+    """The loaded tables in an order that puts every table after those it refers to."""
+    waiting, order = list(TABLES), []
+    while waiting:
+        ready = [t for t in waiting if not any(c == t != p and p in waiting for c, _, p, _ in FOREIGN_KEYS)]
+        order += ready
+        waiting = [t for t in waiting if t not in ready]
+    return order
+
+
+def remove_orphans(spark: SparkSession, load_dir: str, out_dir: str) -> DataFrame:
+    """Reduce the clean rows of a bulk load to those whose references all hold, and publish them laid
+    out like that load, so `clean_tables` and `quarantined_rows` read them. Returns the counts per table.
+
+    Tables are written after those they refer to and are checked against what was kept there, so one
+    pass removes whatever hangs on a removed row. Categories refer to each other: one goes when its
+    chain of parents breaks off."""
+    loaded = clean_tables(spark, load_dir)
+    outcome = F.when(F.size("rules") == 0, "clean").otherwise("quarantined")
+
+    def stored(written: str, name: str) -> DataFrame:
+        return spark.read.schema(_loaded_schema(name)).parquet(f"{written}/{name}")
+
+    def checked(name: str):
+        def table(written: str) -> DataFrame:
+            if name == "categories":
+                cut_off = tree.category_walks(loaded[name]).filter(F.col("ending") == tree.MISSING)
+                marked = loaded[name].join(cut_off.select("category_id", "ending"), "category_id", "left")
+                broken = F.when(F.col("ending").isNotNull(), F.lit("foreign_key(parent_id)"))
+                flagged = marked.withColumn("rules", F.array_compact(F.array(broken)))
+            else:
+                kept = {p: stored(written, p).filter("outcome = 'clean'") for c, _, p, _ in FOREIGN_KEYS if c == name}
+                flagged = integrity.flag_references(name, loaded[name], kept)
+            return flagged.select(*SCHEMAS[name].fieldNames(), "rules", outcome.alias("outcome"))
+
+        return table
+
+    def summary(written: str) -> DataFrame:
+        removed = F.count_if(F.col("outcome") == "quarantined")
+        counts = [
+            stored(written, name).agg(
+                F.lit(name).alias("table_name"),
+                F.count("*").alias("rows_loaded"),
+                removed.alias("rows_removed"),
+                (F.count("*") - removed).alias("rows_kept"),
+            )
+            for name in TABLES
+        ]
+        return reduce(DataFrame.unionByName, counts).coalesce(1)
+
+    tables = {name: checked(name) for name in _parents_first()}
+    publish(spark, out_dir, tables | {"summary": summary}, partition_by=dict.fromkeys(TABLES, ["outcome"]))
+    return read_published(spark, out_dir, "summary")
+
+
+def merge_accounts(
+    spark: SparkSession, customers: DataFrame, orders: DataFrame, address_changes: DataFrame, out_dir: str
+) -> DataFrame:
+    """Merge accounts that share an e-mail into the one with the lowest id. Publishes the customers that
+    are left, the orders and the address book under their ids, and where each retired account went.
+    Returns a row per remaining customer with its accounts, orders and addresses counted."""
+    work_root(spark)
+    masters = accounts.account_masters(customers).checkpoint(eager=True)
+    merged = accounts.merged_customers(customers, masters)
+    tables = {
+        "customers": merged.drop("account_count"),
+        "orders": accounts.move_to_masters(orders, masters),
+        "address_book": addresses.address_book(accounts.move_to_masters(address_changes, masters)),
+        "retired_accounts": masters.filter("customer_id <> master_id"),
+    }
+
+    def summary(written: str) -> DataFrame:
+        placed = spark.read.parquet(f"{written}/orders").groupBy("customer_id").agg(F.count("*").alias("order_count"))
+        homes = spark.read.parquet(f"{written}/address_book").groupBy("customer_id").agg(
+            F.count("*").alias("address_count"),
+            F.max(F.when(F.col("is_primary"), F.col("address_id"))).alias("primary_address_id"),
+        )
+        counted = merged.join(placed, "customer_id", "left").join(homes, "customer_id", "left")
+        return counted.fillna(0, ["order_count", "address_count"]).select(
+            "customer_id", "email", "is_blocked", "account_count", "order_count", "address_count", "primary_address_id"
+        )
+
+    publish(spark, out_dir, tables | {"summary": summary})
+    return read_published(spark, out_dir, "summary")
+
+
+def erase_customers(
+    spark: SparkSession,
+    customers: DataFrame,
+    address_changes: DataFrame,
+    orders: DataFrame,
+    baskets: DataFrame,
+    cutoff: str,
+    out_dir: str,
+) -> DataFrame:
+    """Publish the customers table without the names and e-mails of those inactive since `cutoff`, and the
+    address changes without theirs. Returns the customers with `erased` and the number of address
+    changes removed. Only ids of erased customers are stored beside the two tables."""
+    work_root(spark)
+    inactive = accounts.inactive_since(customers, orders, baskets, cutoff).checkpoint(eager=True)
+    removed = address_changes.groupBy("customer_id").agg(F.count("*").alias("address_rows_removed"))
+    tables = {
+        "customers": accounts.erase_names(customers, inactive),
+        "address_changes": address_changes.join(inactive, "customer_id", "left_anti").select(*address_changes.columns),
+        "erasures": inactive.join(removed, "customer_id", "left").fillna(0),
+    }
+    publish(spark, out_dir, tables)
+    erasures = read_published(spark, out_dir, "erasures").withColumn("erased", F.lit(True))
+    left = read_published(spark, out_dir, "customers", schema=customers.schema).join(erasures, "customer_id", "left")
+    return left.fillna({"erased": False, "address_rows_removed": 0}).select(*customers.columns, "erased", "address_rows_removed")
+
+
 def divert_late_changes(spark: SparkSession, updates: DataFrame, out_dir: str) -> DataFrame:
     """Publish the change feed split into changes in order (`is_late=false`) and changes that arrived
     after a newer one of their product (`is_late=true`); returns the late ones."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopkeep.operators import addresses, changes, churn, integrity, intake, mining, modeling, reports, statuses, tree
+from shopkeep.operators import accounts, addresses, changes, churn, integrity, intake, mining, modeling, reports, statuses, tree
 from shopkeep.plans import jobs
 from shopkeep.sources import snapshots
 from shopkeep.sources.schema import TABLES
@@ -33,6 +33,29 @@ def shop_bulk_load(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return jobs.bulk_load(spark, _t(spark, tables_dir).many(TABLES), _out(spark, "bulk_load", out_dir))
 
 
+def load_without_orphans(
+    spark: SparkSession, tables_dir: str, load_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """A bulk load whose rows a database with the shop's foreign keys accepts whole."""
+    load_dir = _out(spark, "bulk_load", load_dir)
+    shop_bulk_load(spark, tables_dir, load_dir)
+    return jobs.remove_orphans(spark, load_dir, _out(spark, "load_without_orphans", out_dir))
+
+
+def merge_customer_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return jobs.merge_accounts(spark, t.customers, t.shop_orders, t.address_changes, _out(spark, "merged_accounts", out_dir))
+
+
+def erase_inactive_customers(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2022-01-01 00:00:00", out_dir: str | None = None
+) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return jobs.erase_customers(
+        spark, t.customers, t.address_changes, t.shop_orders, t.baskets, cutoff, _out(spark, "erased_customers", out_dir)
+    )
+
+
 def address_book_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return jobs.refresh_address_book(
         spark, _t(spark, tables_dir).address_changes, _out(spark, "address_book", out_dir)
@@ -392,6 +415,11 @@ def category_rollup_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tree.category_rollup_sales(t.categories, t.products, t.order_lines)
 
 
+def category_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return tree.category_facets(t.categories, t.products, t.product_characteristics, t.characteristics)
+
+
 def category_effective_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return tree.category_effective_characteristics(t.categories, t.category_characteristics, t.characteristics)
@@ -509,6 +537,11 @@ def product_attribute_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.product_attribute_sheet(t.products, t.product_characteristics, t.characteristics)
 
 
+def blocked_customer_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return accounts.blocked_customer_aliases(t.customers, addresses.address_book(t.address_changes))
+
+
 def customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.customer_identity_resolution(_t(spark, tables_dir).customers)
 

@@ -1024,3 +1024,73 @@ SELECT r.request_id, r.customer_id, r.requested_at AS order_date, 'Received' AS
 FROM req r JOIN customers c ON c.customer_id = r.customer_id LEFT JOIN line_codes lc ON lc.request_id = r.request_id
 WHERE lc.code IS NULL"""
 )
+
+CATEGORY_FACETS = (
+    _WALKS
+    + """
+SELECT cl.ancestor_id AS category_id, lower(rtrim(ch.type)) AS type, lower(rtrim(ch.name)) AS name,
+  count(DISTINCT p.product_id) AS product_count
+FROM closure cl
+JOIN products p ON p.category_id = cl.category_id
+JOIN product_characteristics pc ON pc.product_id = p.product_id
+JOIN characteristics ch ON ch.characteristic_id = pc.characteristic_id
+GROUP BY ALL"""
+)
+
+BLOCKED_CUSTOMER_ALIASES = (
+    _ADDRESS_BOOK
+    + """,
+place AS (
+  SELECT customer_id, lower(rtrim(line1)) AS a, lower(rtrim(line2)) AS b, lower(rtrim(city)) AS c,
+    lower(rtrim(zipcode)) AS d, lower(rtrim(country)) AS e
+  FROM book
+),
+hits AS (
+  SELECT f.customer_id, x.customer_id AS blocked_customer_id, 1 AS mail, 0 AS home
+  FROM customers f JOIN customers x ON lower(rtrim(f.email)) = lower(rtrim(x.email))
+  UNION ALL
+  SELECT f.customer_id, x.customer_id, 0, 1
+  FROM place f JOIN place x ON f.a IS NOT DISTINCT FROM x.a AND f.b IS NOT DISTINCT FROM x.b
+    AND f.c IS NOT DISTINCT FROM x.c AND f.d IS NOT DISTINCT FROM x.d AND f.e IS NOT DISTINCT FROM x.e
+)
+SELECT h.customer_id, h.blocked_customer_id, max(mail) = 1 AS same_email, max(home) = 1 AS same_address
+FROM hits h
+JOIN customers f ON f.customer_id = h.customer_id AND f.is_blocked IS DISTINCT FROM true
+JOIN customers x ON x.customer_id = h.blocked_customer_id AND x.is_blocked
+GROUP BY 1, 2"""
+)
+
+MERGED_CUSTOMERS = (
+    """
+WITH who AS (
+  SELECT c.*, min(customer_id) OVER (PARTITION BY coalesce(lower(rtrim(email)), 'none ' || customer_id)) AS master_id FROM customers c
+),
+ch AS (
+  SELECT DISTINCT a.* REPLACE (coalesce(w.master_id, a.customer_id) AS customer_id)
+  FROM address_changes a LEFT JOIN who w ON w.customer_id = a.customer_id
+),"""
+    + _ADDRESS_BOOK.split("FROM address_changes),", 1)[1]
+    + """,
+placed AS (SELECT w.master_id, count(*) AS n FROM shop_orders o JOIN who w ON w.customer_id = o.customer_id GROUP BY 1),
+homes AS (SELECT customer_id, count(*) AS n, max(address_id) FILTER (WHERE is_primary) AS first FROM book GROUP BY 1),
+merged AS (SELECT master_id, count(*) AS n, bool_or(is_blocked) AS blocked FROM who GROUP BY 1)
+SELECT m.customer_id, m.email, CASE WHEN g.blocked THEN true ELSE m.is_blocked END AS is_blocked, g.n AS account_count,
+  coalesce(placed.n, 0) AS order_count, coalesce(homes.n, 0) AS address_count, homes.first AS primary_address_id
+FROM merged g JOIN customers m ON m.customer_id = g.master_id
+LEFT JOIN placed ON placed.master_id = g.master_id LEFT JOIN homes ON homes.customer_id = g.master_id"""
+)
+
+CUSTOMERS_AFTER_ERASURE = """
+WITH seen AS (
+  SELECT customer_id, created_at AS seen_at FROM customers
+  UNION ALL SELECT customer_id, order_date FROM shop_orders
+  UNION ALL SELECT customer_id, requested_at FROM baskets
+),
+latest AS (SELECT customer_id, coalesce(max(seen_at) < TIMESTAMP '2022-01-01 00:00:00', true) AS erased FROM seen GROUP BY 1)
+SELECT c.customer_id, c.created_at,
+  CASE WHEN erased THEN 'erased' ELSE first_name END AS first_name,
+  CASE WHEN erased THEN 'erased' ELSE last_name END AS last_name,
+  CASE WHEN erased THEN 'erased-' || c.customer_id ELSE email END AS email,
+  c.is_blocked, erased,
+  CASE WHEN erased THEN (SELECT count(*) FROM address_changes a WHERE a.customer_id = c.customer_id) ELSE 0 END AS address_rows_removed
+FROM customers c JOIN latest l ON l.customer_id = c.customer_id"""

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shopkeep.functions.columns import wall_micros, wall_time
 from shopkeep.operators import changes, modeling
+from shopkeep.operators.integrity import check_foreign_keys
 from shopkeep.plans import jobs, queries
-from shopkeep.sources.schema import SCHEMAS, TABLES
+from shopkeep.sources.schema import FOREIGN_KEYS, SCHEMAS, TABLES
 from shopkeep.sources.snapshots import finished_runs, last_run, read_all_runs, read_published
 from shopkeep.sources.tables import SchemaMismatch, scan_table
 from shopkeep.streaming import jobs as streams
@@ -275,3 +276,46 @@ def test_recommendations_do_not_depend_on_the_first_places_looked_at(spark):
         for spare in (0, 1200)
     )
     assert len(few) == 600 and few == pytest.approx(all_, abs=1e-4)
+
+
+def test_load_without_orphans_keeps_exactly_the_rows_whose_references_hold(spark, tiny, workdir):
+    """Against removing rows over and over until nothing changes."""
+    summary = {r.table_name: r for r in queries.load_without_orphans(spark, tiny, f"{workdir}/load", f"{workdir}/out").collect()}
+    rows = {name: [r.asDict() for r in t.collect()] for name, t in jobs.clean_tables(spark, f"{workdir}/load").items()}
+    loaded = {name: len(r) for name, r in rows.items()}
+    changed = True
+    while changed:
+        changed = False
+        for child, column, parent, key in FOREIGN_KEYS:
+            known = {r[key] for r in rows[parent]} | {None}
+            left = [r for r in rows[child] if r[column] in known]
+            changed |= len(left) < len(rows[child])
+            rows[child] = left
+    assert {n: (r.rows_loaded, r.rows_kept, r.rows_removed) for n, r in summary.items()} == {
+        n: (loaded[n], len(rows[n]), loaded[n] - len(rows[n])) for n in TABLES
+    }
+    assert sum(r.rows_removed for r in summary.values()) > 0
+    kept = jobs.clean_tables(spark, f"{workdir}/out")
+    assert check_foreign_keys(kept).isEmpty()
+    assert sorted(r.product_id for r in kept["products"].collect()) == sorted(r["product_id"] for r in rows["products"])
+    assert jobs.quarantined_rows(spark, f"{workdir}/out", "order_lines").filter(F.size("rules") == 0).isEmpty()
+
+
+def test_merging_merged_accounts_again_joins_none(spark, small, workdir):
+    first = queries.merge_customer_accounts(spark, small, f"{workdir}/once")
+    assert first.agg(F.sum("account_count")).first()[0] == scan_table(spark, small, "customers").count() > first.count()
+    left, orders = (read_published(spark, f"{workdir}/once", name) for name in ("customers", "orders"))
+    again = jobs.merge_accounts(spark, left, orders, scan_table(spark, small, "address_changes"), f"{workdir}/twice")
+    assert again.filter("account_count > 1").isEmpty()
+    assert read_published(spark, f"{workdir}/twice", "retired_accounts").isEmpty()
+    assert orders.join(read_published(spark, f"{workdir}/once", "retired_accounts"), "customer_id").isEmpty()
+
+
+def test_erasing_again_changes_nothing(spark, tiny, workdir):
+    orders, baskets = scan_table(spark, tiny, "shop_orders"), scan_table(spark, tiny, "baskets")
+    queries.erase_inactive_customers(spark, tiny, out_dir=f"{workdir}/once")
+    once = [read_published(spark, f"{workdir}/once", name) for name in ("customers", "address_changes")]
+    jobs.erase_customers(spark, *once, orders, baskets, "2022-01-01 00:00:00", f"{workdir}/twice")
+    for before, name in zip(once, ("customers", "address_changes")):
+        after = read_published(spark, f"{workdir}/twice", name)
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
