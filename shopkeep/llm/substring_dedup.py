@@ -1,14 +1,16 @@
-"""Removing word passages that an earlier document already has, by hashes of anchors and windows.
-
-A window is a run of 50 words. Every document gets anchors at places that depend on the words alone:
-in any 50 words, the run of 10 with the smallest hash is an anchor, and equal windows have equal
-anchors. An index by the anchor's hash knows each anchor's first document and whether the 40 words to
-either side are the same everywhere.
-
-Where these surroundings agree, all of them repeat what the first document has. Where they differ, a
-repeated passage may end near the anchor: only there are single windows compared, through an index of
-their hashes. So what moves is a few numbers per anchor, and windows only near the ends of passages,
-however many documents share one.
+"""Removing word passages that an earlier document already has, by a relative Lempel-Ziv parse.
+
+Every document is written as factors: stretches that continue, word for word, in one earlier document.
+A window is a run of 50 words. Documents are cut into reference blocks at places that depend on the words
+alone: in any 50 words, the run of 10 with the smallest hash is an anchor, and equal windows have equal
+anchors. An index by the anchor's hash knows the document and place where each block stands first, and
+whether the 40 words to either side are the same everywhere.
+
+Where these surroundings agree, the block repeats whole. Where they differ, a factor may end near the
+anchor: only there single windows are compared, through an index of their hashes. The pieces found are
+joined greedily from left to right: a factor grows as long as the next piece continues it in the same
+document. So what moves is a few numbers per anchor, and windows only near the ends of factors, however
+many documents share one.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopkeep.functions.shipping import ship_package
@@ -111,32 +113,49 @@ def _windows(window: int):
                 starts = np.unique(np.asarray(ats)[:, None] - np.arange(side + 1))
                 starts = starts[(starts >= 0) & (starts < len(hashes))]
                 out.append(np.stack([hashes[starts].view(np.int64), np.full(len(starts), doc), np.full(len(starts), version), starts]))
-            yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["hash", "id", "version", "first"])
+            yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["hash", "id", "version", "at"])
 
     return per_batch
 
 
-def _cut(window: int):
-    anchor = max(1, window // ANCHOR_SHARE)
-    side = window - anchor
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The words of each text that lie in none of its factors."""
+    for b in batches:
+        rows = []
+        for doc, text, factors in zip(b["id"], b["text"], b["factors"]):
+            words = (text or b"").split()
+            gone = np.zeros(len(words), bool)
+            for first, until in np.asarray([] if factors is None else factors, np.int64).reshape(-1, 2):
+                gone[first:until] = True
+            kept = b" ".join([w for w, g in zip(words, gone.tolist()) if not g]) if gone.any() else b" ".join(words)
+            rows.append((doc, len(words), int(gone.sum()), kept.decode()))
+        yield pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept"])
+
+
+def pieces(found: DataFrame, before: int, after: int) -> DataFrame:
+    """Repeated words from `before` words ahead of each place `at` to `after` words behind it, with the
+    document that has them first and how far they have moved from there."""
+    return found.select(
+        "id",
+        "version",
+        F.greatest(F.col("at") - before, F.lit(0)).alias("first"),
+        (F.col("at") + after).alias("until"),
+        F.struct("source.id", "source.version", (F.col("at") - F.col("source.at")).alias("moved")).alias("source"),
+    )
 
-    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = []
-            for doc, text, whole, single in zip(b["id"], b["text"], b["blocks"], b["singles"]):
-                words = (text or b"").split()
-                depth = np.zeros(len(words) + 1, np.int64)
-                for starts, reach in ((whole, (-side, window)), (single, (0, window))):
-                    if starts is not None and len(words) >= window:
-                        starts = np.asarray(starts, np.int64)
-                        np.add.at(depth, np.maximum(starts + reach[0], 0), 1)
-                        np.add.at(depth, np.minimum(starts + reach[1], len(words)), -1)
-                gone = np.cumsum(depth)[:-1] > 0
-                kept = b" ".join([w for w, g in zip(words, gone.tolist()) if not g]) if gone.any() else b" ".join(words)
-                rows.append((doc, len(words), int(gone.sum()), kept.decode()))
-            yield pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept"])
 
-    return per_batch
+def grow_factors(found: DataFrame) -> DataFrame:
+    """Pieces joined to factors: one goes on while the next piece touches it and continues it in the same
+    source. `until` may lie past the end of the text."""
+    in_order = Window.partitionBy("id", "version").orderBy("first", "until")
+    last = F.lag(F.struct("source", "until")).over(in_order)
+    goes_on = F.coalesce((last["source"] == F.col("source")) & (F.col("first") <= last["until"]), F.lit(False))
+    return (
+        found.withColumn("new", F.when(goes_on, 0).otherwise(1))
+        .withColumn("factor", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "version", "factor")
+        .agg(F.min("first").alias("first"), F.max("until").alias("until"), F.first("source").alias("source"))
+    )
 
 
 def remove_repeated_passages(
@@ -151,34 +170,35 @@ def remove_repeated_passages(
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).withColumn("version", F.xxhash64("text"))
-    blocks = texts.where("id IS NOT NULL").mapInPandas(_blocks(window), "anchor long, around long, id long, version long, at int")
-    folder = new_run_dir(spark, "passages")  # columns of numbers, a third of what a checkpoint takes
-    blocks.write.parquet(folder)
-    blocks = spark.read.schema(blocks.schema).parquet(folder)
+    side = window - max(1, window // ANCHOR_SHARE)
+    known = texts.where("id IS NOT NULL")
+    folder = new_run_dir(spark, "passages")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")  # columns of numbers, a third of what a checkpoint takes
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    blocks = stored(known.mapInPandas(_blocks(window), "anchor long, around long, id long, version long, at int"), "blocks")
+    place = F.struct("id", "version", "at")
     index = (
         blocks.groupBy("anchor")
-        .agg(F.min("id").alias("source"), F.max("id").alias("last"), (F.min("around") == F.max("around")).alias("alike"))
-        .where("source < last")
+        .agg(F.min(place).alias("source"), F.max("id").alias("last"), (F.min("around") == F.max("around")).alias("alike"))
+        .where("source.id < last")
         .drop("last")
         .checkpoint()  # so that the join with it can split a passage that very many documents have
     )
-    shared = blocks.drop("around").join(index, "anchor").where(~F.col("alike") | (F.col("id") > F.col("source")))
-    factors = shared.groupBy("id", "version").agg(
-        F.collect_list(F.when(F.col("alike"), F.col("at"))).alias("blocks"),
-        F.collect_list(F.when(~F.col("alike"), F.col("at"))).alias("ends"),
-    ).checkpoint()
+    shared = blocks.drop("around").join(index, "anchor").drop("anchor")
+    shared = stored(shared.where(~F.col("alike") | (F.col("id") > F.col("source.id"))), "shared")
+    ends = shared.where("NOT alike").groupBy("id", "version").agg(F.collect_list("at").alias("ends"))
     # both joins of the texts share one shuffle of them
-    known = texts.where("id IS NOT NULL")
-    open_ends = factors.where(F.size("ends") > 0).select("id", "version", "ends")
-    windows = known.join(open_ends, ["id", "version"]).mapInPandas(_windows(window), "hash long, id long, version long, first int")
-    sources = windows.groupBy("hash").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
-    later = windows.join(sources.drop("last"), "hash").where("id > source")
-    singles = later.groupBy("id", "version").agg(F.collect_list("first").alias("singles"))
-    found = factors.select("id", "version", "blocks").join(singles, ["id", "version"], "left")
-    nothing = F.lit(None).cast("array<int>")
-    unknown = texts.where("id IS NULL").select("*", nothing.alias("blocks"), nothing.alias("singles"))
+    windows = known.join(ends, ["id", "version"]).mapInPandas(_windows(window), "hash long, id long, version long, at int")
+    sources = windows.groupBy("hash").agg(F.min(place).alias("source"), F.max("id").alias("last")).where("source.id < last")
+    later = windows.join(sources.drop("last"), "hash").where("id > source.id")
+    factors = grow_factors(pieces(shared.where("alike"), side, window).unionByName(pieces(later, 0, window)))
+    found = factors.groupBy("id", "version").agg(F.flatten(F.collect_list(F.array("first", "until"))).alias("factors"))
+    unknown = texts.where("id IS NULL").withColumn("factors", F.lit(None).cast("array<int>"))
     return known.join(found, ["id", "version"], "left").unionByName(unknown).mapInPandas(
-        _cut(window), "id long, n_words long, n_removed long, kept string"
+        _cut, "id long, n_words long, n_removed long, kept string"
     ).withColumnRenamed("id", id_col)
 
 
