@@ -140,7 +140,7 @@ def pieces(found: DataFrame, before: int, after: int) -> DataFrame:
         "version",
         F.greatest(F.col("at") - before, F.lit(0)).alias("first"),
         (F.col("at") + after).alias("until"),
-        F.struct("source.id", "source.version", (F.col("at") - F.col("source.at")).alias("moved")).alias("source"),
+        F.struct("source.id", (F.col("at") - F.col("source.at")).alias("moved")).alias("source"),
     )
 
 
@@ -179,7 +179,7 @@ def remove_repeated_passages(
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     blocks = stored(known.mapInPandas(_blocks(window), "anchor long, around long, id long, version long, at int"), "blocks")
-    place = F.struct("id", "version", "at")
+    place = F.struct("id", "at")
     index = (
         blocks.groupBy("anchor")
         .agg(F.min(place).alias("source"), F.max("id").alias("last"), (F.min("around") == F.max("around")).alias("alike"))
