@@ -7,6 +7,7 @@ resumes: rows already processed are neither lost nor counted twice.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,51 +148,47 @@ SESSION_OUT = (
 #   late     the customer sent a request older than its open session
 
 
+SESSION_GROUPS = 1024  # groups of customers that share a state; a checkpoint depends on their number
+OPEN = ["customer_id", "start_us", "last_us", "requests", "units"]
+
+
 def _sessions(key, batches, state):
-    """State function per customer, of fixed size: the open session (start, last request,
-    requests, units) and a version counter. Requests at or after the open session's start
+    """State function per group of customers: the open session of each (start, last request, requests,
+    units) and a version that counts the micro-batches. Requests at or after the open session's start
     extend it or start the next one; an older request marks the customer late, and the view
     recomputes that customer's sessions from its landed requests."""
-    (customer_id,) = key
     parts = [pdf for pdf in batches if not pdf.empty]
     if not parts:
         return
-    pdf = pd.concat(parts, ignore_index=True).sort_values(["t_us", "request_id"])
-    if state.exists:
-        start, last, count, units, version = (int(v) for v in state.get)
-    else:
-        start, last, count, units, version = None, None, 0, 0, 0
-    out = []
-    late = False
-    for request_id, t, u in zip(pdf["request_id"].tolist(), pdf["t_us"].tolist(), pdf["units"].tolist()):
-        t, u = int(t), int(u)
-        out.append(("request", customer_id, int(request_id), t, t, 1, u, None))
-        if start is not None and t < start:
-            late = True
-        elif start is not None and t - last < SESSION_GAP_US:
-            last, count, units = max(last, t), count + 1, units + u
-        else:
-            if start is not None:
-                version += 1
-                out.append(("session", customer_id, None, start, last, count, units, version))
-            start, last, count, units = t, t, 1, u
-    version += 1
-    out.append(("session", customer_id, None, start, last, count, units, version))
-    if late:
-        out.append(("late", customer_id, None, None, None, None, None, None))
-    state.update((start, last, count, units, version))
-    columns = list(zip(*out))
-    yield pd.DataFrame(
-        {
-            "kind": list(columns[0]),
-            **{
-                name: pd.array(values, dtype="Int64")
-                for name, values in zip(
-                    ["customer_id", "request_id", "start_us", "last_us", "requests", "units", "version"], columns[1:]
-                )
-            },
-        }
+    new = pd.concat(parts, ignore_index=True).astype("int64").rename(columns={"t_us": "start_us"})
+    new = new.assign(last_us=new["start_us"], requests=1)
+    version, held = state.get if state.exists else (0, b"")
+    before = pd.DataFrame(np.frombuffer(held, np.int64).reshape(-1, len(OPEN)), columns=OPEN)
+    active = before["customer_id"].isin(new["customer_id"])
+    begun = new["customer_id"].map(before.set_index("customer_id")["start_us"])
+    late = begun.notna() & (new["start_us"] < begun.fillna(0).astype("int64"))
+
+    rows = pd.concat([before[active], new.loc[~late, OPEN]], ignore_index=True)
+    rows = rows.sort_values(["customer_id", "start_us"], kind="stable", ignore_index=True)
+    reached = rows.groupby("customer_id")["last_us"].cummax()
+    follows = rows["customer_id"].eq(rows["customer_id"].shift()) & (rows["start_us"] - reached.shift(fill_value=0) < SESSION_GAP_US)
+    sessions = rows.groupby((~follows).cumsum()).agg(
+        {"customer_id": "first", "start_us": "first", "last_us": "max", "requests": "sum", "units": "sum"}
     )
+    still_open = pd.concat([before[~active], sessions.drop_duplicates("customer_id", keep="last")])
+    state.update((version + 1, still_open[OPEN].to_numpy(np.int64).tobytes()))
+
+    yield _session_rows("request", new)
+    yield _session_rows("session", sessions.assign(version=version + 1))
+    if late.any():
+        yield _session_rows("late", new.loc[late, ["customer_id"]].drop_duplicates())
+
+
+def _session_rows(kind: str, rows: pd.DataFrame) -> pd.DataFrame:
+    columns = ["customer_id", "request_id", "start_us", "last_us", "requests", "units", "version"]
+    out = rows.reindex(columns=columns).astype("Int64")
+    out.insert(0, "kind", kind)
+    return out
 
 
 def stream_request_sessions(spark: SparkSession, source_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
@@ -208,8 +205,9 @@ def stream_request_sessions(spark: SparkSession, source_dir: str, state_dir: str
             _units_of_lines().alias("units"),
         )
     )
-    sessions = reqs.groupBy("customer_id").applyInPandasWithState(
-        _sessions, SESSION_OUT, "start long, last long, requests long, units long, version long", "append", NO_TIMEOUT
+    groups = reqs.withColumn("customers", F.pmod(F.hash("customer_id"), F.lit(SESSION_GROUPS))).groupBy("customers")
+    sessions = groups.applyInPandasWithState(
+        _sessions, SESSION_OUT, "version long, open binary", "append", NO_TIMEOUT
     )
     sink, ck = _paths(state_dir, "sessions")
     run_to_end(sessions, sink, ck)
