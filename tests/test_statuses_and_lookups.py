@@ -9,6 +9,8 @@ from collections import defaultdict
 
 import pytest
 
+from plan_text import plan_text
+
 from shopkeep.operators import addresses, changes, statuses
 from shopkeep.plans import queries
 
@@ -160,6 +162,13 @@ def test_no_join_by_range_and_none_by_a_hot_key_alone(spark, tiny, name):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     joins = [line for line in plan.splitlines() if "Join" in line]
-    assert joins and not any("NestedLoop" in line or "Cartesian" in line for line in joins), plan
+    # an order's changes meet once, so its history needs no join at all
+    assert bool(joins) == (name != "order_status_history") and not any("NestedLoop" in line or "Cartesian" in line for line in joins), plan
     keyed = [line for line in joins if "order_id" not in line]
     assert all("_blk" in line or "_day" in line for line in keyed), keyed
+
+
+def test_backlog_brings_the_changes_of_an_order_together_once(moved):
+    _, _, order_table, change_table = moved
+    backlog = statuses.daily_shipping_backlog(order_table, change_table, "2024-01-01", "2024-02-10")
+    assert plan_text(backlog).count("Exchange hashpartitioning(order_id") == 1
