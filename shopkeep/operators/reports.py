@@ -459,7 +459,8 @@ def order_documents(
     orders: DataFrame, order_lines: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Each stored order as one nested document: header, customer e-mail and its lines with
-    product names, ordered by product id then quantity."""
+    product names, ordered by product id then quantity. Headers get their e-mail before they meet the
+    lines, so no order moves with its lines to find its customer."""
     line_type = T.ArrayType(
         T.StructType(
             [
@@ -474,8 +475,8 @@ def order_documents(
         F.array_sort(F.collect_list(F.struct("product_id", "product_name", "quantity"))).alias("lines")
     )
     return (
-        orders.join(docs, "order_id", "left")
-        .join(customers.select("customer_id", "email"), "customer_id", "left")
+        orders.join(customers.select("customer_id", "email"), "customer_id", "left")
+        .join(docs, "order_id", "left")
         .select(
             "order_id",
             "customer_id",
