@@ -21,7 +21,7 @@ from itertools import count, filterfalse, islice
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.functions.shipping import ship_package
@@ -253,23 +253,28 @@ class ByteToText:
 _encoders: dict[int, BytePairEncoder] = {}
 
 
-def _mapped(rows: DataFrame, source: str, target: str, kind: str, work, tokenizer: str | None) -> DataFrame:
-    """`rows` with column `target` added: work(encoder, values) of column `source`."""
+def _mapped(rows: DataFrame, source: str, kind: str, work, tokenizer: str | None) -> Column:
+    """work(encoder, values) of column `source`, where `work` gives a Series or DataFrame of type `kind`."""
     spark = rows.sparkSession
     ship_package(spark)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(path, encoding="utf-8") as file:  # a few MB; executors needn't have the file
         definition = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf(kind)
-    def apply(values: pd.Series) -> pd.Series:
+    def apply(values):
         key = hash(definition.value)
         if key not in _encoders:
             _encoders[key] = BytePairEncoder(definition.value)
-        slices = (values.iloc[at : at + ROWS].tolist() for at in range(0, len(values), ROWS))
-        return pd.Series([done for some in slices for done in work(_encoders[key], some)], dtype=object)
+        return work(_encoders[key], values)
 
-    return rows.withColumn(target, apply(F.col(source)))
+    hints = {"values": pd.Series, "return": pd.DataFrame if kind.startswith("struct") else pd.Series}
+    apply.__annotations__ = hints
+    return F.pandas_udf(apply, kind)(F.col(source))
+
+
+def _by_slices(values: pd.Series, work) -> pd.Series:
+    slices = (values.iloc[at : at + ROWS].tolist() for at in range(0, len(values), ROWS))
+    return pd.Series([done for some in slices for done in work(some)], dtype=object)
 
 
 def encode_texts(
@@ -281,14 +286,27 @@ def encode_texts(
     become those tokens. All other columns pass through; a column named `ids_col` is replaced.
     `tokenizer` is the path of the tokenizer file, by default the byte-level one in
     TOKENIZER_DIR."""
-    return _mapped(docs, text_col, ids_col, "binary", lambda e, texts: e.encode([t or "" for t in texts]), tokenizer)
+
+    def encode(encoder: BytePairEncoder, texts: pd.Series) -> pd.Series:
+        return _by_slices(texts, lambda some: encoder.encode([t or "" for t in some]))
+
+    return docs.withColumn(ids_col, _mapped(docs, text_col, "binary", encode, tokenizer))
 
 
 def decode_ids(
     rows: DataFrame, ids_col: str = "token_ids", text_col: str = "decoded", tokenizer: str | None = None
 ) -> DataFrame:
-    """`rows` with the text of packed token ids added; NULL ids give an empty text."""
-    return _mapped(rows, ids_col, text_col, "string", lambda e, rows: [e.decode(bytes(ids or b"")) for ids in rows], tokenizer)
+    """`rows` with the text of packed token ids added; NULL ids give an empty text.
+
+    The ids come back together with their text. If they were just encoded, Spark would otherwise
+    encode every text twice: once for the ids and once for what they decode to."""
+
+    def decode(encoder: BytePairEncoder, ids: pd.Series) -> pd.DataFrame:
+        texts = _by_slices(ids, lambda some: [encoder.decode(bytes(i or b"")) for i in some])
+        return pd.DataFrame({"ids": ids.array, "text": texts.array})
+
+    both = _mapped(rows, ids_col, "struct<ids: binary, text: string>", decode, tokenizer)
+    return rows.withColumns({ids_col: both["ids"], text_col: both["text"]})
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
