@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from plan_text import plan_text
 from pyspark.sql import functions as F
 
 from shopkeep.functions.columns import wall_micros, wall_time
@@ -278,6 +280,31 @@ def test_recommendations_do_not_depend_on_the_first_places_looked_at(spark):
     assert len(few) == 600 and few == pytest.approx(all_, abs=1e-4)
 
 
+def test_customers_and_products_meet_without_a_copy_for_each_part_of_the_other(spark):
+    customers, products = spark.range(30).toDF("customer_id"), spark.range(40).toDF("product_id")
+    orders = spark.range(30).selectExpr("string(id) AS order_id", "id AS customer_id")
+    lines = spark.range(300).selectExpr("string(id % 30) AS order_id", "id * 7 % 40 AS product_id", "1 AS quantity")
+    plan = plan_text(modeling.product_recommendations(customers, orders, lines, products, tastes=2))
+    assert "CartesianProduct" in plan and "Generate" not in plan and "CoGroup" not in plan, plan
+
+
+def test_a_party_finds_the_best_products_of_all_shelves():
+    """Against sorting all scores; whole numbers, so that many are equal."""
+    draw = np.random.default_rng(5)
+    wants, offers = draw.integers(-3, 4, (50, 4)).astype(float), draw.integers(-3, 4, (3000, 4)).astype(float)
+    owner, owned = np.repeat(np.arange(50), 40), draw.integers(0, 3000, 2000)
+    owner, owned = np.append(owner, np.full(2995, 7)), np.append(owned, np.arange(2995))  # one has nearly all
+    party = modeling._Party(np.arange(50), wants, owner, owned, 10)
+    for shelf in np.array_split(draw.permutation(3000), 3):
+        party.look_at(shelf, shelf, offers[shelf], 15)
+    scores = wants @ offers.T
+    scores[owner, owned] = -np.inf
+    expected = [
+        (c, p, scores[c, p]) for c in range(50) for p in np.lexsort((np.arange(3000), -scores[c]))[:10] if scores[c, p] > -np.inf
+    ]
+    assert [tuple(r.values()) for r in party.rows().to_pylist()] == expected
+
+
 def test_load_without_orphans_keeps_exactly_the_rows_whose_references_hold(spark, tiny, workdir):
     """Against removing rows over and over until nothing changes."""
     summary = {r.table_name: r for r in queries.load_without_orphans(spark, tiny, f"{workdir}/load", f"{workdir}/out").collect()}
