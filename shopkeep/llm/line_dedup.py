@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.llm.columns import let
 from shopkeep.llm.substring_dedup import grow_factors
-from shopkeep.sources.snapshots import work_root
+from shopkeep.sources.snapshots import new_run_dir, work_root
 
 
 CHUNK_PAIRS = 8  # on average, where lines differ
@@ -91,13 +91,19 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     """(id, version, first, until, source) for every run of lines in `texts` (id, version, text) whose hashes
     an earlier place has: its first and last line, and the document that has it, with the lines it has
     `moved` by since. `overlaps` tells that the run starts with the last line of its own source."""
-    chunks = texts.where(F.col("text").contains("\n")).select(
+    spark, folder = texts.sparkSession, new_run_dir(texts.sparkSession, "lines")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")  # hashed once, however often they are read
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    chunks = stored(texts.where(F.col("text").contains("\n")).select(
         "id", "version", F.explode(let(F.split("text", "\n"), line_chunks)).alias("c")
-    ).select("id", "version", "c.*")
+    ).select("id", "version", "c.*"), "chunks")
     is_later = F.coalesce(F.struct("id", "version", "at", "until") > F.col("first"), F.lit(False))
-    placed = chunks.join(first_places(chunks, "chunk"), "chunk", "left")
+    placed = stored(chunks.join(first_places(chunks, "chunk"), "chunk", "left").drop("chunk"), "placed")
     pairs = placed.where(~is_later).select("id", "version", F.inline("pairs"))
-    anchors = placed.where(is_later).withColumn("is_pair", F.size("pairs") == 1).drop("chunk", "pairs").unionByName(
+    anchors = placed.where(is_later).withColumn("is_pair", F.size("pairs") == 1).drop("pairs").unionByName(
         pairs.join(first_places(pairs, "pair"), "pair").where(is_later).drop("pair").withColumn("is_pair", F.lit(True))
     )
     first_end = F.struct("first.id", "first.version", F.col("first.until").alias("at"))
