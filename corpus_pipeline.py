@@ -19,12 +19,13 @@ from shopkeep.llm.quality import THRESHOLD, score_quality, train_quality
 from shopkeep.llm.simhash import near_duplicates
 from shopkeep.sources.snapshots import new_run_dir
 
+SCORE = "quality_score"  # added by the first stage, for the mix
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text scores as well as labelled good ones."""
+    """Documents whose text scores as well as labelled good ones, with that score."""
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    score = unused(docs, "score")
-    return score_quality(docs, model, score_col=score).where(F.col(score) >= THRESHOLD).select(*docs.columns)
+    return score_quality(docs, model, score_col=SCORE).where(F.col(SCORE) >= THRESHOLD)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,13 +55,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix takes it, the better ones likelier to be taken once more:
-    they are weighed by the score of the quality classifier. Ids may be missing or shared."""
+    they are weighed by the score that the quality classifier gave them, or by their share of letters
+    if they were never scored. Ids may be missing or shared."""
     rows, key = with_row_keys(spark, docs)
-    copies, copy, score = unused(rows, "copies"), unused(rows, "copy"), unused(rows, "score")
-    # learned from the raw corpus again, since hardly any poor document is left in `docs`
-    raw, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
-    scored = score_quality(rows, train_quality(raw, labels), score_col=score)
-    mixed = mix_sources(scored, id_col=key, quality=F.col(score), draw_by=F.xxhash64("doc_id", "text"))
+    copies, copy = unused(rows, "copies"), unused(rows, "copy")
+    quality = F.col(SCORE) if SCORE in docs.columns else None
+    mixed = mix_sources(rows, id_col=key, quality=quality, draw_by=F.xxhash64("doc_id", "text"))
     taken = mixed.select(key, F.col("copies").cast("int").alias(copies)).where(F.col(copies) > 0)
     return rows.join(taken, key).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
