@@ -153,7 +153,8 @@ def score_quality(docs: DataFrame, model: PassageAttention, text_col: str = "tex
             out.append(shared.value.scores(*_together([passages(t) for t in texts.iloc[at : at + 256]])))
         return pd.Series(np.concatenate(out) if out else [], dtype=float)
 
-    return docs.withColumn(score_col, score(F.col(text_col).cast("binary")))
+    once = score.asNondeterministic()  # else a filter by the score makes Spark score every text again
+    return docs.withColumn(score_col, once(F.col(text_col).cast("binary")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
