@@ -99,16 +99,18 @@ def request_outcomes(
     products: DataFrame,
     characteristics: DataFrame,
     on_blocked: str = "reject",
+    replayed: bool = True,
 ) -> DataFrame:
     """Per request: the request's columns, `line_count`, `reason_code` (NULL when accepted),
     `reason`, `accepted` and `warned`.
 
     With `on_blocked="warn"` a blocked customer is no reason to refuse: the order is taken, and
-    `warned` tells that the customer may not order. Otherwise no request is warned."""
+    `warned` tells that the customer may not order. Otherwise no request is warned. `replayed` is false
+    where replays are gone already."""
     if on_blocked not in ("reject", "warn"):
         raise ValueError(f"on_blocked must be 'reject' or 'warn', not {on_blocked!r}")
     refused = F.lit(on_blocked == "reject")
-    requests = unique_requests(baskets)
+    requests = unique_requests(baskets) if replayed else baskets
     cust = customers.select(
         "customer_id", F.col("is_blocked").alias("_blocked"), F.lit(True).alias("_known_customer")
     )

@@ -4,7 +4,8 @@ Conventions: an order line belongs to the stored order with exactly its order_id
 quantity x the catalogue's current selling price (and cost, for profit); statuses compare with
 trailing spaces removed and case ignored. Lines are summed per product (or per order) before
 they meet the catalogue, so a product on a large share of all lines costs one row per task in
-the join rather than a skewed partition.
+the join rather than a skewed partition. Only `monthly_sales` takes single lines there: sums per product,
+month and status would be about as many. Spark splits such a product's lines over tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from shopkeep.functions.columns import (
     is_approved,
     money_sum,
     month_start,
+    packed_id,
     status_key,
     text_key,
     wall_micros,
@@ -492,23 +494,53 @@ def order_documents(
 # --------------------------------------------------------------------------- revenue & profit
 
 
-def monthly_revenue_by_status(orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
-    totals = order_totals(orders, order_lines, products)
-    return totals.groupBy(month_start("order_date").alias("month"), status_key().alias("status_key")).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("line_count").cast("long").alias("line_count"),
-        F.sum("units").cast("long").alias("units"),
-        money_sum(F.col("revenue")).alias("revenue"),
+def monthly_sales(orders: DataFrame, order_lines: DataFrame, products: DataFrame, earning: Column) -> DataFrame:
+    """Per month and status: orders, lines, units, revenue, and the profit of the orders for which
+    `earning` holds (NULL without any).
+
+    Lines meet their orders first and leave the long order ids behind, so only a few numbers of each
+    line move on to meet the prices."""
+    dims = ["month", "status_key"]
+    dated = orders.select(
+        "order_id", month_start("order_date").alias("month"), status_key().alias("status_key"), earning.alias("_earning")
+    )
+    sold = (
+        order_lines.select(packed_id("order_id").alias("_order"), "product_id", "quantity")
+        .join(dated.select(packed_id("order_id").alias("_order"), *dims, "_earning"), "_order")
+        .drop("_order")
+        .join(products.select("product_id", "shipping_price", "selling_price"), "product_id", "left")
+    )
+    margin = F.col("selling_price") - F.col("shipping_price")
+    of_lines = sold.groupBy(*dims).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("quantity").alias("units"),
+        F.sum(F.col("quantity") * F.col("selling_price")).alias("revenue"),
+        F.sum(F.when(F.col("_earning"), F.col("quantity") * margin)).alias("profit"),
     )
+    of_orders = dated.groupBy(*dims).agg(F.count(F.lit(1)).alias("order_count"))
+    both = of_orders.unionByName(of_lines, allowMissingColumns=True).groupBy(*dims)
+    return both.agg(
+        F.sum("order_count").alias("order_count"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("line_count", "units")],
+        F.coalesce(money_sum(F.col("revenue")), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        money_sum(F.col("profit")).alias("profit"),
+    )
+
+
+def monthly_revenue_by_status(orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    return monthly_sales(orders, order_lines, products, F.lit(False)).drop("profit")
+
+
+def earns_in_period(start, end) -> Column:
+    """Whether an order is approved and dated between `start` and `end` inclusive."""
+    dated = F.col("order_date").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+    return is_approved() & dated
 
 
 def period_profit(orders: DataFrame, order_lines: DataFrame, products: DataFrame, start, end) -> DataFrame:
     """Profit of approved orders dated between `start` and `end` inclusive, at current prices
     and cost; one row, NULL when no line qualifies."""
-    approved = orders.filter(
-        is_approved()
-        & F.col("order_date").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
-    ).select("order_id")
+    approved = orders.filter(earns_in_period(start, end)).select("order_id")
     units = order_lines.join(approved, "order_id", "left_semi").groupBy("product_id").agg(
         F.sum("quantity").alias("units")
     )
